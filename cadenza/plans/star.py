@@ -62,13 +62,14 @@ def song_plays(play_log: DataFrame) -> DataFrame:
     return play_log.filter((F.col("page") == NEXT_SONG) & F.col("user_id").isNotNull())
 
 
-def _play_side(play_log: DataFrame) -> DataFrame:
+def play_rows(play_log: DataFrame) -> DataFrame:
+    """Plays with their fact ``start_time``."""
     return song_plays(play_log).withColumn("start_time", epoch_ms_to_timestamp("ts"))
 
 
 def fact_play_rows(play_log: DataFrame) -> DataFrame:
     """Plays, with ``start_time``, whose fact columns pass the fact's rules."""
-    return _play_side(play_log).filter(passes(rules_of(FACT_SONGPLAYS, list(PLAY_SIDE))))
+    return play_rows(play_log).filter(passes(rules_of(FACT_SONGPLAYS, list(PLAY_SIDE))))
 
 
 def fact_catalog_rows(catalog: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def _match(plays: DataFrame, catalog: DataFrame, tolerance: float | None) -> Col
 
 def fact_candidates(play_log: DataFrame, catalog: DataFrame, tolerance: float | None = None) -> DataFrame:
     """Every (play, matching catalog record) pair, as fact columns, before the rules."""
-    return fact_candidates_from(_play_side(play_log), catalog, tolerance)
+    return fact_candidates_from(play_rows(play_log), catalog, tolerance)
 
 
 def fact_split(play_log: DataFrame, catalog: DataFrame, tolerance: float | None = None) -> Split:
@@ -98,7 +99,7 @@ def fact_split(play_log: DataFrame, catalog: DataFrame, tolerance: float | None
     play_rules = rules_of(FACT_SONGPLAYS, list(PLAY_SIDE))
     cat_rules = rules_of(FACT_SONGPLAYS, list(CATALOG_SIDE))
     all_rules = rules_of(FACT_SONGPLAYS, FACT_COLUMNS)
-    plays = _play_side(play_log)
+    plays = play_rows(play_log)
     p_ok, c_ok = passes(play_rules), passes(cat_rules)
     kept = fact_candidates_from(plays.filter(p_ok), catalog.filter(c_ok), tolerance)
     bad = fact_candidates_from(plays.filter(~p_ok), catalog, tolerance).unionByName(
