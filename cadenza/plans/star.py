@@ -130,13 +130,15 @@ def fact_songplays(
     return Split(number_fact(s.kept, partitions=partitions), s.quarantined)
 
 
-def user_candidates(play_log: DataFrame) -> DataFrame:
+def latest_plays(play_log: DataFrame) -> DataFrame:
     """Each listener's latest play: greatest ts (null last), then level descending, then names and
-    gender ascending, nulls last."""
-    latest = latest_per_key(
-        song_plays(play_log), "user_id", "ts", desc=["level"], asc=["first_name", "last_name", "gender"]
-    )
-    return latest.select(*USER_COLUMNS)
+    gender ascending, nulls last.  Columns user_id, ts, level, first_name, last_name, gender."""
+    return latest_per_key(song_plays(play_log), "user_id", "ts", desc=["level"], asc=["first_name", "last_name", "gender"])
+
+
+def user_candidates(play_log: DataFrame) -> DataFrame:
+    """User rows from each listener's latest play, before the rules."""
+    return latest_plays(play_log).select(*USER_COLUMNS)
 
 
 def dim_users_latest(play_log: DataFrame) -> Split:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.plans import star
 from cadenza.plans.star import Split
 from cadenza.storage import fresh_dir, read_source, table_path, write_parquet
@@ -206,3 +207,44 @@ def write_staging_balanced_job(
     pl = read_source(spark, source_dir, "play_log")
     base = _warehouse(spark, warehouse_dir, "staging-balanced")
     return write_balanced(pl, table_path(base, "staging_events"), rows_per_file)
+
+
+def merge_user_snapshot(users_path: str, play_log: DataFrame) -> DataFrame:
+    """Upsert the stored user table at ``users_path`` with each listener's latest play, in place.
+
+    A listener's latest play (the user dimension's tie rules) yields first_name, last_name,
+    gender, level and last_seen.  A listener without stored rows gets one new row; a listener whose
+    stored rows are all older than that play has them all replaced by it; anyone else keeps their
+    stored rows, duplicates included.  Applying the same plays twice changes nothing more.
+    The merged result is checkpointed before the table is overwritten, so the write never reads
+    the files it replaces.
+    """
+    spark = play_log.sparkSession
+    stored = spark.read.parquet(users_path)
+    latest = star.latest_plays(play_log).select(
+        "user_id", "first_name", "last_name", "gender", "level", epoch_ms_to_timestamp("ts").alias("last_seen")
+    )
+    newest_stored = stored.groupBy("user_id").agg(F.max("last_seen").alias("_stored_max"))
+    replacing = latest.join(newest_stored, "user_id", "left").filter(
+        F.col("_stored_max").isNull() | (F.col("_stored_max") < F.col("last_seen"))
+    )
+    replacing = replacing.select(*USER_SNAPSHOT_COLUMNS)
+    kept = stored.join(replacing.select("user_id"), "user_id", "left_anti").select(*USER_SNAPSHOT_COLUMNS)
+    merged = kept.unionByName(replacing).checkpoint()
+    merged.write.mode("overwrite").parquet(users_path)
+    return spark.read.parquet(users_path)
+
+
+USER_SNAPSHOT_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+BUILD_STAR_SCHEMA_SQL = f"""WITH {star.FACT_CTE}, {star.USERS_LATEST_CTE}, {star.SONGS_CTE}, {star.ARTISTS_CTE}, {star.TIMES_CTE}
+SELECT 'fact_songplays' AS table_name, (SELECT count(*) FROM fact) AS row_count
+UNION ALL SELECT 'dim_users', (SELECT count(*) FROM dim_users)
+UNION ALL SELECT 'dim_songs', (SELECT count(*) FROM dim_songs)
+UNION ALL SELECT 'dim_artists', (SELECT count(*) FROM dim_artists)
+UNION ALL SELECT 'dim_times', (SELECT count(*) FROM dim_times)"""
+
+WRITE_STAGING_BALANCED_SQL = "SELECT * FROM play_log"
