@@ -35,7 +35,9 @@ def test_features_use_only_activity_before_cancellation(spark):
         Row(user_id=1, ts=4000, page="NextSong", session_id=2, level="free", length=10.0, registration=0),
         Row(user_id=2, ts=1000, page="Home", session_id=5, level="free", length=None, registration=0),
     ]
-    df = spark.createDataFrame(rows, "user_id long, ts decimal(20,0), page string, session_id int, level string, length double, registration decimal(15,0)")
+    df = spark.createDataFrame(rows, "user_id long, ts long, page string, session_id int, level string, length double, registration long")
+    df = df.selectExpr("user_id", "CAST(ts AS DECIMAL(20,0)) AS ts", "page", "session_id", "level", "length",
+                       "CAST(registration AS DECIMAL(15,0)) AS registration")
     feats = {r.user_id: r for r in models.churn_features(df).collect()}
     assert feats[1].label == 1.0 and feats[1].page_0 == 2.0 and feats[1].sessions == 1.0
     assert feats[2].label == 0.0
