@@ -10,8 +10,6 @@ truncated.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,11 +23,15 @@ class Rule:
     rule: str  # 'required' or 'max_length'
     max_length: int | None
 
-    def broken(self, col: Column | None = None) -> Column:
-        c = F.col(self.column_name) if col is None else col
+    def broken_sql(self) -> str:
+        """The rule as a SQL predicate that holds when a row breaks it."""
+        c = f"`{self.column_name}`"
         if self.rule == "required":
-            return c.isNull()
-        return F.coalesce(F.length(c) > F.lit(self.max_length), F.lit(False))
+            return f"({c} IS NULL)"
+        return f"coalesce(length({c}) > {self.max_length}, false)"
+
+    def broken(self) -> Column:
+        return F.expr(self.broken_sql())
 
     @property
     def label(self) -> str:
@@ -50,15 +52,15 @@ def rules_of(spec: TableSpec, columns: list[str] | None = None) -> list[Rule]:
 
 
 def passes(rules: list[Rule]) -> Column:
-    """True when a row breaks none of the rules."""
+    """True when a row breaks none of the rules (one expression, built in one call)."""
     if not rules:
         return F.lit(True)
-    return ~reduce(lambda a, b: a | b, [r.broken() for r in rules])
+    return F.expr("NOT (" + " OR ".join(r.broken_sql() for r in rules) + ")")
 
 
 def broken_rules(rules: list[Rule]) -> Column:
     """Array of the labels of the rules a row breaks."""
     if not rules:
         return F.array().cast("array<string>")
-    flagged = [F.when(r.broken(), F.lit(r.label)) for r in rules]
-    return F.filter(F.array(*flagged), lambda x: x.isNotNull())
+    flagged = ", ".join(f"CASE WHEN {r.broken_sql()} THEN '{r.label}' END" for r in rules)
+    return F.expr(f"array_compact(array({flagged}))")

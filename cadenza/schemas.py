@@ -209,3 +209,23 @@ PLAY_LOG_COLUMNS = STAGING_EVENTS.names + ["log_file"]
 # Page name of a song play, and of a confirmed cancellation.
 NEXT_SONG = "NextSong"
 CANCELLATION_CONFIRMATION = "Cancellation Confirmation"
+
+# Declared schemas of the stored input tables, so reads need no schema discovery.
+SOURCE_SCHEMAS = {
+    "play_log": T.StructType(STAGING_EVENTS.struct.fields + [T.StructField("log_file", S)]),
+    "song_catalog": STAGING_SONGS.struct,
+    "log_lines": T.StructType(
+        [T.StructField("file_path", S), T.StructField("line_no", INT), T.StructField("line", S)]
+    ),
+    "song_files": T.StructType([T.StructField("file_path", S), T.StructField("body", S)]),
+    "user_snapshot": T.StructType(
+        [
+            T.StructField("user_id", LONG),
+            T.StructField("first_name", S),
+            T.StructField("last_name", S),
+            T.StructField("gender", S),
+            T.StructField("level", S),
+            T.StructField("last_seen", TS),
+        ]
+    ),
+}

@@ -92,11 +92,10 @@ def parse_records(
     """Parsed records: the typed columns of ``spec``, the ``keep`` columns, the raw text and an
     array of failures (empty for an accepted record)."""
     keys = [json_keys[c.name] for c in spec.columns]
-    parsed = records.select(
-        *keep,
-        F.col(text_col).alias("_raw"),
-        F.from_json(F.col(text_col), _text_schema(keys), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias(PARSED),
-    )
+    struct = F.from_json(F.col(text_col), _text_schema(keys), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    # The parse runs in a generator (one row per record), so later filters on the failures see
+    # its output instead of being rewritten to parse each record again for every condition.
+    parsed = records.select(*keep, F.col(text_col).alias("_raw"), F.explode(F.array(struct)).alias(PARSED))
     malformed = F.col(PARSED).isNull() | F.col(f"{PARSED}.{CORRUPT}").isNotNull()
     texts = {c.name: F.col(PARSED).getField(json_keys[c.name]) for c in spec.columns}
     bad_record = F.struct(
@@ -104,7 +103,7 @@ def parse_records(
         F.lit(None).cast("string").alias("raw_value"),
         F.lit("malformed_json").alias("reason"),
     )
-    field_failures = F.filter(F.array(*[failure(texts[c.name], c) for c in spec.columns]), lambda x: x.isNotNull())
+    field_failures = F.array_compact(F.array(*[failure(texts[c.name], c) for c in spec.columns]))
     return parsed.select(
         *keep,
         "_raw",

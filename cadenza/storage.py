@@ -41,8 +41,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One input table, stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(source_dir, f"{name}.parquet"))
+    """One input table, stored as ``<source_dir>/<name>.parquet``, read with its declared schema."""
+    from cadenza.schemas import SOURCE_SCHEMAS
+
+    reader = spark.read
+    if name in SOURCE_SCHEMAS:
+        reader = reader.schema(SOURCE_SCHEMAS[name])
+    return reader.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:

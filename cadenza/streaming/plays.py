@@ -25,16 +25,14 @@ from cadenza.functions.rules import broken_rules, passes, rules_of
 from cadenza.functions.time import epoch_ms_to_timestamp, file_date
 from cadenza.operators.latest import latest_per_key
 from cadenza.plans import star
-from cadenza.schemas import DIM_USERS, NEXT_SONG, PLAY_LOG_COLUMNS, STAGING_EVENTS
+from cadenza.schemas import DIM_USERS, NEXT_SONG, PLAY_LOG_COLUMNS, SOURCE_SCHEMAS
 from cadenza.storage import table_path
 
 BATCH_COL = "batch_id"
 
 
 def play_log_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(STAGING_EVENTS.struct.fields + [T.StructField("log_file", T.StringType())])
+    return SOURCE_SCHEMAS["play_log"]
 
 
 def play_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
