@@ -26,22 +26,42 @@ def _start(starttime: dt.datetime | None) -> dt.datetime:
     return starttime or dt.datetime.now().replace(microsecond=0)
 
 
+class TooManyRejects(RuntimeError):
+    """A load refused more records than its ``max_errors`` allowance."""
+
+
+def _store_loaded(loaded, warehouse_dir: str, table: str, mode: str, max_errors: int | None) -> DataFrame:
+    rejects = write_parquet(loaded.rejects, table_path(warehouse_dir, "rejects"), mode)
+    if max_errors is not None:
+        refused = rejects.select("file_path", "raw_record").distinct().count()
+        if refused > max_errors:
+            raise TooManyRejects(f"{refused} records refused (allowed {max_errors}); see {warehouse_dir}/rejects")
+    return write_parquet(loaded.staged, table_path(warehouse_dir, table), mode)
+
+
 def load_activity_logs(
-    lines: DataFrame, warehouse_dir: str, starttime: dt.datetime | None = None, mode: str = "overwrite"
+    lines: DataFrame,
+    warehouse_dir: str,
+    starttime: dt.datetime | None = None,
+    mode: str = "overwrite",
+    max_errors: int | None = None,
 ) -> DataFrame:
-    """Stage (file_path, line_no, line) rows into ``staging_events``; rejects go to ``rejects``."""
-    loaded = stage_log_lines(lines, _start(starttime))
-    loaded.rejects.write.mode(mode).parquet(table_path(warehouse_dir, "rejects"))
-    return write_parquet(loaded.staged, table_path(warehouse_dir, "staging_events"), mode)
+    """Stage (file_path, line_no, line) rows into ``staging_events``; rejects go to ``rejects``.
+
+    The rejects are always written first.  With ``max_errors`` set, more refused records than
+    that stop the load before the staging table is written."""
+    return _store_loaded(stage_log_lines(lines, _start(starttime)), warehouse_dir, "staging_events", mode, max_errors)
 
 
 def load_song_files(
-    docs: DataFrame, warehouse_dir: str, starttime: dt.datetime | None = None, mode: str = "overwrite"
+    docs: DataFrame,
+    warehouse_dir: str,
+    starttime: dt.datetime | None = None,
+    mode: str = "overwrite",
+    max_errors: int | None = None,
 ) -> DataFrame:
     """Stage (file_path, body) documents into ``staging_songs``; rejects go to ``rejects``."""
-    loaded = stage_song_documents(docs, _start(starttime))
-    loaded.rejects.write.mode(mode).parquet(table_path(warehouse_dir, "rejects"))
-    return write_parquet(loaded.staged, table_path(warehouse_dir, "staging_songs"), mode)
+    return _store_loaded(stage_song_documents(docs, _start(starttime)), warehouse_dir, "staging_songs", mode, max_errors)
 
 
 def load_activity_logs_job(

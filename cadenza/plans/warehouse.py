@@ -248,3 +248,46 @@ UNION ALL SELECT 'dim_artists', (SELECT count(*) FROM dim_artists)
 UNION ALL SELECT 'dim_times', (SELECT count(*) FROM dim_times)"""
 
 WRITE_STAGING_BALANCED_SQL = "SELECT * FROM play_log"
+
+
+# ---------------------------------------------------------------- catalog tables
+
+STAGING_AND_STAR = ("staging_events", "staging_songs", "fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_times")
+
+
+def _spec(name: str):
+    from cadenza import schemas
+
+    specs = {s.name: s for s in (schemas.STAGING_EVENTS, schemas.STAGING_SONGS, *schemas.STAR_TABLES)}
+    return specs[name]
+
+
+def create_tables(spark: SparkSession, warehouse_dir: str, database: str = "default") -> list[str]:
+    """Create the seven typed tables (staging and star) as empty parquet catalog tables under
+    ``warehouse_dir``, if they do not exist yet.  Returns the qualified table names."""
+    names = []
+    for name in STAGING_AND_STAR:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _spec(name).struct.fields)
+        location = table_path(warehouse_dir, name)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet LOCATION '{location}'")
+        names.append(f"{database}.{name}")
+    return names
+
+
+def drop_tables(spark: SparkSession, database: str = "default") -> None:
+    """Drop the seven tables from the catalog (fact first); their files stay where they are."""
+    for name in ("fact_songplays", *[n for n in STAGING_AND_STAR if n != "fact_songplays"]):
+        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+
+
+def append_to_table(df: DataFrame, table: str) -> None:
+    """Append ``df`` to a catalog table, matching columns by name.
+
+    ``insertInto`` matches by position, so the frame is first put in the table's column order;
+    a table column missing from the frame is an error.
+    """
+    target = df.sparkSession.table(table).columns
+    missing = [c for c in target if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing for {table}: {missing}")
+    df.select(*target).write.insertInto(table)

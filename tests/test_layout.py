@@ -79,3 +79,26 @@ def test_append_continues_ids(spark):
     n2 = warehouse.append_fact_batch(rest, sc, base)
     ids = sorted(r.songplay_id for r in spark.read.parquet(os.path.join(base, "fact_songplays")).collect())
     assert ids == list(range(n1 + n2))
+
+
+def test_create_append_and_drop_catalog_tables(spark):
+    from cadenza.plans.warehouse import append_to_table, create_tables, drop_tables
+
+    base = tempfile.mkdtemp(prefix="cadenza-catalog-")
+    names = create_tables(spark, base)
+    assert len(names) == 7 and spark.table("default.dim_users").count() == 0
+    users = star.dim_users_latest(read_source(spark, data_dir("sf0.001"), "play_log")).kept
+    append_to_table(users.select("level", "gender", "last_name", "first_name", "user_id"), "default.dim_users")
+    assert sorted(spark.table("default.dim_users").collect()) == sorted(users.collect())
+    drop_tables(spark)
+    assert not spark.catalog.tableExists("default.dim_users")
+
+
+def test_max_errors_stops_a_load(spark):
+    import pytest
+
+    from cadenza.plans.loading import TooManyRejects, load_activity_logs
+
+    lines = read_source(spark, data_dir("sf0.001"), "log_lines")
+    with pytest.raises(TooManyRejects):
+        load_activity_logs(lines, tempfile.mkdtemp(prefix="cadenza-strict-"), max_errors=0)
