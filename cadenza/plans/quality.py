@@ -380,3 +380,31 @@ MATCH_RATE_BY_DAY_SQL = f"""WITH plays AS (
 SELECT play_date, count(*) AS plays, count(*) FILTER (WHERE hit) AS matched,
        count(*) FILTER (WHERE hit) / count(*) AS match_rate
 FROM flagged GROUP BY play_date"""
+
+
+def reject_summary(rejects: DataFrame) -> DataFrame:
+    """Refused records per (table, column, reason): rows of the rejects table and distinct records."""
+    return rejects.groupBy("table_name", "column_name", "reason").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.countDistinct("file_path", "raw_record").alias("records"),
+    )
+
+
+def reject_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    from cadenza.plans.loading import load_rejects
+
+    return reject_summary(load_rejects(read_source(spark, source_dir, "log_lines"), read_source(spark, source_dir, "song_files")))
+
+
+def _reject_summary_sql() -> str:
+    from cadenza.sources.activity_logs import log_rejects_sql
+    from cadenza.sources.song_documents import song_rejects_sql
+
+    start = "TIMESTAMP '1970-01-01 00:00:00'"
+    return f"""SELECT table_name, column_name, reason, count(*) AS failures,
+       count(DISTINCT (file_path, raw_record)) AS records
+FROM (({log_rejects_sql(start)}) UNION ALL ({song_rejects_sql(start)}))
+GROUP BY table_name, column_name, reason"""
+
+
+REJECT_SUMMARY_SQL = _reject_summary_sql()

@@ -14,6 +14,7 @@ JOBS = [
     (quality.artist_name_variants_job, quality.ARTIST_NAME_VARIANTS_SQL),
     (quality.ambiguous_song_matches_job, quality.AMBIGUOUS_SONG_MATCHES_SQL),
     (quality.match_rate_by_day_job, quality.MATCH_RATE_BY_DAY_SQL),
+    (quality.reject_summary_job, quality.REJECT_SUMMARY_SQL),
 ]
 
 
