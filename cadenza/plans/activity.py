@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.time import epoch_ms_to_timestamp, iso_week, iso_year, week_monday
 from cadenza.operators.runs import HOUR_MS, number_runs
-from cadenza.operators.sketches import heavy_hitters
+from cadenza.operators.sketches import frequent_items, heavy_hitters
 from cadenza.schemas import CANCELLATION_CONFIRMATION, NEXT_SONG
 from cadenza.storage import read_source
 
@@ -282,11 +282,8 @@ def approx_top_songs(play_log: DataFrame, counters: int = TOP_SONG_COUNTERS, rep
     no pair below 0.5%.
     """
     plays = play_log.filter(_is_play() & F.col("song").isNotNull())
-    n = plays.count()
-    est = heavy_hitters(plays, ["song", "artist"], counters)
-    return est.filter(F.col("estimate") >= F.lit(report_share * n)).select(
-        "song", "artist", F.col("estimate").alias("est_plays")
-    )
+    est = frequent_items(plays, ["song", "artist"], counters, report_share)
+    return est.select("song", "artist", F.col("estimate").alias("est_plays"))
 
 
 def approx_top_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
