@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.time import epoch_ms_to_timestamp, iso_week, iso_year, week_monday
 from cadenza.operators.runs import HOUR_MS, number_runs
-from cadenza.operators.sketches import frequent_items, heavy_hitters
+from cadenza.operators.sketches import frequent_items
 from cadenza.schemas import CANCELLATION_CONFIRMATION, NEXT_SONG
 from cadenza.storage import read_source
 

@@ -24,14 +24,10 @@ from cadenza.schemas import (
     DIM_TIMES,
     DIM_USERS,
     FACT_SONGPLAYS,
-    NEXT_SONG,
     PLAY_LOG_COLUMNS,
 )
 from cadenza.storage import fresh_dir, read_source, table_path, write_parquet
 
-AUDIT_SCHEMA = "table_name string, column_name string, rule string, max_length int, violations long"
-
-
 def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_source(spark, source_dir, "play_log"), read_source(spark, source_dir, "song_catalog")
 

@@ -41,10 +41,17 @@ def quarantine_path(warehouse_dir: str, name: str) -> str:
     return table_path(table_path(warehouse_dir, "quarantine"), name)
 
 
-def store_split(split: Split, warehouse_dir: str, name: str, mode: str = "overwrite") -> DataFrame:
+class RuleViolation(RuntimeError):
+    """A strict write found rows that break the table's rules."""
+
+
+def store_split(split: Split, warehouse_dir: str, name: str, mode: str = "overwrite", strict: bool = False) -> DataFrame:
     """Write kept rows to ``<warehouse>/<name>`` and rule breakers to its quarantine; return the
-    stored table."""
-    split.quarantined.write.mode(mode).parquet(quarantine_path(warehouse_dir, name))
+    stored table.  With ``strict`` a non-empty quarantine stops the write of the table itself
+    (the quarantine is still written, to show what broke)."""
+    quarantined = write_parquet(split.quarantined, quarantine_path(warehouse_dir, name), mode)
+    if strict and quarantined.limit(1).count():
+        raise RuleViolation(f"{name}: rows break the table rules; see {quarantine_path(warehouse_dir, name)}")
     return write_parquet(split.kept, table_path(warehouse_dir, name), mode)
 
 

@@ -1,6 +1,7 @@
 import duckdb
 import pytest
 
+from cadenza.operators.sketches import heavy_hitters
 from cadenza.plans import activity
 from cadenza.storage import read_source
 from oracle import assert_same_rows, duck_rows
@@ -57,7 +58,7 @@ def test_approx_top_songs_bounds(spark, source_dir):
 
 def test_approx_top_songs_with_few_counters(spark, source_dir):
     pl = read_source(spark, source_dir, "play_log")
-    est = activity.heavy_hitters(pl.filter("page = 'NextSong'"), ["song", "artist"], 50).collect()
+    est = heavy_hitters(pl.filter("page = 'NextSong'"), ["song", "artist"], 50).collect()
     _, exact = duck_rows(source_dir, "SELECT song, artist, count(*) FROM play_log WHERE page = 'NextSong' GROUP BY ALL")
     truth = {(s, a): c for s, a, c in exact}
     n = sum(truth.values())

@@ -102,3 +102,18 @@ def test_max_errors_stops_a_load(spark):
     lines = read_source(spark, data_dir("sf0.001"), "log_lines")
     with pytest.raises(TooManyRejects):
         load_activity_logs(lines, tempfile.mkdtemp(prefix="cadenza-strict-"), max_errors=0)
+
+
+def test_strict_write_stops_on_rule_breakers(spark):
+    import pytest
+
+    from cadenza.plans.warehouse import RuleViolation, store_split
+
+    pl = read_source(spark, data_dir("sf0.001"), "play_log")
+    split = star.dim_users_latest(pl)
+    base = tempfile.mkdtemp(prefix="cadenza-strict-star-")
+    if split.quarantined.count():
+        with pytest.raises(RuleViolation):
+            store_split(split, base, "dim_users", strict=True)
+    clean = star.Split(split.kept, split.quarantined.limit(0))
+    assert store_split(clean, base, "dim_users", strict=True).count() == split.kept.count()
