@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.numbering import number_rows
 from cadenza.plans import star
 from cadenza.schemas import CANCELLATION_CONFIRMATION, NEXT_SONG
-from cadenza.storage import read_source
+from cadenza.storage import checkpointed, read_source
 
 # Pages counted as churn features (the cancellation flow itself is excluded).
 FEATURE_PAGES = [
@@ -145,8 +145,8 @@ def play_counts(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
 def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, rank: int = 10, seed: int = 7) -> DataFrame:
     """Top-k unplayed songs per listener: user_id, rank, song_id, score."""
     counts = play_counts(play_log, catalog)
-    users = number_rows(counts.select("user_id").distinct(), ["user_id"], "u", distinct=True).checkpoint()
-    songs = number_rows(counts.select("song_id").distinct(), ["song_id"], "s", distinct=True).checkpoint()
+    users = checkpointed(number_rows(counts.select("user_id").distinct(), ["user_id"], "u", distinct=True))
+    songs = checkpointed(number_rows(counts.select("song_id").distinct(), ["song_id"], "s", distinct=True))
     ratings = (
         counts.join(users, "user_id")
         .join(songs, "song_id")
@@ -173,7 +173,7 @@ def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, r
         else:
             enough = ranked.groupBy("u").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("u")
             complete = ranked.join(enough, "u")
-        complete = complete.checkpoint()
+        complete = checkpointed(complete)
         done = complete if done is None else done.unionByName(complete)
         if width >= n_songs:
             break

@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.plans import star
 from cadenza.plans.star import Split
-from cadenza.storage import fresh_dir, read_source, table_path, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
 
 STAR_NAMES = ("fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_times")
 
@@ -237,7 +237,7 @@ def merge_user_snapshot(users_path: str, play_log: DataFrame) -> DataFrame:
     )
     replacing = replacing.select(*USER_SNAPSHOT_COLUMNS)
     kept = stored.join(replacing.select("user_id"), "user_id", "left_anti").select(*USER_SNAPSHOT_COLUMNS)
-    merged = kept.unionByName(replacing).checkpoint()
+    merged = checkpointed(kept.unionByName(replacing))
     merged.write.mode("overwrite").parquet(users_path)
     return spark.read.parquet(users_path)
 

@@ -54,3 +54,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
     """Write ``df`` as parquet and return the stored table read back."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the session's checkpoint folder, its lineage cut (survives the loss
+    of executors that computed it)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -21,6 +21,7 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": checkpoints,
+            "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cadenza-test-warehouse-"),
             "spark.driver.memory": "4g",
         },
     )
