@@ -178,49 +178,30 @@ def best_user_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith(f"{BATCH_COL}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def latest_user_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame | None:
-    """The most recent committed version of the user state (optionally older than ``before``)."""
-    versions = [v for v in _versions(spark, state_dir) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/{BATCH_COL}={versions[-1]}")
-
-
-def run_user_upsert(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str) -> None:
-    """Merge each batch's plays into the user state: a user's row changes only when the batch holds
-    a play that beats the stored one under the tie rules, so late records never win over newer ones.
-    Batch n writes state version n from version n-1, so a replayed batch rewrites the same version."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        plays = star.song_plays(batch).select(*USER_STATE_COLUMNS)
-        previous = latest_user_state(batch.sparkSession, state_dir, before=batch_id)
-        candidates = plays if previous is None else plays.unionByName(previous)
-        write_batch(best_user_rows(candidates), state_dir, batch_id)
-
+def run_user_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str) -> None:
+    """Keep each listener's winning play in the stream's state store (a stateful aggregation on
+    user_id: the greatest ts first, then the tie rules), so a late record never replaces a newer
+    one.  Every batch writes the users it updated to ``<changes_dir>/batch_id=<n>``."""
+    plays = star.song_plays(play_log_stream(spark, landing_dir)).select(*USER_STATE_COLUMNS)
     query = (
-        play_log_stream(spark, landing_dir)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(merge)
+        best_user_rows(plays)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda df, batch_id: write_batch(df, changes_dir, batch_id))
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
 
 
+def current_users(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """The user table: each listener's row from the latest batch that changed it (a listener's
+    row only ever improves, so the latest change is the winner)."""
+    changes = read_batches(spark, changes_dir)
+    latest = changes.groupBy("user_id").agg(F.max_by(F.struct(*USER_STATE_COLUMNS[1:]), F.col(BATCH_COL)).alias("r"))
+    return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in USER_STATE_COLUMNS[1:]])
+
+
 def users_from_state(state: DataFrame) -> star.Split:
     """The user dimension (rule breakers quarantined) from the stored state."""
     rows = state.select(*DIM_USERS.names)

@@ -75,3 +75,14 @@ def test_heavy_hitters_bound_on_skewed_items(spark):
     n = len(rows)
     assert n / 3 - n / 21 <= est[("hot", "a")] <= n / 3
     assert all(v <= 15 for k, v in est.items() if k != ("hot", "a"))
+
+
+def test_inverted_strings_reverse_code_point_order(spark):
+    from cadenza.operators.latest import inverted
+    from pyspark.sql import types as T
+
+    # Made-up strings: empty, prefixes, upper and lower case, accents, symbols beyond the BMP.
+    words = ["", "a", "ab", "abc", "abd", "b", "A", "Z", "é", "é", "€", "\U0001F600", "a b", "a b"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r.w for r in df.orderBy(inverted(F.col("w"), T.StringType()).desc()).collect()]
+    assert got == sorted(words)
