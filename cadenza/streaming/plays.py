@@ -178,16 +178,25 @@ def best_user_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_user_upsert(spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str) -> None:
+def run_user_upsert(
+    spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, quarantine_dir: str | None = None
+) -> None:
     """Keep each listener's winning play in the stream's state store (a stateful aggregation on
     user_id: the greatest ts first, then the tie rules), so a late record never replaces a newer
-    one.  Every batch writes the users it updated to ``<changes_dir>/batch_id=<n>``."""
+    one.  Every batch writes the users it updated to ``<changes_dir>/batch_id=<n>``, and those
+    whose row breaks the user table's rules also to ``<quarantine_dir>/batch_id=<n>``."""
     plays = star.song_plays(play_log_stream(spark, landing_dir)).select(*USER_STATE_COLUMNS)
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        write_batch(changed, changes_dir, batch_id)
+        if quarantine_dir:
+            write_batch(users_from_state(changed).quarantined, quarantine_dir, batch_id)
+
     query = (
         best_user_rows(plays)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: write_batch(df, changes_dir, batch_id))
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
