@@ -338,7 +338,7 @@ def approx_distinct_listeners_job(spark: SparkSession, source_dir: str) -> DataF
     return approx_distinct_listeners(_play_log(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _ST = "make_timestamp(CAST(ts AS BIGINT) * 1000)"
 

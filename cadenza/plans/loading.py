@@ -151,7 +151,7 @@ def load_and_build_star_job(spark: SparkSession, source_dir: str, warehouse_dir:
     return load_and_build_star(read_source(spark, source_dir, "log_lines"), read_source(spark, source_dir, "song_files"), base)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 STAGING_COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
     f"SELECT CAST({i + 1} AS INTEGER) AS ordinal_position, '{c}' AS column_name,"

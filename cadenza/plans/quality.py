@@ -272,7 +272,7 @@ def match_rate_by_day_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_rate_by_day(*_sources(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 
 def _rule_sql(r: Rule, source: str) -> str:

@@ -267,7 +267,7 @@ def duration_mismatches_job(spark: SparkSession, source_dir: str, tolerance: flo
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # The reports as plain SQL over the staged tables; the tests compare the jobs with them.
 
 TOP_SONGS_SQL = f"""WITH {star.FACT_CTE}, {star.SONGS_CTE}

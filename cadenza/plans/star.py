@@ -262,7 +262,7 @@ def _keys(keys: Sequence[str] | Mapping[str, Column]) -> list[str]:
     return list(keys.keys()) if isinstance(keys, Mapping) else list(keys)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # The same tables written as plain SQL over the staged tables play_log and song_catalog;
 # the tests compare the builders with these statements.
 

@@ -245,7 +245,7 @@ def merge_user_snapshot(users_path: str, play_log: DataFrame) -> DataFrame:
 USER_SNAPSHOT_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 BUILD_STAR_SCHEMA_SQL = f"""WITH {star.FACT_CTE}, {star.USERS_LATEST_CTE}, {star.SONGS_CTE}, {star.ARTISTS_CTE}, {star.TIMES_CTE}
 SELECT 'fact_songplays' AS table_name, (SELECT count(*) FROM fact) AS row_count

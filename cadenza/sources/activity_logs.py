@@ -81,7 +81,7 @@ def read_log_files(spark: SparkSession, root: str, glob: str = "*.json", relativ
     return number_lines(text_lines(reader, root), qualified(spark, root) if relative else None)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _LOG_CTES = staging_ctes_sql("log_lines", "line", STAGING_EVENTS, EVENT_JSON_KEYS, LINE_COLUMNS)
 

@@ -136,7 +136,7 @@ def split_records(
     return Loaded(staged, rejects.select(*REJECTS.names))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 # The same conversion rules written as DuckDB SQL, generated from the table spec.
 
 

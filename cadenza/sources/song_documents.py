@@ -41,7 +41,7 @@ def read_song_documents(spark: SparkSession, root: str, glob: str = "*.json") ->
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _SONG_CTES = staging_ctes_sql("song_files", "body", STAGING_SONGS, SONG_JSON_KEYS, ["file_path"])
 
