@@ -7,7 +7,9 @@ from cadenza.plans import loading
 from cadenza.sources.activity_logs import LOAD_ACTIVITY_LOGS_SQL, log_rejects_sql, read_log_files, stage_log_lines
 from cadenza.sources.song_documents import LOAD_SONG_FILES_SQL, read_song_documents, song_rejects_sql, stage_song_documents
 from cadenza.storage import read_source
-from oracle import assert_same_rows, duck_rows
+from pyspark.sql import functions as F
+
+from oracle import assert_same_rows, duck_rows, normalize
 
 START = dt.datetime(2026, 5, 1, 12, 0, 0)
 START_SQL = "TIMESTAMP '2026-05-01 12:00:00'"
@@ -25,23 +27,22 @@ def test_song_load_matches_sql(spark, source_dir):
 
 def test_rejects_match_sql(spark, source_dir):
     rejects = loading.load_rejects_job(spark, source_dir, starttime=START)
-    sql = f"{log_rejects_sql(START_SQL)}\nUNION ALL\n({song_rejects_sql(START_SQL).replace('WITH ', 'WITH ', 1)})"
     names, a = duck_rows(source_dir, log_rejects_sql(START_SQL))
     _, b = duck_rows(source_dir, song_rejects_sql(START_SQL))
-    from oracle import normalize
-
-    got = [tuple(r) for r in rejects.collect()]
     assert rejects.columns == names
-    assert normalize(got) == normalize(a + b), sql[:0]
+    assert normalize([tuple(r) for r in rejects.collect()]) == normalize(a + b)
 
 
 def test_every_line_is_staged_or_rejected(spark, source_dir):
     lines = read_source(spark, source_dir, "log_lines")
     loaded = stage_log_lines(lines, START)
-    rejected = loaded.rejects.select("file_path", "raw_record").distinct().count()
-    staged = loaded.staged.count()
-    assert staged + rejected <= lines.count()
-    assert staged + loaded.rejects.select("raw_record", "file_path").count() >= lines.count() - rejected
+    staged = loaded.staged.select("file_path", "line_no").withColumn("staged", F.lit(True))
+    refused = loaded.rejects.select("file_path", F.col("raw_record").alias("line")).distinct().withColumn("refused", F.lit(True))
+    marked = lines.join(staged, ["file_path", "line_no"], "left").join(refused, ["file_path", "line"], "left")
+    counts = marked.groupBy(F.coalesce("staged", F.lit(False)).alias("s"), F.coalesce("refused", F.lit(False)).alias("r")).count()
+    by = {(r.s, r.r): r["count"] for r in counts.collect()}
+    assert by.get((True, True), 0) == 0 and by.get((False, False), 0) == 0
+    assert by.get((True, False), 0) + by.get((False, True), 0) == lines.count()
 
 
 def test_recent_load_errors_are_the_newest_ten(spark, source_dir):
