@@ -43,7 +43,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().toString().rstrip("/")
+    return fs.makeQualified(p).toString().rstrip("/")
 
 
 def number_lines(raw: DataFrame, relative_to: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ LINE_SCHEMA = T.StructType(
 
 
 def log_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)

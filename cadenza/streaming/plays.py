@@ -36,8 +36,8 @@ def play_log_schema():
 
 
 def play_log_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Activity records from parquet files in ``landing_dir``, oldest files first."""
-    reader = spark.readStream.schema(play_log_schema()).option("latestFirst", "false")
+    """Activity records from parquet files anywhere under ``landing_dir``, oldest files first."""
+    reader = spark.readStream.schema(play_log_schema()).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir).select(*PLAY_LOG_COLUMNS)
