@@ -80,26 +80,28 @@ def plays_by_weekday(fact: DataFrame, times: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- from staged tables
 
 
-def song_play_counts(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Fact rows per song_id."""
-    return star.fact_counts(play_log, catalog, catalog_keys=["song_id"], count_col="n")
+def _counts(play_log, catalog, play_keys, catalog_keys, count_col, counted):
+    """Fact counts, from shared pre-counted plays when given (see ``run_reports_from``)."""
+    if counted is None:
+        return star.fact_counts(play_log, catalog, play_keys, catalog_keys, count_col)
+    return star.counts_from(counted, catalog, list(play_keys), catalog_keys, count_col)
 
 
-def top_songs_from(play_log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+def top_songs_from(play_log: DataFrame, catalog: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
     songs = star.dim_songs(catalog).kept
     titles = songs.groupBy("song_id", "title").agg(F.count(F.lit(1)).alias("m"))
-    joined = song_play_counts(play_log, catalog).join(titles, "song_id")
+    joined = _counts(play_log, catalog, [], ["song_id"], "n", counted).join(titles, "song_id")
     return _top(joined.groupBy("title").agg(F.sum(F.col("n") * F.col("m")).alias("play_count")), ["title"], k)
 
 
-def top_users_from(play_log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    per_user = star.fact_counts(play_log, catalog, play_keys=["user_id"], count_col="play_count")
+def top_users_from(play_log: DataFrame, catalog: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
+    per_user = _counts(play_log, catalog, ["user_id"], [], "play_count", counted)
     users = star.dim_users_latest(play_log).kept.select("user_id", "first_name", "last_name")
     return _top(per_user.join(users, "user_id").select("user_id", "first_name", "last_name", "play_count"), ["user_id"], k)
 
 
-def top_artists_from(play_log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    per_artist = star.fact_counts(play_log, catalog, catalog_keys=["artist_id"], count_col="n")
+def top_artists_from(play_log: DataFrame, catalog: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
+    per_artist = _counts(play_log, catalog, [], ["artist_id"], "n", counted)
     names = star.dim_artists(catalog).kept.groupBy("artist_id", "artist_name").agg(F.count(F.lit(1)).alias("m"))
     joined = per_artist.join(names, "artist_id").groupBy("artist_name").agg(
         F.sum(F.col("n") * F.col("m")).alias("play_count")
@@ -107,14 +109,15 @@ def top_artists_from(play_log: DataFrame, catalog: DataFrame, k: int = 10) -> Da
     return _top(joined, ["artist_name"], k)
 
 
-def top_locations_from(play_log: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    return _top(star.fact_counts(play_log, catalog, play_keys=["location"]), ["location"], k)
+def top_locations_from(play_log: DataFrame, catalog: DataFrame, k: int = 10, counted: DataFrame | None = None) -> DataFrame:
+    return _top(_counts(play_log, catalog, ["location"], [], "play_count", counted), ["location"], k)
 
 
-def plays_by_weekday_from(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
+def plays_by_weekday_from(play_log: DataFrame, catalog: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Every fact start_time occurs exactly once in the calendar, so the calendar join reduces to
     the weekday of start_time."""
-    per_day = star.fact_counts(play_log, catalog, play_keys={"weekday": weekday_sunday0("start_time")})
+    keys = {"weekday": weekday_sunday0("start_time")} if counted is None else ["weekday"]
+    per_day = _counts(play_log, catalog, keys, [], "play_count", counted)
     return per_day.select("weekday", _weekday_name().alias("weekday_name"), "play_count").orderBy("weekday")
 
 
@@ -144,13 +147,19 @@ def plays_by_weekday_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_reports_from(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The five standard reports as (report, position, label, play_count) rows."""
+    """The five standard reports as (report, position, label, play_count) rows.
+
+    All five start from one count of plays per (user, location, weekday, song, artist): the
+    activity log is scanned and shuffled once, and each report re-aggregates that count."""
+    counted = star.play_counts(
+        play_log, {"user_id": F.col("user_id"), "location": F.col("location"), "weekday": weekday_sunday0("start_time")}
+    )
     parts = [
-        ("top_songs", top_songs_from(play_log, catalog), F.col("title"), [F.desc("play_count"), F.asc("title")]),
-        ("top_users", top_users_from(play_log, catalog), F.col("user_id").cast("string"), [F.desc("play_count"), F.asc("user_id")]),
-        ("top_artists", top_artists_from(play_log, catalog), F.col("artist_name"), [F.desc("play_count"), F.asc("artist_name")]),
-        ("top_locations", top_locations_from(play_log, catalog), F.col("location"), [F.desc("play_count"), F.asc("location")]),
-        ("plays_by_weekday", plays_by_weekday_from(play_log, catalog), F.col("weekday_name"), [F.asc("weekday")]),
+        ("top_songs", top_songs_from(play_log, catalog, counted=counted), F.col("title"), [F.desc("play_count"), F.asc("title")]),
+        ("top_users", top_users_from(play_log, catalog, counted=counted), F.col("user_id").cast("string"), [F.desc("play_count"), F.asc("user_id")]),
+        ("top_artists", top_artists_from(play_log, catalog, counted=counted), F.col("artist_name"), [F.desc("play_count"), F.asc("artist_name")]),
+        ("top_locations", top_locations_from(play_log, catalog, counted=counted), F.col("location"), [F.desc("play_count"), F.asc("location")]),
+        ("plays_by_weekday", plays_by_weekday_from(play_log, catalog, counted=counted), F.col("weekday_name"), [F.asc("weekday")]),
     ]
     out = None
     for name, df, label, order in parts:

@@ -231,6 +231,35 @@ def _named(keys: Sequence[str] | Mapping[str, Column]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
+def play_counts(play_log: DataFrame, play_keys: Sequence[str] | Mapping[str, Column] = ()) -> DataFrame:
+    """Plays passing the fact's play-side rules, counted per (play keys, song, artist) as ``_n``."""
+    plays = fact_play_rows(play_log)
+    return plays.groupBy(*_named(play_keys), F.col("song").alias("_song"), F.col("artist").alias("_artist")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+
+
+def counts_from(
+    counted_plays: DataFrame,
+    catalog: DataFrame,
+    play_keys: Sequence[str] = (),
+    catalog_keys: Sequence[str] | Mapping[str, Column] = (),
+    count_col: str = "play_count",
+) -> DataFrame:
+    """Fact rows per (play keys, catalog keys) from plays already counted by ``play_counts``
+    (whose keys include ``play_keys``)."""
+    p = counted_plays
+    if set(p.columns) != set(play_keys) | {"_song", "_artist", "_n"}:
+        p = p.groupBy(*play_keys, "_song", "_artist").agg(F.sum("_n").alias("_n"))
+    recs = fact_catalog_rows(catalog)
+    c = recs.groupBy(*_named(catalog_keys), F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name")).agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    joined = p.join(c, (p["_song"] == c["_title"]) & (p["_artist"] == c["_artist_name"]), "inner")
+    key_names = list(play_keys) + _keys(catalog_keys)
+    return joined.groupBy(*key_names).agg(F.sum(F.col("_n") * F.col("_m")).alias(count_col))
+
+
 def fact_counts(
     play_log: DataFrame,
     catalog: DataFrame,
@@ -244,18 +273,7 @@ def fact_counts(
     ``level``, ``session_id``, ``location``, ``user_agent``, plus the raw play columns);
     ``catalog_keys`` over catalog columns.  Rule breakers are excluded as in the fact.
     """
-    plays = fact_play_rows(play_log)
-    recs = fact_catalog_rows(catalog)
-    pk, ck = _named(play_keys), _named(catalog_keys)
-    p = plays.groupBy(*pk, F.col("song").alias("_song"), F.col("artist").alias("_artist")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    c = recs.groupBy(*ck, F.col("title").alias("_title"), F.col("artist_name").alias("_artist_name")).agg(
-        F.count(F.lit(1)).alias("_m")
-    )
-    joined = p.join(c, (p["_song"] == c["_title"]) & (p["_artist"] == c["_artist_name"]), "inner")
-    key_names = _keys(play_keys) + _keys(catalog_keys)
-    return joined.groupBy(*key_names).agg(F.sum(F.col("_n") * F.col("_m")).alias(count_col))
+    return counts_from(play_counts(play_log, play_keys), catalog, _keys(play_keys), catalog_keys, count_col)
 
 
 def _keys(keys: Sequence[str] | Mapping[str, Column]) -> list[str]:
