@@ -19,7 +19,7 @@ from cadenza.schemas import PLAY_LOG_COLUMNS, STAGING_EVENTS, STAGING_SONGS
 from cadenza.sources.activity_logs import EVENT_JSON_KEYS, LINE_COLUMNS, stage_log_lines
 from cadenza.sources.json_records import staged_select_sql, staging_ctes_sql
 from cadenza.sources.song_documents import SONG_JSON_KEYS, stage_song_documents
-from cadenza.storage import fresh_dir, read_source, table_path, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
 
 
 def _start(starttime: dt.datetime | None) -> dt.datetime:
@@ -141,7 +141,7 @@ def load_and_build_star(
     counts["rejects"] = rejects.count()
     play_log = staged_events.select(*STAGING_EVENTS.names)
     catalog = staged_songs.select(*STAGING_SONGS.names)
-    counts.update(store_star(star.build_star(play_log, catalog), warehouse_dir))
+    counts.update(store_star(star.build_star(play_log, catalog, materialize=checkpointed), warehouse_dir))
     return row_counts(spark, counts)
 
 

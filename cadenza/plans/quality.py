@@ -26,7 +26,7 @@ from cadenza.schemas import (
     FACT_SONGPLAYS,
     PLAY_LOG_COLUMNS,
 )
-from cadenza.storage import fresh_dir, read_source, table_path, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
 
 def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_source(spark, source_dir, "play_log"), read_source(spark, source_dir, "song_catalog")
@@ -154,7 +154,7 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _stored_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> dict[str, DataFrame]:
     base = warehouse_dir or fresh_dir(spark, "star-audit")
-    store_star(star.build_star(*_sources(spark, source_dir)), base)
+    store_star(star.build_star(*_sources(spark, source_dir), materialize=checkpointed), base)
     return read_star(spark, base)
 
 

@@ -17,7 +17,7 @@ others aside in a quarantine frame that lists the broken rules.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -141,8 +141,15 @@ def user_candidates(play_log: DataFrame) -> DataFrame:
     return latest_plays(play_log).select(*USER_COLUMNS)
 
 
-def dim_users_latest(play_log: DataFrame) -> Split:
-    return split_by_rules(user_candidates(play_log), DIM_USERS)
+def _once(df: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    return df if materialize is None else materialize(df)
+
+
+def dim_users_latest(play_log: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> Split:
+    """One user row per listener from the latest play.  ``materialize`` (for example a checkpoint)
+    is applied to the candidate rows, so that writing the kept rows and the quarantine does not
+    aggregate all plays twice."""
+    return split_by_rules(_once(user_candidates(play_log), materialize), DIM_USERS)
 
 
 def dim_users_distinct(play_log: DataFrame) -> Split:
@@ -155,7 +162,7 @@ def dim_songs(catalog: DataFrame) -> Split:
     return split_by_rules(catalog.filter(F.col("song_id").isNotNull()).select(*DIM_SONGS.names), DIM_SONGS)
 
 
-def dim_artists(catalog: DataFrame) -> Split:
+def dim_artists(catalog: DataFrame, materialize: Callable[[DataFrame], DataFrame] | None = None) -> Split:
     """Distinct artist tuples with an artist id: one row per variant of name, location and place."""
     rows = (
         catalog.filter(F.col("artist_id").isNotNull())
@@ -168,7 +175,7 @@ def dim_artists(catalog: DataFrame) -> Split:
         )
         .distinct()
     )
-    return split_by_rules(rows, DIM_ARTISTS)
+    return split_by_rules(_once(rows, materialize), DIM_ARTISTS)
 
 
 def event_times(play_log: DataFrame) -> DataFrame:
@@ -214,13 +221,19 @@ class Star:
         }
 
 
-def build_star(play_log: DataFrame, catalog: DataFrame, partitions: int | None = None) -> Star:
-    """All five star tables from staged activity records and the staged catalog."""
+def build_star(
+    play_log: DataFrame,
+    catalog: DataFrame,
+    partitions: int | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> Star:
+    """All five star tables from staged activity records and the staged catalog.  ``materialize``
+    is applied to the dimension candidates that feed both a table and its quarantine."""
     return Star(
         fact_songplays(play_log, catalog, partitions=partitions),
-        dim_users_latest(play_log),
+        dim_users_latest(play_log, materialize),
         dim_songs(catalog),
-        dim_artists(catalog),
+        dim_artists(catalog, materialize),
         dim_times(play_log, partitions=partitions),
     )
 

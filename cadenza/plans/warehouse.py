@@ -77,7 +77,8 @@ def fact_songplays_tolerance_job(
 def dim_users_latest_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store one user row per listener, from the listener's latest play."""
     pl = read_source(spark, source_dir, "play_log")
-    return store_split(star.dim_users_latest(pl), _warehouse(spark, warehouse_dir, "users"), "dim_users")
+    split = star.dim_users_latest(pl, materialize=checkpointed)
+    return store_split(split, _warehouse(spark, warehouse_dir, "users"), "dim_users")
 
 
 def dim_users_distinct_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -95,7 +96,8 @@ def dim_songs_job(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
 def dim_artists_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the artist dimension: one row per distinct artist tuple."""
     sc = read_source(spark, source_dir, "song_catalog")
-    return store_split(star.dim_artists(sc), _warehouse(spark, warehouse_dir, "artists"), "dim_artists")
+    split = star.dim_artists(sc, materialize=checkpointed)
+    return store_split(split, _warehouse(spark, warehouse_dir, "artists"), "dim_artists")
 
 
 def dim_times_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -130,7 +132,7 @@ def store_star(s: star.Star, warehouse_dir: str) -> dict[str, int]:
 
 def build_star_schema(play_log: DataFrame, catalog: DataFrame, warehouse_dir: str) -> DataFrame:
     """Fill all five star tables, replacing earlier contents; one (table_name, row_count) row each."""
-    counts = store_star(star.build_star(play_log, catalog), warehouse_dir)
+    counts = store_star(star.build_star(play_log, catalog, materialize=checkpointed), warehouse_dir)
     return row_counts(play_log.sparkSession, counts)
 
 
