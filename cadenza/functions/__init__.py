@@ -1,0 +1 @@
+"""Column expressions: zone-free time handling and table rules."""

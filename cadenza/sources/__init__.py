@@ -1,0 +1 @@
+"""Readers and loaders for the raw inputs: JSON activity logs and song documents."""
