@@ -204,9 +204,13 @@ def write_songs_bucketed_job(spark: SparkSession, source_dir: str, warehouse_dir
     return write_songs_bucketed(star.dim_songs(sc).kept, name, table_path(base, "dim_songs"))
 
 
-def write_balanced(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
-    """Store rows round-robin in files of near-equal row counts (at most ``rows_per_file``)."""
-    n = max(1, math.ceil(df.count() / rows_per_file))
+def write_balanced(df: DataFrame, path: str, rows_per_file: int = 1_000_000, min_files: int | None = None) -> DataFrame:
+    """Store rows round-robin in files of near-equal row counts: at most ``rows_per_file`` rows a
+    file, and at least ``min_files`` files (default: the cluster's default parallelism, so a later
+    scan keeps every core busy), never more files than rows."""
+    rows = df.count()
+    floor = df.sparkSession.sparkContext.defaultParallelism if min_files is None else min_files
+    n = max(1, min(rows, max(math.ceil(rows / rows_per_file), floor)))
     return write_parquet(df.repartition(n), path)
 
 

@@ -49,11 +49,14 @@ def test_staging_balanced_files_have_near_equal_rows(spark):
     d = data_dir("sf0.001")
     base = tempfile.mkdtemp(prefix="cadenza-balanced-")
     pl = read_source(spark, d, "play_log")
-    stored = warehouse.write_balanced(pl, os.path.join(base, "staging_events"), rows_per_file=400)
+    stored = warehouse.write_balanced(pl, os.path.join(base, "staging_events"), rows_per_file=400, min_files=1)
     counts = [pq.ParquetFile(f).metadata.num_rows for f in _files(os.path.join(base, "staging_events"))]
     assert sum(counts) == pl.count() == stored.count()
     assert len(counts) > 1 and max(counts) - min(counts) <= 1
     assert_same_rows(stored, d, warehouse.WRITE_STAGING_BALANCED_SQL)
+    spread = warehouse.write_balanced(pl, os.path.join(base, "spread"), min_files=5)
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in _files(os.path.join(base, "spread"))]
+    assert len(counts) == 5 and max(counts) - min(counts) <= 1 and spread.count() == pl.count()
 
 
 def test_build_star_twice_gives_same_tables(spark):
