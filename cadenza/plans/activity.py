@@ -269,6 +269,37 @@ def cancellations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return cancellations(_play_log(spark, source_dir))
 
 
+def listener_streaks(play_log: DataFrame, bucket_days: int = 31) -> DataFrame:
+    """Per listener: active days (days with a play), number of streaks of consecutive active days,
+    the longest streak (days, and the first day of the earliest longest one) and the last active day."""
+    days = _known_plays(play_log).select(
+        "user_id", F.datediff(F.to_date(_time()), F.lit("1970-01-01").cast("date")).alias("day")
+    ).distinct()
+    runs = number_runs(
+        days, "user_id", "day", ["day"], lambda prev, cur: cur["day"] - prev["day"] > 1, run_col="streak", bucket_ms=bucket_days
+    )
+    streaks = runs.groupBy("user_id", "streak").agg(F.min("day").alias("_first"), F.count(F.lit(1)).alias("_days"))
+    per_user = streaks.groupBy("user_id").agg(
+        F.sum("_days").alias("active_days"),
+        F.count(F.lit(1)).alias("streaks"),
+        F.max(F.struct(F.col("_days"), (-F.col("_first")).alias("_neg_first"))).alias("_best"),
+        F.max(F.expr("_first + _days - 1")).alias("_last"),
+    )
+    epoch = F.lit("1970-01-01").cast("date")
+    return per_user.select(
+        "user_id",
+        "active_days",
+        "streaks",
+        F.col("_best._days").alias("longest_streak"),
+        F.date_add(epoch, (-F.col("_best._neg_first")).cast("int")).alias("longest_streak_start"),
+        F.date_add(epoch, F.col("_last").cast("int")).alias("last_active"),
+    )
+
+
+def listener_streaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listener_streaks(_play_log(spark, source_dir))
+
+
 # ---------------------------------------------------------------- approximate answers
 
 TOP_SONG_COUNTERS = 2000
@@ -427,3 +458,17 @@ SELECT c.user_id, make_timestamp(c.at * 1000) AS cancelled_at,
           AND CAST(r.ts AS BIGINT) = c.at) AS level_at_cancel,
        (SELECT count(*) FROM r WHERE r.user_id = c.user_id AND r.page = 'NextSong' AND CAST(r.ts AS BIGINT) < c.at) AS plays_before
 FROM c"""
+
+LISTENER_STREAKS_SQL = f"""WITH days AS (
+    SELECT DISTINCT user_id, CAST({_ST} AS DATE) AS d FROM ({_KNOWN_PLAYS})
+), islands AS (
+    SELECT user_id, d, d - CAST(row_number() OVER (PARTITION BY user_id ORDER BY d) AS INTEGER) AS grp FROM days
+), streaks AS (
+    SELECT user_id, min(d) AS first_day, max(d) AS last_day, count(*) AS n FROM islands GROUP BY user_id, grp
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, first_day) AS rk FROM streaks
+)
+SELECT s.user_id, sum(s.n) AS active_days, count(*) AS streaks,
+       max(CASE WHEN s.rk = 1 THEN s.n END) AS longest_streak,
+       max(CASE WHEN s.rk = 1 THEN s.first_day END) AS longest_streak_start, max(s.last_day) AS last_active
+FROM ranked s GROUP BY s.user_id"""

@@ -17,6 +17,7 @@ JOBS = [
     (activity.user_level_history_job, activity.USER_LEVEL_HISTORY_SQL),
     (activity.upgrades_job, activity.UPGRADES_SQL),
     (activity.cancellations_job, activity.CANCELLATIONS_SQL),
+    (activity.listener_streaks_job, activity.LISTENER_STREAKS_SQL),
 ]
 
 
