@@ -120,3 +120,13 @@ def test_strict_write_stops_on_rule_breakers(spark):
             store_split(split, base, "dim_users", strict=True)
     clean = star.Split(split.kept, split.quarantined.limit(0))
     assert store_split(clean, base, "dim_users", strict=True).count() == split.kept.count()
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from cadenza import cli
+
+    out = tempfile.mkdtemp(prefix="cadenza-cli-") + "/top"
+    cli.main(["top_locations", data_dir("sf0.001"), "--output", out, "--show", "3"])
+    assert spark.read.parquet(out).count() == 10
+    assert "play_count" in capsys.readouterr().out
+    assert {"top_songs", "fact_songplays", "load_and_build_star", "listener_streaks"} <= set(cli._jobs())
