@@ -172,7 +172,11 @@ def append_fact_batch(play_batch: DataFrame, catalog: DataFrame, warehouse_dir:
 
 
 def write_fact_sorted(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
-    """Store the fact clustered on start_time: files with disjoint start_time ranges, each sorted."""
+    """Store the fact clustered on start_time: files with disjoint start_time ranges, each sorted.
+
+    Ranges come from Spark's sampled range partitioning, so files have similar sizes; rows of one
+    start_time must share a file for the ranges to stay disjoint, so a single timestamp is never
+    split."""
     n = partitions or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = fact.repartitionByRange(n, F.col("start_time")).sortWithinPartitions("start_time")
     return write_parquet(laid, path)
