@@ -300,6 +300,44 @@ def listener_streaks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return listener_streaks(_play_log(spark, source_dir))
 
 
+SKIP_WITHIN_MS = 30_000
+
+
+def skip_rate_by_song(play_log: DataFrame, within_ms: int = SKIP_WITHIN_MS) -> DataFrame:
+    """Per (song, artist) of plays: plays, skips and skip_rate.  A play is skipped when the next
+    action of its session (same listener and session, item_in_session one higher) is another play
+    that starts less than ``within_ms`` later.
+
+    The next action is found by an equi-join on (user_id, session_id, item_in_session), keys that
+    are unique up to repeated records, so no session is ever gathered into one task."""
+    plays = _known_plays(play_log).select(
+        "user_id", "session_id", "item_in_session", F.col("ts").cast("long").alias("ms"), "song", "artist"
+    )
+    nxt = _known_plays(play_log).select(
+        "user_id",
+        "session_id",
+        (F.col("item_in_session") - 1).alias("item_in_session"),
+        F.col("ts").cast("long").alias("_next_ms"),
+    )
+    cond = [
+        plays["user_id"] == nxt["user_id"],
+        plays["session_id"] == nxt["session_id"],
+        plays["item_in_session"] == nxt["item_in_session"],
+        (nxt["_next_ms"] - plays["ms"]) >= 0,
+        (nxt["_next_ms"] - plays["ms"]) < within_ms,
+    ]
+    skipped = plays.join(nxt, cond, "left_semi").withColumn("_skip", F.lit(1))
+    flagged = plays.withColumn("_skip", F.lit(0)).unionByName(skipped)
+    per = flagged.groupBy("song", "artist").agg(
+        F.count_if(F.col("_skip") == 0).alias("plays"), F.sum("_skip").alias("skips")
+    )
+    return per.withColumn("skip_rate", F.col("skips") / F.col("plays"))
+
+
+def skip_rate_by_song_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return skip_rate_by_song(_play_log(spark, source_dir))
+
+
 # ---------------------------------------------------------------- approximate answers
 
 TOP_SONG_COUNTERS = 2000
@@ -472,3 +510,17 @@ SELECT s.user_id, sum(s.n) AS active_days, count(*) AS streaks,
        max(CASE WHEN s.rk = 1 THEN s.n END) AS longest_streak,
        max(CASE WHEN s.rk = 1 THEN s.first_day END) AS longest_streak_start, max(s.last_day) AS last_active
 FROM ranked s GROUP BY s.user_id"""
+
+SKIP_RATE_BY_SONG_SQL = f"""WITH plays AS ({_KNOWN_PLAYS})
+SELECT p.song, p.artist, count(*) AS plays,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM plays n WHERE n.user_id = p.user_id AND n.session_id = p.session_id
+             AND n.item_in_session = p.item_in_session + 1
+             AND CAST(n.ts AS BIGINT) - CAST(p.ts AS BIGINT) >= 0 AND CAST(n.ts AS BIGINT) - CAST(p.ts AS BIGINT) < 30000
+       )) AS skips,
+       count(*) FILTER (WHERE EXISTS (
+           SELECT 1 FROM plays n WHERE n.user_id = p.user_id AND n.session_id = p.session_id
+             AND n.item_in_session = p.item_in_session + 1
+             AND CAST(n.ts AS BIGINT) - CAST(p.ts AS BIGINT) >= 0 AND CAST(n.ts AS BIGINT) - CAST(p.ts AS BIGINT) < 30000
+       )) / count(*) AS skip_rate
+FROM plays p GROUP BY p.song, p.artist"""

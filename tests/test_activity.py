@@ -18,6 +18,7 @@ JOBS = [
     (activity.upgrades_job, activity.UPGRADES_SQL),
     (activity.cancellations_job, activity.CANCELLATIONS_SQL),
     (activity.listener_streaks_job, activity.LISTENER_STREAKS_SQL),
+    (activity.skip_rate_by_song_job, activity.SKIP_RATE_BY_SONG_SQL),
 ]
 
 
