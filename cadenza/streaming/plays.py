@@ -203,14 +203,50 @@ def run_user_upsert(
     _run(query)
 
 
-def current_users(spark: SparkSession, changes_dir: str) -> DataFrame:
+SNAPSHOT_COL = "upto_batch"
+
+
+def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(snapshot_root)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith(f"{SNAPSHOT_COL}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def current_users(spark: SparkSession, changes_dir: str, snapshot_root: str | None = None) -> DataFrame:
     """The user table: each listener's row from the latest batch that changed it (a listener's
-    row only ever improves, so the latest change is the winner)."""
+    row only ever improves, so the latest change is the winner).  With ``snapshot_root``, the
+    newest compacted snapshot stands in for every batch it covers, and only later change folders
+    are read (the batch filter prunes the older folders)."""
     changes = read_batches(spark, changes_dir)
+    done = _snapshots(spark, snapshot_root) if snapshot_root else []
+    if done:
+        upto = done[-1]
+        snap = spark.read.parquet(f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={upto}").withColumn(BATCH_COL, F.lit(upto))
+        changes = changes.filter(F.col(BATCH_COL) > upto).unionByName(snap.select(*changes.columns))
     latest = changes.groupBy("user_id").agg(F.max_by(F.struct(*USER_STATE_COLUMNS[1:]), F.col(BATCH_COL)).alias("r"))
     return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in USER_STATE_COLUMNS[1:]])
 
 
+def compact_user_changes(spark: SparkSession, changes_dir: str, snapshot_root: str) -> str | None:
+    """Write the current user table as a snapshot covering every batch so far; returns its path.
+    Change folders are left in place; readers given ``snapshot_root`` skip the ones it covers."""
+    last = read_batches(spark, changes_dir).agg(F.max(BATCH_COL)).first()[0]
+    if last is None:
+        return None
+    path = f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={last}"
+    current = current_users(spark, changes_dir, snapshot_root)
+    current.write.mode("overwrite").parquet(path)
+    return path
+
+
 def users_from_state(state: DataFrame) -> star.Split:
     """The user dimension (rule breakers quarantined) from the stored state."""
     rows = state.select(*DIM_USERS.names)

@@ -107,3 +107,19 @@ def test_user_upsert_keeps_newest_play_when_older_arrives_later(spark):
     split = plays.users_from_state(plays.current_users(spark, out))
     assert [(r.user_id, r.first_name, r.level) for r in split.kept.collect()] == [(5, "New", "paid")]
     assert [r.user_id for r in split.quarantined.collect()] == [6]
+
+
+def test_compacted_user_table_equals_the_full_change_log(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-compact-")
+    landing, out, ckpt, snaps = (os.path.join(base, x) for x in ("landing", "out", "ckpt", "snapshots"))
+    first = [{"user_id": u, "ts": T0 + u, "level": "free", "first_name": "A", "last_name": "B", "gender": "M",
+              "log_file": "log_data/2026/03/2026-03-02-events-00.json"} for u in range(1, 6)]
+    _land(_play_rows(spark, first), landing, "a")
+    plays.run_user_upsert(spark, landing, out, ckpt)
+    assert plays.compact_user_changes(spark, out, snaps) is not None
+    second = [{**r, "ts": r["ts"] + DAY, "level": "paid", "log_file": "log_data/2026/03/2026-03-03-events-00.json"} for r in first[:2]]
+    _land(_play_rows(spark, second), landing, "b")
+    plays.run_user_upsert(spark, landing, out, ckpt)
+    full = sorted(plays.current_users(spark, out).collect())
+    assert sorted(plays.current_users(spark, out, snaps).collect()) == full
+    assert sorted(r.level for r in full) == ["free", "free", "free", "paid", "paid"]
