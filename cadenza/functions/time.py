@@ -23,10 +23,6 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), F.expr(EPOCH))
 
 
-def timestamp_to_epoch_ms(ts: Column | str) -> Column:
-    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH), _col(ts))
-
-
 def hour_of(ts: Column | str) -> Column:
     return F.hour(_col(ts))
 

@@ -25,9 +25,6 @@ from cadenza.storage import read_source
 # English day names, Sunday first, as the weekday report prints them.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 
-REPORTS = ("top_songs", "top_users", "top_artists", "top_locations", "plays_by_weekday")
-
-
 def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_source(spark, source_dir, "play_log"), read_source(spark, source_dir, "song_catalog")
 
