@@ -19,7 +19,7 @@ from cadenza.schemas import PLAY_LOG_COLUMNS, STAGING_EVENTS, STAGING_SONGS
 from cadenza.sources.activity_logs import EVENT_JSON_KEYS, LINE_COLUMNS, stage_log_lines
 from cadenza.sources.json_records import staged_select_sql, staging_ctes_sql
 from cadenza.sources.song_documents import SONG_JSON_KEYS, stage_song_documents
-from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_counted, write_parquet
 
 
 def _start(starttime: dt.datetime | None) -> dt.datetime:
@@ -132,15 +132,13 @@ def load_and_build_star(
     start = _start(starttime)
     events = stage_log_lines(lines, start)
     songs = stage_song_documents(docs, start)
-    counts = {}
-    staged_events = write_parquet(events.staged, table_path(warehouse_dir, "staging_events"))
-    staged_songs = write_parquet(songs.staged, table_path(warehouse_dir, "staging_songs"))
-    rejects = write_parquet(events.rejects.unionByName(songs.rejects), table_path(warehouse_dir, "rejects"))
-    counts["staging_events"] = staged_events.count()
-    counts["staging_songs"] = staged_songs.count()
-    counts["rejects"] = rejects.count()
-    play_log = staged_events.select(*STAGING_EVENTS.names)
-    catalog = staged_songs.select(*STAGING_SONGS.names)
+    counts = {
+        "staging_events": write_counted(events.staged, table_path(warehouse_dir, "staging_events")),
+        "staging_songs": write_counted(songs.staged, table_path(warehouse_dir, "staging_songs")),
+        "rejects": write_counted(events.rejects.unionByName(songs.rejects), table_path(warehouse_dir, "rejects")),
+    }
+    play_log = spark.read.parquet(table_path(warehouse_dir, "staging_events")).select(*STAGING_EVENTS.names)
+    catalog = spark.read.parquet(table_path(warehouse_dir, "staging_songs")).select(*STAGING_SONGS.names)
     counts.update(store_star(star.build_star(play_log, catalog, materialize=checkpointed), warehouse_dir))
     return row_counts(spark, counts)
 

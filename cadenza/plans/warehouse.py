@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.plans import star
 from cadenza.plans.star import Split
-from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_counted, write_parquet
 
 STAR_NAMES = ("fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_times")
 
@@ -113,7 +113,8 @@ def row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def store_star(s: star.Star, warehouse_dir: str) -> dict[str, int]:
-    """Write the five star tables (overwriting) and return each stored table's row count."""
+    """Write the five star tables (overwriting) and return each stored table's row count, counted
+    during the writes."""
     counts = {}
     splits = {
         "fact_songplays": s.fact_songplays,
@@ -123,10 +124,10 @@ def store_star(s: star.Star, warehouse_dir: str) -> dict[str, int]:
     }
     for name in STAR_NAMES:
         if name in splits:
-            stored = store_split(splits[name], warehouse_dir, name)
+            splits[name].quarantined.write.mode("overwrite").parquet(quarantine_path(warehouse_dir, name))
+            counts[name] = write_counted(splits[name].kept, table_path(warehouse_dir, name))
         else:
-            stored = write_parquet(s.dim_times, table_path(warehouse_dir, name))
-        counts[name] = stored.count()
+            counts[name] = write_counted(s.dim_times, table_path(warehouse_dir, name))
     return counts
 
 
