@@ -166,10 +166,8 @@ def append_fact_batch(play_batch: DataFrame, catalog: DataFrame, warehouse_dir:
     start = 0 if top is None else top + 1
     split = star.fact_split(play_batch, catalog)
     numbered = star.number_fact(split.kept, start=start)
-    numbered.write.mode("append").parquet(path)
     split.quarantined.write.mode("append").parquet(quarantine_path(warehouse_dir, "fact_songplays"))
-    after = stored_max_id(spark, path, "songplay_id")
-    return 0 if after is None else after + 1 - start
+    return write_counted(numbered, path, mode="append")
 
 
 def write_fact_sorted(fact: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
