@@ -27,7 +27,6 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.operators.numbering import number_rows
 from cadenza.plans import star
 from cadenza.schemas import CANCELLATION_CONFIRMATION, NEXT_SONG
@@ -73,7 +72,7 @@ def churn_features(play_log: DataFrame) -> DataFrame:
         F.max(F.col("_cut").isNotNull().cast("int")).alias("label"),
         F.count(F.lit(1)).cast("double").alias("actions"),
         F.countDistinct("session_id").cast("double").alias("sessions"),
-        F.countDistinct(F.to_date(epoch_ms_to_timestamp("ms"))).cast("double").alias("active_days"),
+        F.countDistinct(F.floor(F.col("ms") / 86_400_000)).cast("double").alias("active_days"),
         F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
         F.coalesce(F.sum(F.when(F.col("page") == NEXT_SONG, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
         ((F.max("ms") - F.min(F.col("registration").cast("long"))) / 86_400_000.0).alias("tenure_days"),
