@@ -64,11 +64,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write ``df`` as parquet and return the number of rows written, counted by the write itself
-    (an observed metric), so the stored table need not be scanned again to count it."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
-    observed = Observation()
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(observed.get["rows"])
+    """Write ``df`` as parquet and return the number of rows it added to the stored table."""
+    from pyspark.sql.utils import AnalysisException
+
+    spark = df.sparkSession
+    before = 0
+    if mode == "append":
+        try:
+            before = spark.read.parquet(path).count()
+        except AnalysisException:
+            before = 0
+    df.write.mode(mode).parquet(path)
+    return spark.read.parquet(path).count() - before
