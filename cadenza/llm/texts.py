@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.storage import fresh_dir
+
 SLICE_BYTES = 2 << 20
 
 
@@ -34,9 +36,10 @@ def filled(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def closed(texts: pa.Array) -> pa.Array:
-    """Every text lower-cased and with a line end after it, so that no word runs into the next text."""
-    return pc.binary_join_element_wise(pc.utf8_lower(filled(texts)), pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
+def closed(texts: pa.Array, lower: bool = True) -> pa.Array:
+    """Every text, lower-cased if asked, with a line end after it: no word runs into the next text."""
+    texts = pc.utf8_lower(filled(texts)) if lower else filled(texts)
+    return pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -100,14 +103,14 @@ def run_bounds(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a slice of texts: lower-cased runs of letters, digits and marks beyond ASCII.
+    """The words of a slice of texts: runs of letters, digits and characters beyond ASCII.
 
     ``hashes`` holds one 64-bit hash per word, ``doc`` the row that the word is in, ``starts`` and
-    ``ends`` its bytes in ``raw`` (the lower-cased texts), ``first`` the first word of each row.
+    ``ends`` its bytes in ``raw`` (the texts, each with a line end), ``first`` the first word of each row.
     """
 
-    def __init__(self, texts: pa.Array):
-        self.raw, self.bounds = utf8_bytes(closed(texts))
+    def __init__(self, texts: pa.Array, lower: bool = True):
+        self.raw, self.bounds = utf8_bytes(closed(texts, lower))
         self.starts, self.ends = run_bounds(word_bytes()[self.raw])
         self.hashes = range_hashes(self.raw, self.starts, self.ends)
         self.first = np.searchsorted(self.starts, self.bounds)
@@ -117,7 +120,7 @@ class Words:
 @functools.cache
 def word_bytes() -> np.ndarray:
     table = np.zeros(256, bool)
-    table[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
+    table[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
     return table
 
 
@@ -140,17 +143,17 @@ def _byte_values() -> np.ndarray:
     return mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-def range_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each range of bytes, equal for equal bytes wherever they stand.
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes or hashes, equal for equal ranges wherever they stand.
 
     One running sum of value times power serves all ranges: the difference of two sums, divided
     by the power at the start, is the polynomial hash of the range.
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(22, int(len(raw)).bit_length()))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_byte_values()[raw] * power[: len(raw)], out=sums[1:])
+    power, inverse = _powers(max(22, len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((_byte_values()[values] if values.dtype == np.uint8 else values) * power[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -168,3 +171,30 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.first)
     keep = np.arange(n) <= np.maximum(words.first[1:] - size, words.first[:-1])[words.doc] if n else np.zeros(0, bool)
     return mixed(total[keep] + np.uint64(1)), words.doc[keep] if n else np.zeros(0, np.int64)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the session's shared folder and read back: computed once, its lineage cut."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows that come sorted by ``column``, in tables that never part the rows of one value."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        values = batch[column].to_numpy(zero_copy_only=False)
+        last = int(np.searchsorted(values, values[-1]))
+        if held and (last or held[-1][column][-1].as_py() != values[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = [batch.slice(last)]
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+            held = [batch.slice(last)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
