@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.texts import closed, code_points, fold_of, letter_scripts, mixed, read_table, slices
@@ -127,6 +127,33 @@ def _word_scores(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, ...
     return scores, at[starts] - bounds[row[starts]], np.diff(starts, append=len(at)), row[starts]
 
 
+def _labelled(texts: pa.Array, model: LanguageModel, penalty: float) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Language, score and spans of each text."""
+    names = np.array([*model.languages, UNDETERMINED], dtype=object)
+    width, rows = len(model.languages), len(texts)
+    found, offset = [], 0
+    for part in slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        scores, start, size, row = _word_scores(part["text"], model)
+        found.append((scores, start, size, row + offset))
+        offset += part.num_rows
+    scores, start, size, row = (np.concatenate(x) for x in zip(*found))
+    if not width:
+        scores, start, size, row = scores[:0], start[:0], size[:0], row[:0]
+    path = best_paths(scores, np.searchsorted(row, np.arange(rows + 1)), penalty)
+    letters = np.bincount(row * (width + 1) + path, size, rows * (width + 1)).reshape(rows, width + 1)
+    total = letters.sum(axis=1)
+    best = np.where(total > 0, letters.argmax(axis=1), width)
+    share = np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0)
+    new = np.ones(len(path), bool)
+    new[1:] = (np.diff(path) != 0) | (np.diff(row) != 0)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(path)) - 1 if len(first) else first
+    ends = pa.array(start[last] + size[last], pa.int32())
+    spans = pa.StructArray.from_arrays([pa.array(names[path[first]], pa.string()), pa.array(start[first], pa.int32()), ends], ["lang", "start", "end"])
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(rows + 1)), pa.int32()), spans)
+    return pa.array(names[best], pa.string()), pa.array(share, pa.float64()), lists
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``spans`` of every row of ``docs``.
 
@@ -135,38 +162,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     letter, or any text under a model without languages, is ``und`` with score 0 and no spans.
     Equal shares go to the language that sorts first.
     """
-    names = np.array([*model.languages, UNDETERMINED], dtype=object)
-    width = len(model.languages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=32 << 20):
-            rows = batch.num_rows
-            found, offset = [], 0
-            for part in slices(iter([batch])):
-                scores, start, size, row = _word_scores(part["text"], model)
-                found.append((scores, start, size, row + offset))
-                offset += part.num_rows
-            scores, start, size, row = (np.concatenate(x) for x in zip(*found))
-            if not width:
-                scores, start, size, row = scores[:0], start[:0], size[:0], row[:0]
-            path = best_paths(scores, np.searchsorted(row, np.arange(rows + 1)), penalty)
-            letters = np.bincount(row * (width + 1) + path, size, rows * (width + 1)).reshape(rows, width + 1)
-            total = letters.sum(axis=1)
-            best = np.where(total > 0, letters.argmax(axis=1), width)
-            share = np.where(total > 0, letters.max(axis=1) / np.maximum(total, 1), 0.0)
-            new = np.ones(len(path), bool)
-            new[1:] = (np.diff(path) != 0) | (np.diff(row) != 0)
-            first = np.flatnonzero(new)
-            last = np.append(first[1:], len(path)) - 1 if len(first) else first
-            spans = pa.StructArray.from_arrays(
-                [pa.array(names[path[first]], pa.string()), pa.array(start[first], pa.int32()), pa.array(start[last] + size[last], pa.int32())], ["lang", "start", "end"]
-            )
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row[first], np.arange(rows + 1)), pa.int32()), spans)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(share, pa.float64()), lists], ["doc_id", "lang_pred", "score", "spans"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *_labelled(batch["text"], model, penalty)], ["doc_id", "lang_pred", "score", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, spans array<struct<lang string, start int, end int>>")
 
 
+def language_of(text: str, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
+    """The language of a text column, as ``lang_pred`` above."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), size=32 << 20)
+        found = [_labelled(part["text"], model, penalty)[0] for part in parts]
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
+
+    return F.arrow_udf(run, "string")(text)
+
+
 def document_languages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Label every text of ``documents``, learning from three of its four folds."""
     docs = read_table(spark, source_dir, "documents")
