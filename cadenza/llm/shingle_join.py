@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.components import connected_components
@@ -29,6 +29,7 @@ DEPTH = 3
 # Buckets of more sets than this are split further; after the last split they are searched in blocks.
 SMALL_BUCKET = 256
 BLOCK_SETS = 1024
+FILTER_BITS = 1 << 27
 
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:
@@ -174,16 +175,37 @@ def _common(tokens: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     return found
 
 
+def _filter_place(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
+
+
+def _id_filter(rows: DataFrame) -> np.ndarray:
+    """One bit for each hash value that an id of ``rows`` has: ``FILTER_BITS`` bits, however many ids."""
+    place = _filter_place("doc_id")
+    parts = rows.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    size = 4096
+    found = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in parts.toLocalIterator():
+        found[(row["part"] - 1) * size : row["part"] * size] = np.frombuffer(row["bits"], np.uint8)
+    return found
+
+
 def _judged(likely: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """Per set and block the number of documents it is linked with and the least set of its group."""
+    # Lets nearly only the wanted texts through, so that the others are not shuffled.
+    wanted = docs.sparkSession.sparkContext.broadcast(_id_filter(likely))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
+            place = batch["place"].to_numpy() - 1
+            batch = batch.filter(pa.array((wanted.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            if not batch.num_rows:
+                continue
             tokens, row = shingle_sets(batch["text"])
             bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
             names = np.array([np.add.reduce(mixed(tokens[a:b].astype(np.uint64) + np.uint64(1))) for a, b in zip(bounds, bounds[1:])], np.uint64)
             sets = pa.array([tokens[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(mixed(names).view(np.int64)), sets], ["set_id", "tokens"])
+            yield pa.RecordBatch.from_arrays([pa.array(mixed(names).view(np.int64)), batch["doc_id"], sets], ["set_id", "doc_id", "tokens"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "block"):
@@ -219,9 +241,8 @@ def _judged(likely: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["set_id", "links", "root"])
 
-    wanted = likely.select("doc_id").distinct()
-    sets = docs.select("doc_id", "text").join(wanted, "doc_id").select("text").mapInArrow(load, "set_id long, tokens binary")
-    return likely.join(sets, "set_id").repartition("block").sortWithinPartitions("block").mapInArrow(judge, "set_id long, links long, root long")
+    sets = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), _filter_place("doc_id").alias("place"), "text").mapInArrow(load, "set_id long, doc_id long, tokens binary")
+    return likely.join(sets, ["set_id", "doc_id"]).repartition("block").sortWithinPartitions("block").mapInArrow(judge, "set_id long, links long, root long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
