@@ -1,15 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from cadenza.session import build_session
-
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+from tables import data_dir
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from cadenza.plans import star, warehouse
 from cadenza.storage import read_source
-from conftest import data_dir
+from tables import data_dir
 from oracle import assert_same_rows
 
 

@@ -2,7 +2,7 @@
 import pytest
 
 from cadenza.plans import models
-from conftest import data_dir
+from tables import data_dir
 from oracle import duck_rows
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from cadenza.plans import activity, quality, reports, star
 from cadenza.storage import read_source
-from conftest import data_dir
+from tables import data_dir
 
 
 def _plan(df) -> str:
