@@ -10,6 +10,7 @@ by side; a checksum guards each block.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import struct
 import zlib
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +49,8 @@ class WordEncoder:
     """Token ids of texts for a tokenizer that never joins characters across white space.
 
     Every distinct run of characters between blanks is encoded once and remembered, up to
-    ``CACHED_WORDS`` of them.
+    ``CACHED_WORDS`` of them.  If the tokenizer only splits by a pattern, plain ASCII words are split
+    here and go straight to the library's model, which saves half of the time.
     """
 
     def __init__(self, path: str):
@@ -56,6 +59,22 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        steps = (json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
+        plain = [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and not steps[1]["use_regex"]
+        normal = self.tokenizer.normalizer
+        plain = plain and normal is not None and normal.normalize_str("A bC") == "a bc"
+        self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall if plain else None
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _plain_word(self, word: str) -> bytes:
+        found = []
+        for piece in self.split(word.lower()):
+            ids = self.pieces.get(piece)
+            if ids is None:
+                ids = self.pieces[piece] = struct.pack(f"<{len(own := self.tokenizer.model.tokenize(piece))}I", *[token.id for token in own])
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """The ids of each text and ``end_id``, as little-endian unsigned 32-bit integers."""
@@ -63,7 +82,16 @@ class WordEncoder:
         missing = list(set().union(*words).difference(self.known))
         if len(self.known) + len(missing) > CACHED_WORDS:
             self.known.clear()
+            self.pieces.clear()
             missing = list(set().union(*words))
+        if self.split:
+            rest = []
+            for word in missing:
+                if word.isascii() and word.isprintable() and not any(token in word for token in self.special):
+                    self.known[word] = self._plain_word(word)
+                else:
+                    rest.append(word)
+            missing = rest
         for start in range(0, len(missing), 10_000):
             part = missing[start : start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
@@ -232,8 +260,8 @@ def write_token_store(docs: DataFrame, folder: str, path: str | None = None, end
     blocks.write.option("compression", "uncompressed").parquet(f"{folder}/blocks")
 
 
-def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document of a token store ``doc_id``, ``start`` (ids of all documents before it) and ``ids``.
+def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document of a token store its ``part`` and ``block``, ``doc_id``, ``offset`` in the block and ``ids``.
 
     ``ids`` are packed as little-endian unsigned 32-bit integers, the end id last.
     """
@@ -251,17 +279,26 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                 same = [pa.array(np.full(len(ends), own[c][0].as_py()), pa.int32()) for c in ("part", "block")]
                 yield pa.RecordBatch.from_arrays([*same, own["doc_ids"].flatten(), pa.array(ends - lengths, pa.int64()), pc.cast(packed, pa.binary())], ["part", "block", "doc_id", "offset", "ids"])
 
-    found = blocks.select("part", "block", "doc_ids", "lengths", "data").mapInArrow(run, "part int, block int, doc_id long, offset long, ids binary")
+    return blocks.select("part", "block", "doc_ids", "lengths", "data").mapInArrow(run, "part int, block int, doc_id long, offset long, ids binary")
+
+
+def with_starts(found: DataFrame, folder: str) -> DataFrame:
+    """Rows of ``read_blocks`` with ``start``, the ids of all documents before, instead of their place.
+
+    Select what is needed of ``ids`` first: the rows may be shuffled.
+    """
+    blocks = found.sparkSession.read.parquet(f"{folder}/blocks")
     # One row per part, then one row per block.
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("total"))
     parts = parts.select("part", (F.sum("total").over(Window.orderBy("part")) - F.col("total")).alias("before"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("block")) - F.col("n_ids")
     starts = blocks.select("part", "block", within.alias("within")).join(parts, "part").select("part", "block", (F.col("before") + F.col("within")).alias("first"))
-    return found.join(starts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
+    return found.join(starts, ["part", "block"]).withColumn("start", F.col("first") + F.col("offset")).drop("part", "block", "offset", "first")
 
 
 def token_file_digests_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the token ids of ``documents``, read the store back and sum up each document."""
     folder = fresh_dir(spark, "token-store")
     write_token_store(read_table(spark, source_dir, "documents"), folder)
-    return read_token_store(spark, folder).select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    digests = read_blocks(spark, folder).select("part", "block", "offset", "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return with_starts(digests, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
