@@ -19,6 +19,8 @@ from cadenza.llm.texts import closed, code_points, fold_of, letter_scripts, mixe
 
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
+# Texts whose words are labelled together; their scores must fit into memory.
+BATCH_BYTES = 8 << 20
 UNDETERMINED = "und"
 # A language is written in a script if that script has at least this share of its letters.
 SCRIPT_SHARE = 0.01
@@ -164,7 +166,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=32 << 20):
+        for batch in slices(batches, size=BATCH_BYTES):
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *_labelled(batch["text"], model, penalty)], ["doc_id", "lang_pred", "score", "spans"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double, spans array<struct<lang string, start int, end int>>")
@@ -174,7 +176,7 @@ def language_of(text: str, model: LanguageModel, penalty: float = SWITCH_PENALTY
     """The language of a text column, as ``lang_pred`` above."""
 
     def run(texts: pa.Array) -> pa.Array:
-        parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), size=32 << 20)
+        parts = slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])]), size=BATCH_BYTES)
         found = [_labelled(part["text"], model, penalty)[0] for part in parts]
         return pa.concat_arrays(found) if found else pa.array([], pa.string())
 

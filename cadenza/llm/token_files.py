@@ -195,7 +195,7 @@ def decode_block(data: bytes, shares: Shares) -> np.ndarray:
         own = shares.share[token] * (own >> np.uint64(SHARE_BITS)) + slot - shares.start[token]
         short = own < LOWEST
         taken = np.cumsum(short, axis=1)
-        own[short] = (own[short] << np.uint64(32)) | words[(place[:live, None] + taken - 1)[short]]
+        own[short] = (own[short] << np.uint64(32)) | words[np.minimum((place[:live, None] + taken - 1)[short], len(words) - 1)]
         place[:live] += taken[:, -1]
         state[:live] = own
     ids = found.reshape(-1)[:n]
