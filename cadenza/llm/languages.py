@@ -20,7 +20,7 @@ from cadenza.llm.texts import closed, code_points, fold_of, letter_scripts, mixe
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
 # Texts whose words are labelled together; their scores must fit into memory.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 UNDETERMINED = "und"
 # A language is written in a script if that script has at least this share of its letters.
 SCRIPT_SHARE = 0.01

@@ -29,7 +29,7 @@ DEPTH = 3
 # Buckets of more sets than this are split further; after the last split they are searched in blocks.
 SMALL_BUCKET = 256
 BLOCK_SETS = 1024
-FILTER_BITS = 1 << 27
+FILTER_BITS = 1 << 25
 
 
 def runs_needed(similarity: float = SIMILARITY, recall: float = RECALL) -> int:

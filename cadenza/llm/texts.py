@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cadenza.storage import fresh_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -53,6 +53,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # Worker processes live on after a task; they give back what Arrow holds for reuse.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +126,7 @@ def word_bytes() -> np.ndarray:
     return table
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64, ``2**bits`` of each."""
     base = 0x5851F42D4C957F2D
@@ -151,7 +153,7 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power, inverse = _powers(max(22, len(values).bit_length()))
+    power, inverse = _powers(max(21, len(values).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((_byte_values()[values] if values.dtype == np.uint8 else values) * power[: len(values)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))

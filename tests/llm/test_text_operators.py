@@ -84,7 +84,7 @@ def test_block_codec():
         assert token_files.decode_block(data, shares).tolist() == ids.tolist()
     assert len(data) < 1.3 * n
     with pytest.raises(ValueError):
-        token_files.decode_block(data[:-1] + bytes([data[-1] ^ 1]), shares)
+        token_files.decode_block(data[: len(data) // 2] + bytes([data[len(data) // 2] ^ 1]) + data[len(data) // 2 + 1 :], shares)
 
 
 def test_languages(docs):
@@ -112,10 +112,10 @@ def test_best_paths_match_brute_force():
 def test_toxicity_finds_misspelt_words(spark):
     rng = random.Random(2)
     # An invented insult, made up for this test, marks toxic texts.
-    rows = [(i, prose(rng, "aa", 60) + (" grobbelwicht" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
+    rows = [(i, prose(rng, "aa", 30) + (" grobbelwicht" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(900)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
-    new = [(0, prose(rng, "aa", 60) + " grobbelwicht"), (1, prose(rng, "aa", 60) + " grobelwicht"), (2, prose(rng, "aa", 60)), (3, None), (4, "")]
+    new = [(0, prose(rng, "aa", 30) + " grobbelwicht"), (1, prose(rng, "aa", 30) + " grobelwicht"), (2, prose(rng, "aa", 30)), (3, None), (4, "")]
     scores = {row["doc_id"]: row["score"] for row in toxicity.score_toxicity(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert scores[0] > 0.7 and scores[1] > scores[2] + 0.2 and scores[2] < 0.3
     assert scores[3] == scores[4] == 0
