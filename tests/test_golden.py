@@ -18,13 +18,13 @@ SONGS = [
 ]
 # Made-up events: (ts, user_id, level, page, song, artist, length, location).
 EVENTS = [
-    (1541289600000, 1, "free", "NextSong", "Alpha", "Ann", 200.0, "X"),
-    (1541470364796, 1, "paid", "NextSong", "Beta", "Ann feat. Bo", 182.0, "X"),
-    (1541470364796, 2, "free", "NextSong", "Alpha", "Cy", 150.5, "Y"),
-    (1541470364999, 2, "free", "NextSong", "Gamma", "Cy", 100.0, "Y"),
-    (1541548800000, 3, "free", "NextSong", "alpha", "Ann", 200.0, "Z"),
-    (1541635200000, None, "free", "NextSong", "Alpha", "Ann", 200.0, "Z"),
-    (1546214400000, 1, "free", "Home", None, None, None, "X"),
+    (1730592000000, 1, "free", "NextSong", "Alpha", "Ann", 200.0, "X"),
+    (1730791869250, 1, "paid", "NextSong", "Beta", "Ann feat. Bo", 182.0, "X"),
+    (1730791869250, 2, "free", "NextSong", "Alpha", "Cy", 150.5, "Y"),
+    (1730791869453, 2, "free", "NextSong", "Gamma", "Cy", 100.0, "Y"),
+    (1730851200000, 3, "free", "NextSong", "alpha", "Ann", 200.0, "Z"),
+    (1730937600000, None, "free", "NextSong", "Alpha", "Ann", 200.0, "Z"),
+    (1735603200000, 1, "free", "Home", None, None, None, "X"),
     (None, 4, "free", "Home", None, None, None, "Z"),
 ]
 
@@ -38,7 +38,7 @@ def golden(spark):
     ).selectExpr("*", "CAST(duration AS DECIMAL(10,5)) AS d").drop("duration").withColumnRenamed("d", "duration")
     rows = [
         (artist, "Logged In", f"F{u}" if u else None, "F", 0, f"L{u}" if u else None, length, level, loc, "PUT", page,
-         1540835983796, 1, song, 200, ts, "ua", u, "log_data/2018/11/2018-11-04-events.json")
+         1730000000000, 1, song, 200, ts, "ua", u, "log_data/2024/11/2024-11-03-events.json")
         for ts, u, level, page, song, artist, length, loc in EVENTS
     ]
     play_log = spark.createDataFrame(
@@ -68,10 +68,10 @@ def test_star_counts(golden):
 
 def test_calendar_row(golden):
     pl, _ = golden
-    row = [r for r in star.dim_times(pl).collect() if r.start_time == dt.datetime(2018, 11, 6, 2, 12, 44, 796000)][0]
-    assert (row.hour, row.day, row.week, row.month, row.year, row.weekday) == (2, 6, 45, 11, 2018, 2)
+    row = [r for r in star.dim_times(pl).collect() if r.start_time == dt.datetime(2024, 11, 5, 7, 31, 9, 250000)][0]
+    assert (row.hour, row.day, row.week, row.month, row.year, row.weekday) == (7, 5, 45, 11, 2024, 2)
     december = [r for r in star.dim_times(pl).collect() if r.month == 12][0]
-    assert (december.week, december.year) == (1, 2018)
+    assert (december.week, december.year) == (1, 2024)
 
 
 def test_reports(golden):
