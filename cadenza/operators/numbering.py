@@ -11,16 +11,13 @@ order instead:
 3. The chunks are range-partitioned on the order (plus the chunk number) and
    sorted within each partition; partition ``i`` then holds only rows that
    sort before those of partition ``i+1``.
-4. Per-partition row totals (one row per partition, a bounded table) give
-   each partition's first id by a running sum; that small table is broadcast
-   back and each row's id is its partition offset plus its position.
+4. Every row's partition and position are stored with it in the checkpoint folder.  The totals per
+   partition (one row each, a bounded table) give each partition's first id by a running sum; that
+   small table is broadcast back, and a row's id is its partition's offset plus its position.
 
 Identical rows are interchangeable, so it does not matter which copy gets
-which of their consecutive ids.  All steps run in one query, whose range
-exchange Spark reuses for both the totals and the ids; an explicit
-partition count keeps adaptive execution from coalescing that exchange, so
-partition numbers mean the same in both branches, and a retried task
-recomputes the same rows in the same partition.
+which of their consecutive ids.  Offsets and ids both come from the stored
+rows, so they agree however Spark plans or repeats the work.
 """
 
 from __future__ import annotations
@@ -30,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.storage import checkpointed
+
 DEFAULT_CHUNK_ROWS = 1_000_000
 
 _N = "_copies"
@@ -74,20 +73,14 @@ def number_rows(
         ).select(*cols, _CHUNK, F.least(F.lit(chunk_rows).cast("long"), F.col(_N) - F.col(_CHUNK) * chunk_rows).alias(_LEN))
 
     sort_keys = [F.col(c).asc_nulls_first() for c in order] + [F.col(_CHUNK).asc()]
-    ranged = (
-        chunks.repartitionByRange(n_parts, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
-        .withColumn(_PID, F.spark_partition_id())
-    )
+    ranged = chunks.repartitionByRange(n_parts, *sort_keys).sortWithinPartitions(*sort_keys)
+    if not distinct:
+        ranged = ranged.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col(_LEN))).alias("_k"))
+    placed = ranged.select(*cols, F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_POS))
+    rows = checkpointed(placed.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)))
 
-    totals = ranged.groupBy(_PID).agg(F.sum(_LEN).alias(_LEN))
+    totals = rows.groupBy(_PID).agg(F.count(F.lit(1)).alias(_LEN))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, (F.coalesce(F.sum(_LEN).over(w), F.lit(0)) + F.lit(int(start))).alias(_OFF))
-
-    if distinct:
-        rows = ranged.select(*cols, _PID)
-    else:
-        rows = ranged.select(*cols, _PID, F.explode(F.sequence(F.lit(1).cast("long"), F.col(_LEN))).alias("_k")).drop("_k")
-    rows = rows.withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
     numbered = rows.join(F.broadcast(offsets), _PID)
     return numbered.select((F.col(_OFF) + F.col(_POS)).alias(id_col), *cols)

@@ -12,14 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cadenza.plans import star
-from cadenza.plans.warehouse import row_counts, store_star
-from cadenza.schemas import PLAY_LOG_COLUMNS, STAGING_EVENTS, STAGING_SONGS
-from cadenza.sources.activity_logs import EVENT_JSON_KEYS, LINE_COLUMNS, stage_log_lines
-from cadenza.sources.json_records import staged_select_sql, staging_ctes_sql
-from cadenza.sources.song_documents import SONG_JSON_KEYS, stage_song_documents
-from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_counted, write_parquet
+from cadenza.plans.warehouse import read_star, row_counts, store_star
+from cadenza.schemas import PLAY_LOG_COLUMNS, REJECTS, STAGING_EVENTS, STAGING_SONGS
+from cadenza.sources.activity_logs import EVENT_JSON_KEYS, LINE_COLUMNS, read_log_files, stage_log_lines
+from cadenza.sources.json_records import Loaded, staged_select_sql, staging_ctes_sql
+from cadenza.sources.song_documents import SONG_JSON_KEYS, read_song_documents, stage_song_documents
+from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_parquet
 
 
 def _start(starttime: dt.datetime | None) -> dt.datetime:
@@ -30,13 +31,24 @@ class TooManyRejects(RuntimeError):
     """A load refused more records than its ``max_errors`` allowance."""
 
 
-def _store_loaded(loaded, warehouse_dir: str, table: str, mode: str, max_errors: int | None) -> DataFrame:
-    rejects = write_parquet(loaded.rejects, table_path(warehouse_dir, "rejects"), mode)
-    if max_errors is not None:
-        refused = rejects.select("file_path", "raw_record").distinct().count()
-        if refused > max_errors:
-            raise TooManyRejects(f"{refused} records refused (allowed {max_errors}); see {warehouse_dir}/rejects")
-    return write_parquet(loaded.staged, table_path(warehouse_dir, table), mode)
+def _store_loaded(loaded: Loaded, warehouse_dir: str, table: str, mode: str = "overwrite", max_errors: int | None = None) -> DataFrame:
+    """Store the rejects under ``rejects/<table>`` and the accepted rows as ``<table>``, from one parse."""
+    loaded.parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        path = table_path(table_path(warehouse_dir, "rejects"), table)
+        rejects = write_parquet(loaded.rejects, path, mode)
+        if max_errors is not None:
+            refused = rejects.select("file_path", "raw_record").distinct().count()
+            if refused > max_errors:
+                raise TooManyRejects(f"{refused} records refused (allowed {max_errors}); see {path}")
+        return write_parquet(loaded.staged, table_path(warehouse_dir, table), mode)
+    finally:
+        loaded.parsed.unpersist()
+
+
+def read_rejects(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The stored rejects of every table loaded into a warehouse."""
+    return spark.read.schema(REJECTS.struct).option("recursiveFileLookup", "true").parquet(table_path(warehouse_dir, "rejects"))
 
 
 def load_activity_logs(
@@ -46,7 +58,7 @@ def load_activity_logs(
     mode: str = "overwrite",
     max_errors: int | None = None,
 ) -> DataFrame:
-    """Stage (file_path, line_no, line) rows into ``staging_events``; rejects go to ``rejects``.
+    """Stage (file_path, line_no, line) rows into ``staging_events``; rejects go to ``rejects/staging_events``.
 
     The rejects are always written first.  With ``max_errors`` set, more refused records than
     that stop the load before the staging table is written."""
@@ -60,7 +72,7 @@ def load_song_files(
     mode: str = "overwrite",
     max_errors: int | None = None,
 ) -> DataFrame:
-    """Stage (file_path, body) documents into ``staging_songs``; rejects go to ``rejects``."""
+    """Stage (file_path, body) documents into ``staging_songs``; rejects go to ``rejects/staging_songs``."""
     return _store_loaded(stage_song_documents(docs, _start(starttime)), warehouse_dir, "staging_songs", mode, max_errors)
 
 
@@ -130,15 +142,10 @@ def load_and_build_star(
     staged tables.  Everything is overwritten, so a rerun gives the same tables."""
     spark = lines.sparkSession
     start = _start(starttime)
-    events = stage_log_lines(lines, start)
-    songs = stage_song_documents(docs, start)
-    counts = {
-        "staging_events": write_counted(events.staged, table_path(warehouse_dir, "staging_events")),
-        "staging_songs": write_counted(songs.staged, table_path(warehouse_dir, "staging_songs")),
-        "rejects": write_counted(events.rejects.unionByName(songs.rejects), table_path(warehouse_dir, "rejects")),
-    }
-    play_log = spark.read.parquet(table_path(warehouse_dir, "staging_events")).select(*STAGING_EVENTS.names)
-    catalog = spark.read.parquet(table_path(warehouse_dir, "staging_songs")).select(*STAGING_SONGS.names)
+    play_log = _store_loaded(stage_log_lines(lines, start), warehouse_dir, "staging_events")
+    catalog = _store_loaded(stage_song_documents(docs, start), warehouse_dir, "staging_songs")
+    counts = {"staging_events": play_log.count(), "staging_songs": catalog.count(), "rejects": read_rejects(spark, warehouse_dir).count()}
+    play_log, catalog = play_log.select(*STAGING_EVENTS.names), catalog.select(*STAGING_SONGS.names)
     counts.update(store_star(star.build_star(play_log, catalog, materialize=checkpointed), warehouse_dir))
     return row_counts(spark, counts)
 
@@ -149,6 +156,26 @@ def load_and_build_star_job(spark: SparkSession, source_dir: str, warehouse_dir:
     return load_and_build_star(read_source(spark, source_dir, "log_lines"), read_source(spark, source_dir, "song_files"), base)
 
 
+def load_json_folders(
+    spark: SparkSession,
+    log_dir: str,
+    song_dir: str,
+    warehouse_dir: str,
+    starttime: dt.datetime | None = None,
+    glob: str = "*.json",
+) -> DataFrame:
+    """Load every log and song file below two folders, at any depth, into staging tables, rejects and
+    the star; returns the stored fact.  A rerun replaces all of them."""
+    load_and_build_star(read_log_files(spark, log_dir, glob), read_song_documents(spark, song_dir, glob), warehouse_dir, starttime)
+    return read_star(spark, warehouse_dir)["fact_songplays"]
+
+
+def load_json_folders_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the folders ``log_data`` and ``song_data`` of ``source_dir``."""
+    base = warehouse_dir or fresh_dir(spark, "folder-load")
+    return load_json_folders(spark, table_path(source_dir, "log_data"), table_path(source_dir, "song_data"), base)
+
+
 # ---------------------------------------------------------------- equivalent SQL (DuckDB)
 
 STAGING_COLUMN_PROFILE_SQL = "\nUNION ALL ".join(

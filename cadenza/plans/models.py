@@ -11,13 +11,14 @@ everyone; the held-out 20% measure it.
 Recommendations: implicit-feedback ALS on matched play counts per
 (listener, song id).  Ids are mapped to dense integers with the library's
 distributed numbering (no driver-side index).  Each listener gets the k best
-songs they have not played: candidates are requested in growing batches,
-only for listeners still short of k unplayed songs, until they have k or
-every song has been ranked, so no listener's list is cut short.
+songs they have not played: as many candidates are requested as the listener
+has played songs, and k more, so no listener's list is cut short.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -144,7 +145,7 @@ def play_counts(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, rank: int = 10, seed: int = 7) -> DataFrame:
     """Top-k unplayed songs per listener: user_id, rank, song_id, score."""
-    counts = play_counts(play_log, catalog)
+    counts = checkpointed(play_counts(play_log, catalog))
     users = checkpointed(number_rows(counts.select("user_id").distinct(), ["user_id"], "u", distinct=True))
     songs = checkpointed(number_rows(counts.select("song_id").distinct(), ["song_id"], "s", distinct=True))
     ratings = (
@@ -159,28 +160,20 @@ def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, r
     model = als.fit(ratings)
     n_songs = songs.count()
     played = ratings.select("u", "s")
-    pending = users.select(F.col("u").cast("int").alias("u"))
-    width = k + 20
+    # Whoever played n songs finds k others among the best n + k.  Listeners are served in groups of
+    # like need, each group's request at most four times what its listeners need.
+    first = k + 20
+    need = ratings.groupBy("u").agg((F.count(F.lit(1)) + k).alias("need"))
+    step = F.greatest(F.ceil(F.log(F.col("need") / first) / math.log(4)), F.lit(0))
+    need = checkpointed(need.select("u", F.least(F.lit(first) * F.pow(F.lit(4), step), F.lit(n_songs)).cast("int").alias("width")))
     done = None
-    while True:
-        recs = model.recommendForUserSubset(pending, min(width, n_songs))
+    for row in need.select("width").distinct().orderBy("width").collect():
+        recs = model.recommendForUserSubset(need.filter(F.col("width") == row.width).select("u"), row.width)
         flat = recs.select("u", F.explode("recommendations").alias("r")).select("u", F.col("r.s").alias("s"), F.col("r.rating").alias("score"))
         fresh = flat.join(played, ["u", "s"], "left_anti")
         ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy(F.desc("score"), F.asc("s"))))
         ranked = ranked.filter(F.col("rank") <= k)
-        if width >= n_songs:
-            complete = ranked
-        else:
-            enough = ranked.groupBy("u").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("u")
-            complete = ranked.join(enough, "u")
-        complete = checkpointed(complete)
-        done = complete if done is None else done.unionByName(complete)
-        if width >= n_songs:
-            break
-        pending = pending.join(complete.select("u").distinct(), "u", "left_anti")
-        if pending.limit(1).count() == 0:
-            break
-        width *= 4
+        done = ranked if done is None else done.unionByName(ranked)
     return (
         done.join(users.select(F.col("u").cast("int").alias("u"), "user_id"), "u")
         .join(songs.select(F.col("s").cast("int").alias("s"), "song_id"), "s")

@@ -153,18 +153,20 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _stored_star(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> dict[str, DataFrame]:
-    base = warehouse_dir or fresh_dir(spark, "star-audit")
-    store_star(star.build_star(*_sources(spark, source_dir), materialize=checkpointed), base)
-    return read_star(spark, base)
+    """The star stored in ``warehouse_dir``, as it is; without one, a star built from the sources."""
+    if warehouse_dir is None:
+        warehouse_dir = fresh_dir(spark, "star-audit")
+        store_star(star.build_star(*_sources(spark, source_dir), materialize=checkpointed), warehouse_dir)
+    return read_star(spark, warehouse_dir)
 
 
 def audit_primary_keys_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build and store the star, then report duplicated key values of the stored tables."""
+    """Report duplicated key values of the star stored in ``warehouse_dir``, or of a new one."""
     return audit_primary_keys(_stored_star(spark, source_dir, warehouse_dir))
 
 
 def audit_foreign_keys_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build and store the star, then report fact references missing from the stored dimensions."""
+    """Report fact references missing from the dimensions of the star stored in ``warehouse_dir``, or of a new one."""
     return audit_foreign_keys(_stored_star(spark, source_dir, warehouse_dir))
 
 

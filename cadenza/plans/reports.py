@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.time import hour_of, week_monday, weekday_sunday0
 from cadenza.plans import star
+from cadenza.plans.warehouse import read_star
 from cadenza.storage import read_source
 
 # English day names, Sunday first, as the weekday report prints them.
@@ -151,12 +152,23 @@ def run_reports_from(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
     counted = star.play_counts(
         play_log, {"user_id": F.col("user_id"), "location": F.col("location"), "weekday": weekday_sunday0("start_time")}
     )
+    return _in_one_result(
+        top_songs_from(play_log, catalog, counted=counted),
+        top_users_from(play_log, catalog, counted=counted),
+        top_artists_from(play_log, catalog, counted=counted),
+        top_locations_from(play_log, catalog, counted=counted),
+        plays_by_weekday_from(play_log, catalog, counted=counted),
+    )
+
+
+def _in_one_result(songs: DataFrame, users: DataFrame, artists: DataFrame, locations: DataFrame, weekdays: DataFrame) -> DataFrame:
+    """The rows of the five reports as (report, position, label, play_count)."""
     parts = [
-        ("top_songs", top_songs_from(play_log, catalog, counted=counted), F.col("title"), [F.desc("play_count"), F.asc("title")]),
-        ("top_users", top_users_from(play_log, catalog, counted=counted), F.col("user_id").cast("string"), [F.desc("play_count"), F.asc("user_id")]),
-        ("top_artists", top_artists_from(play_log, catalog, counted=counted), F.col("artist_name"), [F.desc("play_count"), F.asc("artist_name")]),
-        ("top_locations", top_locations_from(play_log, catalog, counted=counted), F.col("location"), [F.desc("play_count"), F.asc("location")]),
-        ("plays_by_weekday", plays_by_weekday_from(play_log, catalog, counted=counted), F.col("weekday_name"), [F.asc("weekday")]),
+        ("top_songs", songs, F.col("title"), [F.desc("play_count"), F.asc("title")]),
+        ("top_users", users, F.col("user_id").cast("string"), [F.desc("play_count"), F.asc("user_id")]),
+        ("top_artists", artists, F.col("artist_name"), [F.desc("play_count"), F.asc("artist_name")]),
+        ("top_locations", locations, F.col("location"), [F.desc("play_count"), F.asc("location")]),
+        ("plays_by_weekday", weekdays, F.col("weekday_name"), [F.asc("weekday")]),
     ]
     out = None
     for name, df, label, order in parts:
@@ -171,6 +183,23 @@ def run_reports_from(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
     return out
 
 
+def report_stored_star(tables: dict[str, DataFrame]) -> DataFrame:
+    """The five standard reports over stored star tables, as ``run_reports_from`` gives them."""
+    fact = tables["fact_songplays"]
+    return _in_one_result(
+        top_songs(fact, tables["dim_songs"]),
+        top_users(fact, tables["dim_users"]),
+        top_artists(fact, tables["dim_artists"]),
+        top_locations(fact),
+        plays_by_weekday(fact, tables["dim_times"]),
+    )
+
+
+def report_stored_star_job(spark: SparkSession, star_dir: str) -> DataFrame:
+    """Report on the star stored in ``star_dir``; nothing is loaded, rebuilt or written."""
+    return report_stored_star(read_star(spark, star_dir))
+
+
 def run_reports_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five standard reports in one result."""
     return run_reports_from(*_sources(spark, source_dir))

@@ -89,23 +89,17 @@ def fact_candidates(play_log: DataFrame, catalog: DataFrame, tolerance: float |
     return fact_candidates_from(play_rows(play_log), catalog, tolerance)
 
 
-def fact_split(play_log: DataFrame, catalog: DataFrame, tolerance: float | None = None) -> Split:
+def fact_split(
+    play_log: DataFrame,
+    catalog: DataFrame,
+    tolerance: float | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
+) -> Split:
     """Fact rows without ids, and the quarantined candidates.
 
-    Each rule reads a column of one side only, so the kept rows are good plays joined to good
-    catalog records, and the quarantine is bad plays joined to any record plus good plays joined
-    to bad records; both filters reach the scans before the join.
-    """
-    play_rules = rules_of(FACT_SONGPLAYS, list(PLAY_SIDE))
-    cat_rules = rules_of(FACT_SONGPLAYS, list(CATALOG_SIDE))
-    all_rules = rules_of(FACT_SONGPLAYS, FACT_COLUMNS)
-    plays = play_rows(play_log)
-    p_ok, c_ok = passes(play_rules), passes(cat_rules)
-    kept = fact_candidates_from(plays.filter(p_ok), catalog.filter(c_ok), tolerance)
-    bad = fact_candidates_from(plays.filter(~p_ok), catalog, tolerance).unionByName(
-        fact_candidates_from(plays.filter(p_ok), catalog.filter(~c_ok), tolerance)
-    )
-    return Split(kept, bad.withColumn("broken_rules", broken_rules(all_rules)))
+    ``materialize`` (for example a checkpoint) is applied to the matched rows, so that the table and
+    its quarantine come from one pass over the log."""
+    return split_by_rules(_once(fact_candidates(play_log, catalog, tolerance), materialize), FACT_SONGPLAYS)
 
 
 def fact_candidates_from(plays: DataFrame, catalog: DataFrame, tolerance: float | None) -> DataFrame:
@@ -123,10 +117,14 @@ def number_fact(kept: DataFrame, start: int = 0, partitions: int | None = None)
 
 
 def fact_songplays(
-    play_log: DataFrame, catalog: DataFrame, tolerance: float | None = None, partitions: int | None = None
+    play_log: DataFrame,
+    catalog: DataFrame,
+    tolerance: float | None = None,
+    partitions: int | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Split:
     """The fact with ``songplay_id`` numbering kept rows 0 to n-1, and its quarantine."""
-    s = fact_split(play_log, catalog, tolerance)
+    s = fact_split(play_log, catalog, tolerance, materialize)
     return Split(number_fact(s.kept, partitions=partitions), s.quarantined)
 
 
@@ -228,9 +226,9 @@ def build_star(
     materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Star:
     """All five star tables from staged activity records and the staged catalog.  ``materialize``
-    is applied to the dimension candidates that feed both a table and its quarantine."""
+    is applied to the candidates that feed both a table and its quarantine."""
     return Star(
-        fact_songplays(play_log, catalog, partitions=partitions),
+        fact_songplays(play_log, catalog, partitions=partitions, materialize=materialize),
         dim_users_latest(play_log, materialize),
         dim_songs(catalog),
         dim_artists(catalog, materialize),

@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.plans import star
 from cadenza.plans.star import Split
-from cadenza.storage import checkpointed, fresh_dir, read_source, table_path, write_counted, write_parquet
+from cadenza.storage import checkpointed, fresh_dir, read_source, read_version, table_path, write_counted, write_parquet, write_version
 
 STAR_NAMES = ("fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_times")
 
@@ -62,7 +62,7 @@ def _warehouse(spark: SparkSession, warehouse_dir: str | None, label: str) -> st
 def fact_songplays_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build and store the song-play fact; rule breakers go to the quarantine."""
     pl, sc = _sources(spark, source_dir)
-    return store_split(star.fact_songplays(pl, sc), _warehouse(spark, warehouse_dir, "fact"), "fact_songplays")
+    return store_split(star.fact_songplays(pl, sc, materialize=checkpointed), _warehouse(spark, warehouse_dir, "fact"), "fact_songplays")
 
 
 def fact_songplays_tolerance_job(
@@ -70,7 +70,7 @@ def fact_songplays_tolerance_job(
 ) -> DataFrame:
     """The fact where a play also needs a length within ``tolerance`` seconds of the duration."""
     pl, sc = _sources(spark, source_dir)
-    split = star.fact_songplays(pl, sc, tolerance=tolerance)
+    split = star.fact_songplays(pl, sc, tolerance=tolerance, materialize=checkpointed)
     return store_split(split, _warehouse(spark, warehouse_dir, "fact-tolerance"), "fact_songplays")
 
 
@@ -164,7 +164,7 @@ def append_fact_batch(play_batch: DataFrame, catalog: DataFrame, warehouse_dir:
     path = table_path(warehouse_dir, "fact_songplays")
     top = stored_max_id(spark, path, "songplay_id")
     start = 0 if top is None else top + 1
-    split = star.fact_split(play_batch, catalog)
+    split = star.fact_split(play_batch, catalog, materialize=checkpointed)
     numbered = star.number_fact(split.kept, start=start)
     split.quarantined.write.mode("append").parquet(quarantine_path(warehouse_dir, "fact_songplays"))
     return write_counted(numbered, path, mode="append")
@@ -226,17 +226,18 @@ def write_staging_balanced_job(
 
 
 def merge_user_snapshot(users_path: str, play_log: DataFrame) -> DataFrame:
-    """Upsert the stored user table at ``users_path`` with each listener's latest play, in place.
+    """Upsert the versioned user table at ``users_path`` with each listener's latest play.
 
     A listener's latest play (the user dimension's tie rules) yields first_name, last_name,
     gender, level and last_seen.  A listener without stored rows gets one new row; a listener whose
     stored rows are all older than that play has them all replaced by it; anyone else keeps their
     stored rows, duplicates included.  Applying the same plays twice changes nothing more.
-    The merged result is checkpointed before the table is overwritten, so the write never reads
-    the files it replaces.
+    The result is written as the table's next version; an interrupted merge leaves the stored one.
     """
     spark = play_log.sparkSession
-    stored = spark.read.parquet(users_path)
+    stored = read_version(spark, users_path)
+    if stored is None:
+        raise ValueError(f"no stored version of the user table: {users_path}")
     latest = star.latest_plays(play_log).select(
         "user_id", "first_name", "last_name", "gender", "level", epoch_ms_to_timestamp("ts").alias("last_seen")
     )
@@ -246,9 +247,7 @@ def merge_user_snapshot(users_path: str, play_log: DataFrame) -> DataFrame:
     )
     replacing = replacing.select(*USER_SNAPSHOT_COLUMNS)
     kept = stored.join(replacing.select("user_id"), "user_id", "left_anti").select(*USER_SNAPSHOT_COLUMNS)
-    merged = checkpointed(kept.unionByName(replacing))
-    merged.write.mode("overwrite").parquet(users_path)
-    return spark.read.parquet(users_path)
+    return write_version(kept.unionByName(replacing), users_path)
 
 
 USER_SNAPSHOT_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "last_seen"]

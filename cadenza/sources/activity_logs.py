@@ -8,7 +8,7 @@ Lines keep their ``file_path`` and 1-based ``line_no``.
 numbers each file's lines.  A large file is split over several tasks, so
 the number of a line is its position within its file block plus the lines
 of the file's earlier blocks; the per-block totals are one row per input
-split and are broadcast only after their size has been checked.
+split.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.operators.joins import broadcast_if_small
 from cadenza.schemas import EVENT_JSON_KEYS, STAGING_EVENTS
 from cadenza.sources.json_records import (
     Loaded,
@@ -55,7 +54,7 @@ def number_lines(raw: DataFrame, relative_to: str | None = None) -> DataFrame:
     blocks = rows.groupBy("file_path", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("file_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = rows.join(broadcast_if_small(blocks), ["file_path", "_block"])
+    numbered = rows.join(blocks, ["file_path", "_block"])
     path = F.col("file_path")
     if relative_to:
         prefix = relative_to.rstrip("/") + "/"

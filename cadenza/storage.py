@@ -76,3 +76,44 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite") -> int:
             before = 0
     df.write.mode(mode).parquet(path)
     return spark.read.parquet(path).count() - before
+
+
+# ---------------------------------------------------------------- versioned tables
+
+VERSION = "version="
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The completely written versions of a table, oldest first."""
+    if not path_exists(spark, root):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)]
+    found = [int(name[len(VERSION) :]) for name in names if name.startswith(VERSION)]
+    return sorted(v for v in found if path_exists(spark, f"{version_path(root, v)}/_SUCCESS"))
+
+
+def version_path(root: str, version: int) -> str:
+    return table_path(root, f"{VERSION}{version}")
+
+
+def write_version(df: DataFrame, root: str, version: int | None = None) -> DataFrame:
+    """Write ``df`` as a version of the table at ``root``, by default the next one.
+
+    Readers take the newest complete version, so they move to this one only when all of it is
+    stored, and an interrupted write leaves them the one before.  Earlier versions stay."""
+    if version is None:
+        version = max(versions(df.sparkSession, root), default=-1) + 1
+    return write_parquet(df, version_path(root, version))
+
+
+def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version of a table, of those ``before`` a version if given; None without any."""
+    found = [v for v in versions(spark, root) if before is None or v < before]
+    return spark.read.parquet(version_path(root, found[-1])) if found else None

@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from cadenza.sources.activity_logs import LINE_COLUMNS, number_lines, qualified, stage_log_lines, text_lines
 from cadenza.storage import table_path
@@ -66,8 +67,10 @@ def run_incremental_log_load(
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch, root) if text_files else batch
         loaded = stage_log_lines(lines, dt.datetime.now().replace(microsecond=0))
+        loaded.parsed.persist(StorageLevel.MEMORY_AND_DISK)
         write_batch(loaded.rejects, rejects, batch_id)
         write_batch(loaded.staged, staging, batch_id)
+        loaded.parsed.unpersist()
 
     source = log_text_stream if text_files else log_line_stream
     query = (

@@ -3,12 +3,9 @@
 Every job reads a landing folder of parquet files (one file per delivered log
 file or batch of log records), processes new files in micro-batches, and
 keeps its progress in a checkpoint folder, so a stopped job resumes where
-it left off.  Outputs are written idempotently:
-
-* file-sink outputs (the deduplicated stream) rely on the sink's own commit log;
-* ``foreachBatch`` outputs are written to ``<output>/batch_id=<n>`` with
-  overwrite, so a batch replayed after a failure replaces its own earlier
-  attempt instead of adding to it.
+it left off.  Every batch writes its output to a folder of its own number with
+overwrite, so a batch replayed after a failure replaces its own earlier
+attempt instead of adding to it.
 
 Jobs run with ``trigger(availableNow=True)``: they process every file that
 has arrived and stop; schedule them again (or use a processing-time
@@ -17,8 +14,12 @@ trigger) for continuous operation.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.rules import broken_rules, passes, rules_of
@@ -26,7 +27,7 @@ from cadenza.functions.time import epoch_ms_to_timestamp, file_date
 from cadenza.operators.latest import latest_per_key
 from cadenza.plans import star
 from cadenza.schemas import DIM_USERS, NEXT_SONG, PLAY_LOG_COLUMNS, SOURCE_SCHEMAS
-from cadenza.storage import table_path
+from cadenza.storage import checkpointed, path_exists, read_version, table_path, write_version
 
 BATCH_COL = "batch_id"
 
@@ -121,7 +122,7 @@ def run_fact_stream(
     quarantine = table_path(table_path(warehouse_dir, "quarantine"), "fact_songplays")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        split = star.fact_split(batch, catalog)
+        split = star.fact_split(batch, catalog, materialize=checkpointed)
         write_batch(split.kept, fact_path, batch_id)
         write_batch(split.quarantined, quarantine, batch_id)
 
@@ -142,29 +143,55 @@ def read_fact_stream(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- deduplication
 
 
-def dedupe_records(records: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Drop records equal in all columns to one already passed.
+ARRIVAL_COL = "arrival_date"
+
+
+def unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct records of ``batch`` that ``stored`` does not hold; nulls count as equal."""
+    new, old = batch.distinct().alias("new"), stored.alias("old")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in PLAY_LOG_COLUMNS]
+    return new.join(old, functools.reduce(operator.and_, same), "left_anti")
+
 
-    Copies share their log file, so they share its arrival date; a watermark on that date keeps
-    the deduplication state to the files of the last ``delay``.
-    """
-    arrived = records.withColumn("_arrival", F.to_timestamp(file_date("log_file")))
-    return arrived.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(PLAY_LOG_COLUMNS).drop("_arrival")
+def _stored_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = T.StructType([*play_log_schema().fields, T.StructField(BATCH_COL, T.LongType()), T.StructField(ARRIVAL_COL, T.DateType())])
+    if not path_exists(spark, output_dir):
+        return spark.createDataFrame([], schema)
+    return read_batches(spark, output_dir, schema)
 
 
 def run_dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str) -> None:
+    """Store every record once, however often and in whatever order its file arrives.
+
+    Copies share their log file, hence its date.  Records are stored by that date, and a batch is
+    compared only with the stored records of its own dates, leaving out what an earlier attempt at
+    the same batch wrote."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        arrival = file_date("log_file")
+        dates = [r[0] for r in batch.select(arrival).distinct().collect()]
+        same_date = F.col(ARRIVAL_COL).isin([d for d in dates if d is not None])
+        if None in dates:
+            same_date = same_date | F.col(ARRIVAL_COL).isNull()
+        stored = _stored_records(batch.sparkSession, output_dir).filter(same_date & (F.col(BATCH_COL) != batch_id))
+        fresh = unseen_records(batch, stored).withColumn(ARRIVAL_COL, arrival)
+        fresh.write.mode("overwrite").partitionBy(ARRIVAL_COL).parquet(f"{output_dir.rstrip('/')}/{BATCH_COL}={batch_id}")
+
     query = (
-        dedupe_records(play_log_stream(spark, landing_dir))
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        play_log_stream(spark, landing_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(store)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
 
 
+def read_deduplicated(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every stored record, in the columns of the activity log."""
+    return _stored_records(spark, output_dir).select(*PLAY_LOG_COLUMNS)
+
+
 # ---------------------------------------------------------------- user dimension
 
 
@@ -179,72 +206,41 @@ def best_user_rows(rows: DataFrame) -> DataFrame:
 
 
 def run_user_upsert(
-    spark: SparkSession, landing_dir: str, changes_dir: str, checkpoint_dir: str, quarantine_dir: str | None = None
+    spark: SparkSession, landing_dir: str, users_dir: str, checkpoint_dir: str, quarantine_dir: str | None = None
 ) -> None:
-    """Keep each listener's winning play in the stream's state store (a stateful aggregation on
-    user_id: the greatest ts first, then the tie rules), so a late record never replaces a newer
-    one.  Every batch writes the users it updated to ``<changes_dir>/batch_id=<n>``, and those
-    whose row breaks the user table's rules also to ``<quarantine_dir>/batch_id=<n>``."""
-    plays = star.song_plays(play_log_stream(spark, landing_dir)).select(*USER_STATE_COLUMNS)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, changes_dir, batch_id)
+    """Merge the plays of every batch into the user table at ``users_dir``.
+
+    The table holds each listener's winning play (the greatest ts first, then the tie rules), so a
+    late record never replaces a newer one.  Batch ``n`` writes version ``n`` from the version before
+    it: a replayed batch gives the same table, and readers always find a complete one.  Users whose row breaks
+    the table's rules are also written to ``quarantine_dir``, in versions of the same numbers.
+    A table and its checkpoint folder belong together."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        plays = star.song_plays(batch).select(*USER_STATE_COLUMNS)
+        stored = read_version(batch.sparkSession, users_dir, before=batch_id)
+        if stored is not None:
+            plays = plays.unionByName(stored)
+        merged = write_version(best_user_rows(plays), users_dir, batch_id)
         if quarantine_dir:
-            write_batch(users_from_state(changed).quarantined, quarantine_dir, batch_id)
+            write_version(users_from_state(merged).quarantined, quarantine_dir, batch_id)
 
     query = (
-        best_user_rows(plays)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(store)
+        play_log_stream(spark, landing_dir)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
 
 
-SNAPSHOT_COL = "upto_batch"
-
-
-def _snapshots(spark: SparkSession, snapshot_root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(snapshot_root)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith(f"{SNAPSHOT_COL}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
-def current_users(spark: SparkSession, changes_dir: str, snapshot_root: str | None = None) -> DataFrame:
-    """The user table: each listener's row from the latest batch that changed it (a listener's
-    row only ever improves, so the latest change is the winner).  With ``snapshot_root``, the
-    newest compacted snapshot stands in for every batch it covers, and only later change folders
-    are read (the batch filter prunes the older folders)."""
-    changes = read_batches(spark, changes_dir)
-    done = _snapshots(spark, snapshot_root) if snapshot_root else []
-    if done:
-        upto = done[-1]
-        snap = spark.read.parquet(f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={upto}").withColumn(BATCH_COL, F.lit(upto))
-        changes = changes.filter(F.col(BATCH_COL) > upto).unionByName(snap.select(*changes.columns))
-    latest = changes.groupBy("user_id").agg(F.max_by(F.struct(*USER_STATE_COLUMNS[1:]), F.col(BATCH_COL)).alias("r"))
-    return latest.select("user_id", *[F.col(f"r.{c}").alias(c) for c in USER_STATE_COLUMNS[1:]])
-
-
-def compact_user_changes(spark: SparkSession, changes_dir: str, snapshot_root: str) -> str | None:
-    """Write the current user table as a snapshot covering every batch so far; returns its path.
-    Change folders are left in place; readers given ``snapshot_root`` skip the ones it covers."""
-    last = read_batches(spark, changes_dir).agg(F.max(BATCH_COL)).first()[0]
-    if last is None:
-        return None
-    path = f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={last}"
-    current = current_users(spark, changes_dir, snapshot_root)
-    current.write.mode("overwrite").parquet(path)
-    return path
+def current_users(spark: SparkSession, users_dir: str) -> DataFrame:
+    """The newest complete version of the user table: each listener's winning play."""
+    stored = read_version(spark, users_dir)
+    if stored is None:
+        raise ValueError(f"no user table has been written yet: {users_dir}")
+    return stored
 
 
 def users_from_state(state: DataFrame) -> star.Split:

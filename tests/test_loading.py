@@ -3,7 +3,7 @@ import json
 import os
 import tempfile
 
-from cadenza.plans import loading
+from cadenza.plans import loading, quality, reports
 from cadenza.sources.activity_logs import LOAD_ACTIVITY_LOGS_SQL, log_rejects_sql, read_log_files, stage_log_lines
 from cadenza.sources.song_documents import LOAD_SONG_FILES_SQL, read_song_documents, song_rejects_sql, stage_song_documents
 from cadenza.storage import read_source
@@ -66,11 +66,11 @@ def test_load_and_build_star_counts_match_sql(spark, source_dir):
 
 # The records below are made up for the test: they exercise each conversion rule once.
 LOADER_CASES = [
-    ({"userId": "100", "ts": 1541470364796, "page": "NextSong"}, {"user_id": 100}),
-    ({"userId": "", "ts": 1541470364796}, {"user_id": None}),
+    ({"userId": "100", "ts": 1730791869250, "page": "NextSong"}, {"user_id": 100}),
+    ({"userId": "", "ts": 1730791869250}, {"user_id": None}),
     ({"userId": None}, {"user_id": None}),
-    ({"ts": 1541470364796}, {"user_id": None}),
-    ({"registration": 1540835983796.0}, {"registration": 1540835983796}),
+    ({"ts": 1730791869250}, {"user_id": None}),
+    ({"registration": 1730000000123.0}, {"registration": 1730000000123}),
     ({"registration": 1.5e12}, {"registration": 1500000000000}),
     ({"sessionId": "12", "itemInSession": 3}, {"session_id": 12, "item_in_session": 3}),
     ({"lastName": "Ünïcødé ", "gender": "F", "extraKey": 1}, {"last_name": "Ünïcødé ", "gender": "F"}),
@@ -85,10 +85,10 @@ REJECT_CASES = [
 
 def test_loader_cases_from_files(spark):
     root = tempfile.mkdtemp(prefix="cadenza-logs-")
-    folder = os.path.join(root, "log_data", "2018", "11")
+    folder = os.path.join(root, "log_data", "2024", "11")
     os.makedirs(folder)
     lines = [json.dumps(rec) for rec, _ in LOADER_CASES] + ["{broken"] + [json.dumps(rec) for rec, _, _ in REJECT_CASES]
-    with open(os.path.join(folder, "2018-11-12-events.json"), "w") as fh:
+    with open(os.path.join(folder, "2024-11-05-events.json"), "w") as fh:
         fh.write("\n".join(lines) + "\n")
     read = read_log_files(spark, root)
     assert sorted(r.line_no for r in read.collect()) == list(range(1, len(lines) + 1))
@@ -126,22 +126,81 @@ def test_song_documents_read_whole_at_any_depth(spark):
     root = tempfile.mkdtemp(prefix="cadenza-songs-")
     deep = os.path.join(root, "song_data", "A", "B", "C")
     os.makedirs(deep)
-    song = {"num_songs": 1, "artist_id": "ARJIE2Y1187B994AB7", "artist_latitude": None, "artist_longitude": None,
-            "artist_location": "", "artist_name": "Line Renaud", "song_id": "SOUPIRU12A6D4FA1E1",
-            "title": "Der Kleine Dompfaff", "duration": 152.92036, "year": 0}
-    with open(os.path.join(deep, "TRAAABD128F429CF47.json"), "w") as fh:
+    # A record made up for the test.
+    song = {"num_songs": 1, "artist_id": "ARMADEUP0000000001", "artist_latitude": None, "artist_longitude": None,
+            "artist_location": "", "artist_name": "The Paper Kites of Ulm", "song_id": "SOMADEUP0000000001",
+            "title": "Seven Grey Buttons", "duration": 201.53125, "year": 0}
+    with open(os.path.join(deep, "TRMADEUP0000000001.json"), "w") as fh:
         fh.write(json.dumps(song, indent=2))
     reversed_song = dict(reversed(list(song.items())))
     reversed_song["song_id"] = "SOREVERSED00000001"
-    with open(os.path.join(deep, "TRAAABD128F429CF48.json"), "w") as fh:
+    with open(os.path.join(deep, "TRMADEUP0000000002.json"), "w") as fh:
         fh.write(json.dumps(reversed_song))
     big = dict(song, song_id="SOTOOBIG0000000001", duration=123456.7)
-    with open(os.path.join(deep, "TRAAABD128F429CF49.json"), "w") as fh:
+    with open(os.path.join(deep, "TRMADEUP0000000003.json"), "w") as fh:
         fh.write(json.dumps(big))
     loaded = stage_song_documents(read_song_documents(spark, root), START)
     rows = {r.song_id: r for r in loaded.staged.collect()}
-    assert set(rows) == {"SOUPIRU12A6D4FA1E1", "SOREVERSED00000001"}
-    assert rows["SOUPIRU12A6D4FA1E1"].artist_location == ""
-    assert float(rows["SOREVERSED00000001"].duration) == 152.92036
+    assert set(rows) == {"SOMADEUP0000000001", "SOREVERSED00000001"}
+    assert rows["SOMADEUP0000000001"].artist_location == ""
+    assert float(rows["SOREVERSED00000001"].duration) == 201.53125
     rejects = loaded.rejects.collect()
     assert [(r.column_name, r.reason) for r in rejects] == [("duration", "bad_type")]
+
+
+# Broken and odd lines made up for the test: (line, column_name, raw_value, reason).
+REFUSED_LINES = [
+    ('{"userId":"1"} trailing', None, None, "malformed_json"),
+    ('{"userId":"1"}] trailing', None, None, "malformed_json"),
+    ('{"userId":"2"}{"userId":"3"}', None, None, "malformed_json"),
+    ('{"userId":"2"},{"userId":"3"}', None, None, "malformed_json"),
+    ("{'userId':'4'}", None, None, "malformed_json"),
+    ('{"length":NaN}', None, None, "malformed_json"),
+    ('["userId"]', None, None, "malformed_json"),
+    ("7", None, None, "malformed_json"),
+    ("", None, None, "malformed_json"),
+    ('{"length":"12d"}', "length", "12d", "bad_type"),
+    ('{"length":"NaN"}', "length", "NaN", "bad_type"),
+    ('{"length":1e400}', "length", "1e400", "bad_type"),
+    ('{"song":"a \\"b\\": 1", "sessionId" : 12.50, "page":"Home"}', "session_id", "12.50", "bad_type"),
+    ('{"userId": {"a": [1.0]}}', "user_id", '{"a": [1.0]}', "bad_type"),
+]
+
+
+def test_refused_lines_keep_their_spelling(spark):
+    rows = [("f", i, line) for i, (line, *_) in enumerate(REFUSED_LINES)]
+    loaded = stage_log_lines(spark.createDataFrame(rows, "file_path string, line_no int, line string"), START)
+    assert loaded.staged.count() == 0
+    found = sorted((r.raw_record, r.column_name, r.raw_value, r.reason) for r in loaded.rejects.collect())
+    assert found == sorted(REFUSED_LINES)
+
+
+def test_two_loads_keep_both_rejects_and_recent_errors_break_ties(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-two-loads-")
+    lines = spark.createDataFrame([("b", 1, "{"), ("a", 1, '{"userId":"x","ts":"y"}')], "file_path string, line_no int, line string")
+    loading.load_activity_logs(lines, base, START)
+    loading.load_song_files(spark.createDataFrame([("c", "{")], "file_path string, body string"), base, START + dt.timedelta(hours=1))
+    newest = [(r.table_name, r.file_path, r.column_name) for r in loading.recent_load_errors(loading.read_rejects(spark, base)).collect()]
+    assert newest == [("staging_songs", "c", None), ("staging_events", "a", "ts"), ("staging_events", "a", "user_id"), ("staging_events", "b", None)]
+
+
+def test_folder_load_stores_a_star_that_reports_and_audits_leave_as_it_is(spark):
+    # Folders, songs and plays made up for the test.
+    root = tempfile.mkdtemp(prefix="cadenza-folders-")
+    logs, songs = os.path.join(root, "log_data", "2024", "11"), os.path.join(root, "song_data", "A")
+    os.makedirs(logs), os.makedirs(songs)
+    play = {"userId": "5", "firstName": "Ida", "lastName": "Moss", "gender": "F", "level": "paid", "page": "NextSong", "sessionId": 1,
+            "song": "Tin Roof", "artist": "Low Harbour", "ts": 1730791869250, "location": "X", "userAgent": "ua"}
+    with open(os.path.join(logs, "day.json"), "w") as fh:
+        fh.write(json.dumps(play) + "\n" + json.dumps({**play, "ts": play["ts"] + 1}) + "\n")
+    with open(os.path.join(songs, "one.json"), "w") as fh:
+        fh.write(json.dumps({"num_songs": 1, "artist_id": "A1", "artist_name": "Low Harbour", "song_id": "S1", "title": "Tin Roof", "duration": 10.5, "year": 0}, indent=1))
+    base = tempfile.mkdtemp(prefix="cadenza-folder-star-")
+    for _ in range(2):
+        fact = loading.load_json_folders_job(spark, root, base)
+        assert sorted(r.songplay_id for r in fact.collect()) == [0, 1]
+    fact.limit(1).write.mode("append").parquet(os.path.join(base, "fact_songplays"))
+    found = {(r.report, r.label): r.play_count for r in reports.report_stored_star_job(spark, base).collect()}
+    assert found[("top_songs", "Tin Roof")] == 3 and found[("top_users", "5")] == 3
+    assert [r.copies for r in quality.audit_primary_keys_job(spark, root, base).collect()] == [2]
+    assert spark.read.parquet(os.path.join(base, "fact_songplays")).count() == 3

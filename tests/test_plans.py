@@ -22,7 +22,15 @@ def test_fact_plan_has_no_udf_cartesian_or_global_window(tables):
     plan = _plan(star.fact_songplays(pl, sc).kept)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "ReusedExchange" in plan or "rangepartitioning" in plan.lower()
+
+
+def test_fact_ids_do_not_depend_on_exchange_reuse(spark, tables):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        ids = sorted(r.songplay_id for r in star.fact_songplays(*tables).kept.select("songplay_id").collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert ids == list(range(len(ids))) and ids
 
 
 @pytest.mark.parametrize(

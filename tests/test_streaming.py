@@ -89,10 +89,23 @@ def test_stream_dedupe_drops_copies_across_batches(spark):
     plays.run_dedupe_stream(spark, landing, out, ckpt)
     _land(_play_rows(spark, [rec, other_file]), landing, "b")
     plays.run_dedupe_stream(spark, landing, out, ckpt)
-    got = sorted(r.log_file for r in spark.read.parquet(out).collect())
+    got = sorted(r.log_file for r in plays.read_deduplicated(spark, out).collect())
     assert got == [rec["log_file"], other_file["log_file"]]
 
 
+def test_stream_dedupe_keeps_files_that_arrive_late(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-late-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    # Made-up records: the oldest file lands last, then lands again.
+    days = ["2026-03-04", "2026-03-10", "2026-03-03", "2026-03-03"]
+    for i, day in enumerate(days):
+        rows = [{"user_id": u, "ts": T0 + u, "level": "free", "log_file": f"log_data/2026/03/{day}-events-00.json"} for u in (1, 2)]
+        _land(_play_rows(spark, rows), landing, str(i))
+        plays.run_dedupe_stream(spark, landing, out, ckpt)
+    got = sorted((r.log_file[17:27], r.user_id) for r in plays.read_deduplicated(spark, out).collect())
+    assert got == [(day, u) for day in sorted(set(days)) for u in (1, 2)]
+
+
 def test_user_upsert_keeps_newest_play_when_older_arrives_later(spark):
     base = tempfile.mkdtemp(prefix="cadenza-stream-users-")
     landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
@@ -109,17 +122,17 @@ def test_user_upsert_keeps_newest_play_when_older_arrives_later(spark):
     assert [r.user_id for r in split.quarantined.collect()] == [6]
 
 
-def test_compacted_user_table_equals_the_full_change_log(spark):
-    base = tempfile.mkdtemp(prefix="cadenza-stream-compact-")
-    landing, out, ckpt, snaps = (os.path.join(base, x) for x in ("landing", "out", "ckpt", "snapshots"))
+def test_interrupted_user_merge_leaves_the_table_before_it(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-versions-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
     first = [{"user_id": u, "ts": T0 + u, "level": "free", "first_name": "A", "last_name": "B", "gender": "M",
               "log_file": "log_data/2026/03/2026-03-02-events-00.json"} for u in range(1, 6)]
     _land(_play_rows(spark, first), landing, "a")
     plays.run_user_upsert(spark, landing, out, ckpt)
-    assert plays.compact_user_changes(spark, out, snaps) is not None
+    # A made-up leftover of a merge that was stopped: files without the mark of a complete write.
+    os.makedirs(os.path.join(out, "version=1"))
+    assert sorted(r.level for r in plays.current_users(spark, out).collect()) == ["free"] * 5
     second = [{**r, "ts": r["ts"] + DAY, "level": "paid", "log_file": "log_data/2026/03/2026-03-03-events-00.json"} for r in first[:2]]
     _land(_play_rows(spark, second), landing, "b")
     plays.run_user_upsert(spark, landing, out, ckpt)
-    full = sorted(plays.current_users(spark, out).collect())
-    assert sorted(plays.current_users(spark, out, snaps).collect()) == full
-    assert sorted(r.level for r in full) == ["free", "free", "free", "paid", "paid"]
+    assert sorted((r.user_id, r.level) for r in plays.current_users(spark, out).collect()) == [(1, "paid"), (2, "paid"), (3, "free"), (4, "free"), (5, "free")]
