@@ -73,10 +73,8 @@ def listening_time_per_user_day_job(spark: SparkSession, source_dir: str) -> Dat
 def location_paid_share(play_log: DataFrame) -> DataFrame:
     """Per listener location: listeners, listeners ever on the paid level there, and the share."""
     rows = play_log.filter(F.col("user_id").isNotNull() & F.col("location").isNotNull())
-    per = rows.groupBy("location").agg(
-        F.countDistinct("user_id").alias("listeners"),
-        F.countDistinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_listeners"),
-    )
+    listeners = rows.groupBy("location", "user_id").agg(F.bool_or(F.col("level") == "paid").alias("paid"))
+    per = listeners.groupBy("location").agg(F.count(F.lit(1)).alias("listeners"), F.count_if("paid").alias("paid_listeners"))
     return per.withColumn("paid_share", F.col("paid_listeners") / F.col("listeners"))
 
 
@@ -87,9 +85,11 @@ def location_paid_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_active_listeners(play_log: DataFrame) -> DataFrame:
     """Distinct listeners with a play in each ISO week, in total and on the paid level."""
     plays = _known_plays(play_log).withColumn("_t", _time())
-    return plays.groupBy(iso_year("_t").alias("iso_year"), iso_week("_t").alias("iso_week")).agg(
-        F.countDistinct("user_id").alias("active_listeners"),
-        F.countDistinct(F.when(F.col("level") == "paid", F.col("user_id"))).alias("paid_listeners"),
+    listeners = plays.groupBy(iso_year("_t").alias("iso_year"), iso_week("_t").alias("iso_week"), "user_id").agg(
+        F.bool_or(F.col("level") == "paid").alias("paid")
+    )
+    return listeners.groupBy("iso_year", "iso_week").agg(
+        F.count(F.lit(1)).alias("active_listeners"), F.count_if("paid").alias("paid_listeners")
     )
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.time import hour_of, week_monday, weekday_sunday0
 from cadenza.plans import star
 from cadenza.plans.warehouse import read_star
-from cadenza.storage import read_source
+from cadenza.storage import checkpointed, read_source
 
 # English day names, Sunday first, as the weekday report prints them.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -266,13 +266,16 @@ def artist_reach_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     c = recs.groupBy("artist_id", "title", "artist_name").agg(F.count(F.lit(1)).alias("m"))
     j = p.join(c, (p["song"] == c["title"]) & (p["artist"] == c["artist_name"]))
-    return j.groupBy("artist_id").agg(
-        F.sum(F.col("n") * F.col("m")).alias("plays"),
-        F.countDistinct("user_id").alias("listeners"),
-        F.countDistinct("location").alias("locations"),
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    reach = checkpointed(j.groupBy("artist_id", "user_id", "location").agg(F.sum(F.col("n") * F.col("m")).alias("plays"), *span))
+    listeners = reach.groupBy("artist_id", "user_id").agg(F.sum("plays").alias("plays"), *span).groupBy("artist_id").agg(
+        F.sum("plays").alias("plays"),
+        F.count(F.lit(1)).alias("listeners"),
         F.min("first").alias("first_play"),
         F.max("last").alias("last_play"),
     )
+    locations = reach.select("artist_id", "location").distinct().groupBy("artist_id").agg(F.count("location").alias("locations"))
+    return listeners.join(locations, "artist_id").select("artist_id", "plays", "listeners", "locations", "first_play", "last_play")
 
 
 def unplayed_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:
