@@ -12,9 +12,11 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ SEGMENT_STEPS = 64
 SHARE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 CACHED_WORDS = 1_000_000
+# Texts whose words are looked up together.
+ENCODED_BYTES = 4 << 20
 
 _HEADER = struct.Struct("<4sIIII")
 
@@ -64,40 +68,58 @@ class WordEncoder:
         plain = [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and not steps[1]["use_regex"]
         normal = self.tokenizer.normalizer
         plain = plain and normal is not None and normal.normalize_str("A bC") == "a bc"
-        self.split = regex.compile(steps[0]["pattern"]["Regex"]).findall if plain else None
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _plain_word(self, word: str) -> bytes:
-        found = []
-        for piece in self.split(word.lower()):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = struct.pack(f"<{len(own := self.tokenizer.model.tokenize(piece))}I", *[token.id for token in own])
-            found.append(ids)
-        return b"".join(found)
-
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text and ``end_id``, as little-endian unsigned 32-bit integers."""
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        missing = list(set().union(*words).difference(self.known))
+        self.split = _ascii_splitter(steps[0]["pattern"]["Regex"]) if plain else None
+        # Without added tokens, a pattern that no word matches.
+        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)").search
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Remember the ids of words that hold no character beyond ASCII; each step serves all words."""
+        split = [self.split(word.lower()) for word in words]
+        pieces = list({piece for own in split for piece in own if piece not in self.pieces})
+        for piece, found in zip(pieces, map(self.tokenizer.model.tokenize, pieces)):
+            self.pieces[piece] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        for word, own in zip(words, split):
+            self.known[word] = b"".join([self.pieces[piece] for piece in own])
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of all ``words``."""
+        missing = [word for word in words if word not in self.known]
         if len(self.known) + len(missing) > CACHED_WORDS:
             self.known.clear()
             self.pieces.clear()
-            missing = list(set().union(*words))
+            missing = words
         if self.split:
-            rest = []
-            for word in missing:
-                if word.isascii() and word.isprintable() and not any(token in word for token in self.special):
-                    self.known[word] = self._plain_word(word)
-                else:
-                    rest.append(word)
-            missing = rest
+            plain = [word.isascii() and word.isprintable() and not self.special(word) for word in missing]
+            self._learn_plain(list(compress(missing, plain)))
+            missing = [word for word, done in zip(missing, plain) if not done]
         for start in range(0, len(missing), 10_000):
             part = missing[start : start + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        end = struct.pack("<I", end_id)
-        return [b"".join(map(self.known.__getitem__, own)) + end for own in words]
+                self.known[word] = struct.pack(f"<{len(ids := found.ids)}I", *ids)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, ``end_id`` after each, as one array; and the bounds of each text in it."""
+        split = pc.split_pattern(pc.replace_substring(filled(texts), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        found = [self.known[word] for word in distinct]
+        tokens = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        # Each id's place among the distinct words' ids: its word's start there, and on from that.
+        ids = tokens[np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
+        per_text = pc.list_value_length(split).to_numpy()
+        last = ends[np.cumsum(per_text)]
+        return np.insert(ids, last, end_id), np.concatenate([[0], last + np.arange(1, len(last) + 1)])
+
+
+def _ascii_splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Finds the matches of a tokenizer's split pattern in lower-case ASCII words."""
+    # Within brackets the letters and digits of ASCII can stand for those of Unicode.
+    ascii_only = re.sub(r"\[[^\]]*\]", lambda group: group[0].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), pattern)
+    return re.compile(ascii_only).findall if r"\p" not in ascii_only else regex.compile(pattern).findall
 
 
 @functools.lru_cache(maxsize=2)
@@ -115,9 +137,9 @@ def encode_texts(docs: DataFrame, path: str | None = None, end_id: int = END_ID)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file(path))
         kind = id_type(encoder.tokenizer.get_vocab_size())
-        for batch in slices(batches):
-            found = [np.frombuffer(ids, "<u4").astype(kind).tobytes() for ids in encoder.encode(filled(batch["text"]).to_pylist(), end_id)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(found, pa.binary())], ["doc_id", "ids"])
+        for batch in slices(batches, size=ENCODED_BYTES):
+            ids, bounds = encoder.encode(batch["text"], end_id)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), packed(ids.astype(kind), bounds)], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
 
@@ -126,6 +148,12 @@ def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per text: the bytes of its ids."""
+    places = pa.py_buffer((ids.itemsize * bounds).astype(np.int64).tobytes())
+    return pc.cast(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, places, pa.py_buffer(ids.tobytes())]), pa.binary())
+
+
 class Shares:
     """The share of each token id and the slots of the number range that it owns."""
 
@@ -275,9 +303,8 @@ def read_blocks(spark: SparkSession, folder: str) -> DataFrame:
                 ids = decode_block(own["data"][0].as_py(), shares).astype("<u4")
                 lengths = own["lengths"].flatten().to_numpy()
                 ends = np.cumsum(lengths)
-                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int64).tobytes()), pa.py_buffer(ids.tobytes())])
                 same = [pa.array(np.full(len(ends), own[c][0].as_py()), pa.int32()) for c in ("part", "block")]
-                yield pa.RecordBatch.from_arrays([*same, own["doc_ids"].flatten(), pa.array(ends - lengths, pa.int64()), pc.cast(packed, pa.binary())], ["part", "block", "doc_id", "offset", "ids"])
+                yield pa.RecordBatch.from_arrays([*same, own["doc_ids"].flatten(), pa.array(ends - lengths, pa.int64()), packed(ids, np.concatenate([[0], ends]))], ["part", "block", "doc_id", "offset", "ids"])
 
     return blocks.select("part", "block", "doc_ids", "lengths", "data").mapInArrow(run, "part int, block int, doc_id long, offset long, ids binary")
 

@@ -75,6 +75,19 @@ def test_token_store_keeps_order_and_ids(spark, docs, texts, tmp_path):
         start += len(ids)
 
 
+def test_word_encoder_matches_the_library_on_odd_texts():
+    from tokenizers import Tokenizer
+
+    # Made up for the test: blanks of all kinds, contractions, other scripts and the names of special tokens.
+    odd = [None, "", "\n", " ", "It's THE dog's 123abc!! won't've", "x\ty\r\nz", "É e\u0301 ß İ", "<|endoftext|> a<|startoftext|>b", "日本 語 12٣", "''s 'll'd", "\x00 \x1f a\x1fb", "end \n"]
+    tokenizer = Tokenizer.from_file(token_files.tokenizer_file())
+    encoder = token_files.WordEncoder(token_files.tokenizer_file())
+    ids, bounds = encoder.encode(pa.array(odd), 2)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for text in odd]
+    ids, bounds = encoder.encode(pa.array([], pa.string()), 2)
+    assert ids.tolist() == [] and bounds.tolist() == [0]
+
+
 def test_block_codec():
     rng = np.random.default_rng(1)
     for n in (1, 63, 70_000, 300_000):
