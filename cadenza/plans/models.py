@@ -1,12 +1,12 @@
 """Models learnt from listening activity: churn risk and song recommendations.
 
-Churn: a listener churns when they confirm a cancellation.  Features come
-only from each listener's activity strictly before their first confirmed
-cancellation (all activity for the others), and the cancellation flow's own
-pages are left out, so the model learns from behaviour that precedes the
-decision.  A logistic regression, with classes weighted to balance, is
-trained on a deterministic 80% of listeners (by a hash of the id) and scores
-everyone; the held-out 20% measure it.
+Churn: a listener churns when they confirm a cancellation.  One cutoff day
+parts the log for everybody: features come only from activity before it,
+labels only from cancellations on or after it, and listeners who are new
+after it or cancelled before it are left out.  So churners and others are
+observed equally long.  A logistic regression, with classes weighted to
+balance, is trained on a deterministic 80% of listeners (by a hash of the id)
+and scores everyone; the held-out 20% measure it.
 
 Recommendations: implicit-feedback ALS on matched play counts per
 (listener, song id).  Ids are mapped to dense integers with the library's
@@ -33,7 +33,7 @@ from cadenza.plans import star
 from cadenza.schemas import CANCELLATION_CONFIRMATION, NEXT_SONG
 from cadenza.storage import checkpointed, read_source
 
-# Pages counted as churn features (the cancellation flow itself is excluded).
+# Pages counted as churn features.
 FEATURE_PAGES = [
     "NextSong",
     "Thumbs Up",
@@ -53,41 +53,43 @@ FEATURE_PAGES = [
     "Downgrade",
     "Submit Downgrade",
 ]
-EXCLUDED_PAGES = ["Cancel", CANCELLATION_CONFIRMATION]
+DAY_MS = 86_400_000
 TEST_SHARE_BUCKETS = 5
 
 
-def churn_features(play_log: DataFrame) -> DataFrame:
-    """One row per listener: label (1 when they confirmed a cancellation) and activity features
-    taken strictly before their first confirmation."""
+def churn_cutoff(play_log: DataFrame, observed_share: float = 0.5) -> int:
+    """Start (epoch ms) of the day by which about ``observed_share`` of all actions had happened."""
+    found = play_log.filter("user_id IS NOT NULL").agg(F.percentile_approx(F.col("ts").cast("long"), observed_share).alias("ms")).first()
+    return (found.ms or 0) // DAY_MS * DAY_MS
+
+
+def churn_features(play_log: DataFrame, cutoff: int) -> DataFrame:
+    """One row per listener who was active before ``cutoff`` (epoch ms) and had not cancelled by then:
+    features of that activity, and label 1 if a confirmed cancellation followed."""
     rows = play_log.filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).withColumn("ms", F.col("ts").cast("long"))
-    cut = (
-        rows.filter(F.col("page") == CANCELLATION_CONFIRMATION)
-        .groupBy("user_id")
-        .agg(F.min("ms").alias("_cut"))
-    )
-    before = rows.join(cut, "user_id", "left").filter(F.col("_cut").isNull() | (F.col("ms") < F.col("_cut")))
-    before = before.filter(~F.col("page").isin(EXCLUDED_PAGES))
-    per_page = [F.count_if(F.col("page") == p).cast("double").alias(f"page_{i}") for i, p in enumerate(FEATURE_PAGES)]
-    feats = before.groupBy("user_id").agg(
-        F.max(F.col("_cut").isNotNull().cast("int")).alias("label"),
-        F.count(F.lit(1)).cast("double").alias("actions"),
-        F.countDistinct("session_id").cast("double").alias("sessions"),
-        F.countDistinct(F.floor(F.col("ms") / 86_400_000)).cast("double").alias("active_days"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        F.coalesce(F.sum(F.when(F.col("page") == NEXT_SONG, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
-        ((F.max("ms") - F.min(F.col("registration").cast("long"))) / 86_400_000.0).alias("tenure_days"),
-        ((F.max("ms") - F.min("ms")) / 86_400_000.0).alias("span_days"),
+    early, cancelled = F.col("ms") < cutoff, F.col("page") == CANCELLATION_CONFIRMATION
+    before = lambda value: F.when(early, value)
+    active_days = rows.filter(early).groupBy("user_id", F.floor(F.col("ms") / DAY_MS).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    active_days = active_days.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("active_days"))
+    sessions = rows.filter(early).select("user_id", "session_id").distinct().groupBy("user_id").agg(F.count("session_id").cast("double").alias("sessions"))
+    per_page = [F.log1p(F.count_if(early & (F.col("page") == p)).cast("double")).alias(f"page_{i}") for i, p in enumerate(FEATURE_PAGES)]
+    feats = rows.groupBy("user_id").agg(
+        F.coalesce(F.max((cancelled & ~early).cast("double")), F.lit(0.0)).alias("label"),
+        F.count_if(early & cancelled).alias("_gone"),
+        F.log1p(F.count_if(early).cast("double")).alias("actions"),
+        F.avg(before((F.col("level") == "paid").cast("double"))).alias("paid_share"),
+        F.log1p(F.coalesce(F.sum(before(F.when(F.col("page") == NEXT_SONG, F.col("length")))), F.lit(0.0))).alias("listened_seconds"),
+        ((F.lit(cutoff) - F.min(before(F.col("registration").cast("long")))) / float(DAY_MS)).alias("tenure_days"),
+        ((F.max(before(F.col("ms"))) - F.min(before(F.col("ms")))) / float(DAY_MS)).alias("span_days"),
+        ((F.lit(cutoff) - F.max(before(F.col("ms")))) / float(DAY_MS)).alias("idle_days"),
         *per_page,
     )
-    feats = feats.na.fill(0.0)
-    # Listeners whose only activity was the cancellation itself still count, with empty features.
-    lone = cut.join(feats.select("user_id"), "user_id", "left_anti").select("user_id", F.lit(1).alias("label"))
-    feats = feats.unionByName(lone, allowMissingColumns=True).na.fill(0.0)
-    return feats.withColumn("label", F.col("label").cast("double"))
+    # Only listeners with activity before the cutoff have active days.
+    feats = feats.filter("_gone = 0").drop("_gone").join(active_days, "user_id").join(sessions, "user_id")
+    return feats.na.fill(0.0)
 
 
-FEATURE_COLUMNS = ["actions", "sessions", "active_days", "paid_share", "listened_seconds", "tenure_days", "span_days"] + [
+FEATURE_COLUMNS = ["actions", "sessions", "active_days", "paid_share", "listened_seconds", "tenure_days", "span_days", "idle_days"] + [
     f"page_{i}" for i in range(len(FEATURE_PAGES))
 ]
 
@@ -100,8 +102,8 @@ def _split(df: DataFrame) -> DataFrame:
 
 
 def listener_churn_model(play_log: DataFrame) -> DataFrame:
-    """Churn risk per listener: user_id, label, split ('train' or 'test'), churn_probability."""
-    data = _split(churn_features(play_log))
+    """Churn risk per listener at the cutoff: user_id, label, split ('train' or 'test'), churn_probability."""
+    data = checkpointed(_split(churn_features(play_log, churn_cutoff(play_log))))
     train = data.filter(F.col("split") == "train")
     counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
     total = sum(counts.values()) or 1

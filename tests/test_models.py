@@ -1,5 +1,7 @@
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans import models
 from tables import data_dir
@@ -11,35 +13,48 @@ def sf01():
     return data_dir("sf0.01")
 
 
-def test_churn_scores_every_listener_and_beats_chance_on_held_out(spark, sf01):
-    scores = models.listener_churn_model_job(spark, sf01).cache()
-    _, users = duck_rows(sf01, "SELECT count(DISTINCT user_id) FROM play_log WHERE user_id IS NOT NULL AND ts IS NOT NULL")
-    assert scores.count() == users[0][0]
-    _, churners = duck_rows(
-        sf01, "SELECT count(DISTINCT user_id) FROM play_log WHERE page = 'Cancellation Confirmation' AND user_id IS NOT NULL AND ts IS NOT NULL"
+def test_churn_scores_listeners_at_the_cutoff_better_than_their_span(spark):
+    source = data_dir("sf0.1")
+    log = spark.read.parquet(f"{source}/play_log.parquet")
+    cutoff = models.churn_cutoff(log)
+    scores = models.listener_churn_model(log).cache()
+    _, expected = duck_rows(
+        source,
+        f"""SELECT user_id, coalesce(max(CAST(page = 'Cancellation Confirmation' AND ts >= {cutoff} AS INT)), 0)
+        FROM play_log WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id
+        HAVING min(ts) < {cutoff} AND count(*) FILTER (WHERE page = 'Cancellation Confirmation' AND ts < {cutoff}) = 0""",
     )
-    assert scores.filter("label = 1").count() == churners[0][0]
+    assert {(r.user_id, r.label) for r in scores.collect()} == set(expected)
     assert scores.filter("churn_probability < 0 OR churn_probability > 1").count() == 0
-    assert models.churn_auc(scores, "test") > 0.6
+    span = models.churn_features(log, cutoff).select("user_id", "span_days")
+    by_span = scores.join(span, "user_id").withColumn("churn_probability", F.col("span_days"))
+    assert models.churn_auc(scores, "test") > max(0.6, models.churn_auc(by_span, "test"))
 
 
-def test_features_use_only_activity_before_cancellation(spark):
-    from pyspark.sql import Row
-
-    # Made-up listener: two plays, a confirmed cancellation, then one more play afterwards.
+def test_churn_features_end_and_labels_start_at_the_cutoff(spark):
+    # Made-up listeners: 1 cancels after the cutoff, 2 stays, 3 cancelled before it, 4 is new after it.
     rows = [
-        Row(user_id=1, ts=1000, page="NextSong", session_id=1, level="paid", length=10.0, registration=0),
-        Row(user_id=1, ts=2000, page="NextSong", session_id=1, level="paid", length=10.0, registration=0),
-        Row(user_id=1, ts=3000, page="Cancellation Confirmation", session_id=1, level="paid", length=None, registration=0),
-        Row(user_id=1, ts=4000, page="NextSong", session_id=2, level="free", length=10.0, registration=0),
-        Row(user_id=2, ts=1000, page="Home", session_id=5, level="free", length=None, registration=0),
+        (1, 1000, "NextSong", 1, "paid", 10.0),
+        (1, 2000, "NextSong", 1, "paid", 10.0),
+        (1, 5000, "NextSong", 2, "paid", 10.0),
+        (1, 6000, "Cancellation Confirmation", 2, "paid", None),
+        (2, 1000, "Home", 5, "free", None),
+        (3, 1000, "Home", 6, "free", None),
+        (3, 2000, "Cancellation Confirmation", 6, "free", None),
+        (3, 7000, "Home", 7, "free", None),
+        (4, 5000, "Home", 8, "free", None),
     ]
-    df = spark.createDataFrame(rows, "user_id long, ts long, page string, session_id int, level string, length double, registration long")
-    df = df.selectExpr("user_id", "CAST(ts AS DECIMAL(20,0)) AS ts", "page", "session_id", "level", "length",
-                       "CAST(registration AS DECIMAL(15,0)) AS registration")
-    feats = {r.user_id: r for r in models.churn_features(df).collect()}
-    assert feats[1].label == 1.0 and feats[1].page_0 == 2.0 and feats[1].sessions == 1.0
-    assert feats[2].label == 0.0
+    log = spark.createDataFrame(rows, "user_id long, ts long, page string, session_id int, level string, length double")
+    log = log.selectExpr("*", "CAST(0 AS DECIMAL(15,0)) AS registration")
+    found = {r.user_id: r for r in models.churn_features(log, 4000).collect()}
+    assert found.keys() == {1, 2}
+    assert (found[1].label, found[1].sessions, found[1].active_days) == (1.0, 1.0, 1.0)
+    assert found[1].page_0 == pytest.approx(math.log(3))
+    assert found[2].label == 0.0
+
+
+def test_churn_cutoff_of_an_empty_log(spark):
+    assert models.churn_cutoff(spark.createDataFrame([], "user_id long, ts decimal(20,0)")) == 0
 
 
 def test_recommendations_are_unplayed_and_complete(spark, sf01):
