@@ -1,11 +1,13 @@
 """Approximate nearest neighbours by inner product, from several hash tables with many probes.
 
-Vectors get one more coordinate that makes them equally long; then the largest inner product is
-the least distance.  A table projects them on a few random directions and cuts each direction into
-cells; the cells together name a bucket.  A neighbour's projections are normal around those of the
-query, the wider the farther it is, so a query knows how likely a neighbour lies in any bucket.  It
-visits the likeliest buckets until they hold a neighbour with the wanted probability.  Candidates of
-all tables are ranked by their exact inner products.
+Vectors are parted into bands of similar length, for a long vector may turn far from the query and
+still be among its best, a short one may not.  A table projects their directions on a few random
+axes and cuts each axis into cells; band and cells together name a bucket.  The product to beat and a
+band's length give the angle within which the band's neighbours lie.  Their projections are normal
+around those of the query, the wider the larger the angle, so a query knows how likely a neighbour
+lies in any bucket.  In every band it visits the likeliest buckets until they hold a neighbour with the
+wanted probability; only bands too short for any result are left out.  Candidates of all tables
+are ranked by their exact inner products.
 """
 
 from __future__ import annotations
@@ -27,21 +29,31 @@ DIRECTIONS = 5
 # In deviations of the projected vectors; three cells per direction.
 CELL_WIDTH = 1.0
 CELLS = 3
-# Probability, for one table, that a neighbour at the expected distance lies in a visited bucket.
+# Probability, for one table, that a neighbour at the expected angle lies in a visited bucket.
 SUCCESS = 0.8
-# Rows that the directions' scale, the expected distance and the score to beat are measured on.
+# Lengths in a band differ by this factor at most; the last band takes all that are shorter still.
+BAND_RATIO = 1.2
+BANDS = 32
+# A band of no more vectors is one bucket.
+SMALL_BAND = 1024
+# Rows that the directions' scale, the expected angle and the score to beat are measured on.
 SAMPLE = 4096
 CHUNK = 8192
 
 
 @dataclass
 class Index:
-    """Directions by table, the cells' inner edges, the common length and the sampled vectors."""
+    """Directions by table, the cells' inner edges, the bands and the sampled vectors.
+
+    ``longest`` has the greatest length in each band, ascending, and ``whole`` tells which bands are
+    one bucket.  The sample's vector of rank ``expected`` scores about as much as a query's last result.
+    """
 
     directions: np.ndarray
     edges: np.ndarray
-    length: float
-    distance: float
+    longest: np.ndarray
+    whole: np.ndarray
+    expected: int
     sample_ids: np.ndarray
     sample: np.ndarray
 
@@ -59,53 +71,59 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def fit_index(vectors: DataFrame, k: int, seed: int = 11) -> Index | None:
     """An index for ``vectors`` (vec_id, vector); ``SAMPLE`` rows, chosen by a hash, set its scale."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    size, longest = vectors.agg(F.count("*"), F.max(squares)).first()
-    if not size:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    step = F.round(F.log(length) / math.log(BAND_RATIO))
+    # One row per band: a few thousand at most, whatever numbers the vectors hold.
+    bands = sorted((row["longest"], row["n"]) for row in vectors.select(length.alias("length"), step.alias("step")).groupBy("step").agg(F.max("length").alias("longest"), F.count("*").alias("n")).collect())
+    if not bands:
         return None
+    size = sum(n for _, n in bands)
+    short, bands = bands[: 1 - BANDS], bands[1 - BANDS :]
+    if short:
+        bands = [(short[-1][0], sum(n for _, n in short)), *bands]
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     values = _matrix(sample["vector"])
-    length = math.sqrt(longest)
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(TABLES, DIRECTIONS, values.shape[1] + 1))
-    projected = _lengthened(values, length) @ directions.reshape(-1, directions.shape[2]).T
+    directions = rng.normal(size=(TABLES, DIRECTIONS, values.shape[1]))
+    projected = _units(values) @ directions.reshape(-1, directions.shape[2]).T
     width = CELL_WIDTH * projected.std(axis=0).reshape(TABLES, DIRECTIONS) + 1e-12
     first = projected.mean(axis=0).reshape(TABLES, DIRECTIONS) - width * (0.25 + 0.5 * rng.random(width.shape)) * (CELLS - 2)
     edges = first[..., None] + width[..., None] * np.arange(CELLS - 1)
-    # The distance within which a sampled vector has k of all the vectors.
-    products = values @ values.T
-    np.fill_diagonal(products, -np.inf)
-    near = np.sort(products, axis=1)[:, ::-1][:, min(max(0, round(k * len(values) / size) - 1), len(values) - 1)]
-    near = np.where(np.isfinite(near), near, 0)
-    distance = math.sqrt(max(1e-12, 2 * length**2 - 2 * float(np.quantile(near, 0.1))))
-    return Index(directions, edges, length, distance, sample["vec_id"].to_numpy(), values)
+    # So many of a query's k results are in the sample, and two standard deviations more.
+    share = k * len(values) / size
+    expected = math.ceil(share + 2 * math.sqrt(share))
+    return Index(directions, edges, np.array([x for x, _ in bands]), np.array([n <= SMALL_BAND for _, n in bands]), expected, sample["vec_id"].to_numpy(), values)
 
 
-def _lengthened(values: np.ndarray, length: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(length**2 - (values * values).sum(axis=1), 0))
-    return np.column_stack([values, rest])
+def _units(values: np.ndarray) -> np.ndarray:
+    return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-300)
 
 
 def _buckets(values: np.ndarray, index: Index) -> np.ndarray:
-    """The bucket of each vector in each table."""
+    """The bucket of each vector in each table, -1 in all tables but the first if its band is one bucket."""
+    # Lengths summed in another order may differ in the last digits.
+    band = np.searchsorted(index.longest, np.linalg.norm(values, axis=1) * (1 - 1e-12))
+    band = np.minimum(band, len(index.longest) - 1)
+    units, whole = _units(values), index.whole[band]
     out = []
-    for directions, edges in zip(index.directions, index.edges):
-        cells = (_lengthened(values, index.length) @ directions.T)[:, :, None] >= edges[None]
-        out.append(cells.sum(axis=2) @ CELLS ** np.arange(DIRECTIONS))
+    for table, (directions, edges) in enumerate(zip(index.directions, index.edges)):
+        cells = ((units @ directions.T)[:, :, None] >= edges[None]).sum(axis=2) @ CELLS ** np.arange(DIRECTIONS)
+        out.append(np.where(whole, -1 if table else _name(band, 0, 0), _name(band, cells, table)))
     return np.stack(out, axis=1)
 
 
-def _probes(values: np.ndarray, index: Index, table: int) -> Iterator[np.ndarray]:
-    """For each query the buckets to visit in a table, likeliest first."""
-    # The order of inner products does not depend on the query's length.
-    values = values * (index.length / np.linalg.norm(values, axis=1, keepdims=True))
-    at = values @ index.directions[table][:, :-1].T
-    cosine = 1 - index.distance**2 / (2 * index.length**2)
-    scaled = (index.edges[table][None] - cosine * at[:, :, None]) / (index.length * math.sqrt(max(1e-12, 1 - cosine**2)))
+def _name(band: np.ndarray | int, cells: np.ndarray | int, table: int) -> np.ndarray | int:
+    return (band * CELLS**DIRECTIONS + cells) * TABLES + table
+
+
+def _probes(units: np.ndarray, cosine: np.ndarray, index: Index, table: int) -> Iterator[np.ndarray]:
+    """For each query the cells to visit in a table, likeliest first, for neighbours at its ``cosine``."""
+    at = cosine[:, None] * (units @ index.directions[table].T)
+    scaled = (index.edges[table][None] - at[:, :, None]) / np.sqrt(np.maximum(1e-12, 1 - cosine**2))[:, None, None]
     below = 0.5 * (1 + np.vectorize(math.erf, otypes=[float])(scaled / math.sqrt(2)))
     chance = np.diff(np.concatenate([np.zeros((*at.shape, 1)), below, np.ones((*at.shape, 1))], axis=2), axis=2)
     grid = np.array(list(itertools.product(range(CELLS), repeat=DIRECTIONS)))
-    success = np.ones((len(values), len(grid)))
+    success = np.ones((len(units), len(grid)))
     for d in range(DIRECTIONS):
         success *= chance[:, d, grid[:, d]]
     order = np.argsort(-success, axis=1)
@@ -115,6 +133,26 @@ def _probes(values: np.ndarray, index: Index, table: int) -> Iterator[np.ndarray
         yield names[row[: int(np.searchsorted(reached, SUCCESS)) + 1]]
 
 
+def _visits(values: np.ndarray, ids: np.ndarray, index: Index, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of queries, a bucket that each visits, and the score that its results have at least."""
+    products = values @ index.sample.T
+    products[ids[:, None] == index.sample_ids[None]] = -np.inf
+    products.sort(axis=1)
+    # The kth best among the sample: no result scores less.
+    least = products[:, -k] if products.shape[1] >= k else np.full(len(ids), -np.inf)
+    lengths = np.linalg.norm(values, axis=1)
+    units, near = _units(values), products[:, -min(index.expected, products.shape[1])] / lengths
+    for band, longest in enumerate(index.longest):
+        rows = np.flatnonzero(longest * lengths * (1 + 1e-9) >= least)
+        if index.whole[band]:
+            yield rows, np.full(len(rows), _name(band, 0, 0)), least[rows]
+        elif len(rows):
+            for table in range(TABLES):
+                cells = list(_probes(units[rows], np.clip(near[rows] / longest, 0, 1), index, table))
+                row = np.repeat(rows, [len(c) for c in cells])
+                yield row, _name(band, np.concatenate(cells), table), least[row]
+
+
 def _best(queries: np.ndarray, ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, names: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Query row, vector row and score of the k best vectors of each query with at least its least score."""
     products = queries @ vectors.T
@@ -152,25 +190,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         for batch in batches:
             if batch.num_rows:
                 found = _buckets(_matrix(batch["vector"]), shared.value)
-                for table in range(TABLES):
-                    yield pa.RecordBatch.from_arrays([pa.array(found[:, table] * TABLES + table, pa.int32()), batch["vec_id"], batch["vector"]], ["bucket", "vec_id", "vector"])
+                for buckets in found.T:
+                    rows = pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), batch["vec_id"], batch["vector"]], ["bucket", "vec_id", "vector"])
+                    yield rows if buckets.min() >= 0 else rows.filter(pa.array(buckets >= 0))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
         for whole in batches:
             for start in range(0, whole.num_rows, 1024):
                 batch = whole.slice(start, 1024)
                 values, ids = _matrix(batch["vector"]), batch["vec_id"].to_numpy()
-                # The kth best among the sample: no result scores less.
-                products = values @ index.sample.T
-                products[ids[:, None] == index.sample_ids[None]] = -np.inf
-                least = np.partition(products, -k, axis=1)[:, -k] if products.shape[1] >= k else np.full(len(ids), -np.inf)
-                for table in range(TABLES):
-                    visits = list(_probes(values, index, table))
-                    row = np.repeat(np.arange(len(ids)), [len(v) for v in visits])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(visits) * TABLES + table, pa.int32()), pa.array(ids[row]), pa.array(least[row]), batch["vector"].take(pa.array(row))], ["bucket", "vec_id", "least", "vector"]
-                    )
+                for row, buckets, least in _visits(values, ids, shared.value, k):
+                    yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(ids[row]), pa.array(least), batch["vector"].take(pa.array(row))], ["bucket", "vec_id", "least", "vector"])
 
     def search_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
@@ -195,7 +225,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     placed = stored(vectors.mapInArrow(place, "bucket int, vec_id long, vector array<double>"), "vector-buckets")
     probes = queries.mapInArrow(probe, "bucket int, vec_id long, least double, vector array<double>")
-    # One row per bucket, of which there are TABLES * CELLS ** DIRECTIONS at most.
+    # One row per bucket, of which there are BANDS * TABLES * CELLS ** DIRECTIONS at most.
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
     chunk = F.pmod(F.xxhash64("vec_id"), F.col("chunks")).cast("int")
     dealt = placed.join(F.broadcast(sizes), "bucket").select("bucket", chunk.alias("chunk"), "vec_id", "vector")

@@ -215,6 +215,21 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 300 and found.query_id.max() < 600
 
 
+def test_neighbours_of_vectors_that_differ_in_length(spark):
+    rng = np.random.default_rng(8)
+    # More vectors than the sample that every query is compared with.
+    values = rng.normal(size=(12_000, 16)) * np.exp(0.3 * rng.normal(size=(12_000, 1)))
+    values[77] *= 10
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>").cache()
+    found = neighbours.nearest_vectors(table, table.where("vec_id % 200 = 0"), k=10).toPandas()
+    hits = 0
+    for query in range(0, 12_000, 200):
+        scores = values @ values[query]
+        scores[query] = -np.inf
+        hits += len(set(found[found.query_id == query].vec_id) & set(np.argsort(-scores)[:10].tolist()))
+    assert hits >= 0.95 * 600
+
+
 def test_site_quality(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, "aa", 50) if i % 4 else prose(rng, "aa", 50).upper().replace(" ", "!! "), "good" if i % 4 else "bad", None) for i in range(200)]
