@@ -1,9 +1,11 @@
 """Removal of passages that occur more than once in a corpus.
 
-A text is cut into sentences.  The shortest run of at least two sentences and twenty words is hashed
-from every sentence on and up to every sentence, so that runs cover a passage to both of its ends.
-A run that some other place in the corpus has first is a repeat, and every sentence that a repeat
-covers is removed; the first occurrence stays.
+A text is cut at the ends of sentences, and where none is near, between two words that their hashes
+choose.  Of any ``REACH`` places between words that follow each other at least one is a cut, and which
+one depends on the words around it only, so copies of a passage are cut alike.  From every cut on and
+up to every cut a run of at least twenty words is hashed, so that runs cover a passage to its outermost
+cuts; every passage of 51 words has one.  A run that some other place in the corpus has first is a
+repeat, and every piece that a repeat covers is removed; the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -15,18 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm.texts import Words, range_hashes, read_table, slices
+from cadenza.llm.texts import Words, mixed, range_hashes, read_table, slices, stored
 
-MIN_SENTENCES = 2
 MIN_WORDS = 20
-# A stretch of more words without an end (a table, a list) is also cut before every eighth word or so,
-# chosen by the word's hash, so that copies of it are cut alike.
-LONG_SENTENCE = 24
-CUT_SHARE = 8
+# A run within one sentence has at least so many words: shorter sentences may recur by themselves.
+MIN_WORDS_INSIDE = 25
+# The first cut of a passage comes after REACH words at most, the run's end REACH - 1 words after its
+# least length at most: 13 + 25 + 12 = 50 words.
+REACH = 13
+
+
+def _least(values: np.ndarray) -> np.ndarray:
+    """The least of every ``REACH`` neighbouring values."""
+    size = 1
+    while size < REACH:
+        step = min(size, REACH - size)
+        values = np.minimum(values[:-step], values[step:])
+        size += step
+    return values
 
 
 class Sentences:
-    """Sentences of a slice of texts: ``cuts`` bounds them in the bytes ``raw``, ``first`` in each row.
+    """Sentences, or pieces of them, of a slice of texts: ``cuts`` bounds them in the bytes ``raw``, ``first`` in each row.
 
     Each run goes from sentence ``start`` to ``end`` (exclusive) and has a hash of its words.
     """
@@ -36,25 +48,50 @@ class Sentences:
         self.raw, self.bounds = words.raw, words.bounds
         blank = (self.raw == 10) | (self.raw == 32) | (self.raw == 9) | (self.raw == 13)
         stop = (self.raw == ord(".")) | (self.raw == ord("!")) | (self.raw == ord("?"))
-        stop[:-1] &= blank[1:]
-        ends = np.flatnonzero(stop | (self.raw == 10)) + 1
-        cuts = np.union1d(self.bounds, ends)
-        word = np.searchsorted(words.starts, cuts)
-        long = np.repeat(np.diff(word) > LONG_SENTENCE, np.diff(word))
-        chosen = words.hashes % np.uint64(CUT_SHARE) == 0
-        self.cuts = np.union1d(cuts, words.starts[long & chosen])
+        # Closing signs between a stop and the next blank belong to the sentence.
+        blanks, stops = np.flatnonzero(blank), np.flatnonzero(stop)
+        after = blanks[np.searchsorted(blanks, stops)]
+        closed = np.searchsorted(words.starts, stops) == np.searchsorted(words.starts, after)
+        cuts = np.union1d(self.bounds, np.concatenate([after[closed], np.flatnonzero(self.raw == 10) + 1]))
+        # The weight of the place before each word and after the last: 0 at the end of a sentence.
+        size = len(words.hashes)
+        weight = np.zeros(size + 1, np.uint64)
+        if size:
+            weight[1:-1] = mixed(words.hashes[:-1] * np.uint64(3) + words.hashes[1:]) | np.uint64(1)
+        ends = np.searchsorted(words.starts, cuts)
+        weight[ends] = 0
+        beyond = np.full(MIN_WORDS_INSIDE + REACH, np.iinfo(np.uint64).max)
+        padded = np.concatenate([beyond, weight, beyond])
+        # A place is a cut if it has the least weight of any REACH places around it.
+        least = _least(np.concatenate([beyond[1:REACH], weight, beyond[1:REACH]]))
+        chosen = weight == ~_least(~least)
+        self.cuts = np.union1d(cuts, words.starts[np.flatnonzero(chosen[:-1] & (weight[:-1] > 0))])
         word = np.searchsorted(words.starts, self.cuts)
         self.first = np.searchsorted(self.cuts, self.bounds)
         n = len(self.cuts) - 1
         self.row = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.first))
-        at = np.arange(n)
-        end = np.maximum(np.searchsorted(word, word[:-1] + MIN_WORDS), at + MIN_SENTENCES)
-        start = np.minimum(np.searchsorted(word, word[1:] - MIN_WORDS, side="right") - 1, at + 1 - MIN_SENTENCES)
         # A sentence without a word would start or end the same run as its neighbour.
-        worded = np.diff(word) > 0
-        onward = worded & (end <= self.first[self.row + 1])
-        backward = worded & (start >= self.first[self.row])
-        runs = np.union1d(at[onward] * (n + 1) + end[onward], start[backward] * (n + 1) + at[backward] + 1)
+        at = np.flatnonzero(np.diff(word) > 0)
+        ended = np.cumsum(weight == 0)
+
+        def partner(places: np.ndarray, way: int) -> np.ndarray:
+            """The other end of the run that starts (``way`` 1) or ends (-1) at each place."""
+
+            def cut_after(length: int) -> np.ndarray:
+                window = places[:, None] + way * (length + np.arange(REACH)) + len(beyond)
+                return places + way * (length + np.argmin(padded[np.clip(window, 0, len(padded) - 1)], axis=1))
+
+            other = cut_after(MIN_WORDS)
+            low, high = np.minimum(places, other), np.maximum(places, other)
+            inside = ended[np.clip(high - 1, 0, size)] == ended[np.clip(low, 0, size)]
+            return np.where(inside, cut_after(MIN_WORDS_INSIDE), other)
+
+        low, high = word[self.first[self.row[at]]], word[self.first[self.row[at] + 1]]
+        end, start = partner(word[at], 1), partner(word[at + 1], -1)
+        onward, backward = end <= high, start >= low
+        end = np.searchsorted(word, end[onward])
+        start = np.searchsorted(word, start[backward], side="right") - 1
+        runs = np.union1d(at[onward] * (n + 1) + end, start * (n + 1) + at[backward] + 1)
         self.start, self.end = runs // (n + 1), runs % (n + 1)
         self.hashes = range_hashes(words.hashes, word[self.start], word[self.end])
 
@@ -101,9 +138,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     columns pass through.
     """
     runs = _runs(docs)
+    # Most runs occur once: the count takes their hashes only, and places are compared for the rest.
+    repeated = runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    again = stored(runs.join(repeated, "hash", "left_semi"), "repeated-runs")
     place = F.struct("doc_id", "start")
-    repeated = runs.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    later = runs.join(repeated, "hash").where(place > F.col("first"))
+    later = again.join(again.groupBy("hash").agg(F.min(place).alias("first")), "hash").where(place > F.col("first"))
     # At most two entries for each of the document's sentences.
     repeats = later.groupBy(F.col("doc_id").alias("_repeats_of")).agg(F.collect_list(F.struct("start", "end")).alias("_repeats"))
     joined = docs.join(repeats, F.col("doc_id") == F.col("_repeats_of"), "left")

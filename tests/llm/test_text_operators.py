@@ -188,6 +188,38 @@ def test_repeated_passages_stay_once(docs, texts):
     assert found[60].strip() == "" and found[2] == texts[2] and found[80] is None
 
 
+def test_repeated_passages_of_51_words_are_found_at_any_offset(spark):
+    rng = random.Random(12)
+
+    def words(n: int, stop: str) -> list[str]:
+        found = [f"w{rng.randrange(5000)}" for _ in range(n)]
+        at = rng.randint(0, 24)
+        while stop and at < n:
+            found[at] += stop
+            at += rng.randint(12, 24)
+        return found
+
+    rows = []
+    for i in range(600):
+        stop = ("", ".", '."')[i % 3]
+        passage = words(51 + i % 10, stop)
+        rows += [(2 * i + k, " ".join(words(rng.randint(20, 60), stop) + passage + words(rng.randint(20, 60), stop))) for k in range(2)]
+    found = {row["doc_id"]: row["text"] for row in repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for doc_id, text in rows:
+        removed = len(text.split()) - len(found[doc_id].split())
+        assert 20 <= removed <= 60 if doc_id % 2 else removed == 0
+
+
+def test_short_sentences_may_recur(spark):
+    rng = random.Random(13)
+    sentence = prose(rng, "aa", 9) + " " + " ".join(["mora"] + [f"x{i}" for i in range(12)]) + "."
+    single = " ".join(f"y{i}" for i in range(22)) + "."
+    rows = [(i, f"{prose(rng, 'aa', 18)} {sentence if i < 2 else single} {prose(rng, 'bb', 18)}") for i in range(4)]
+    found = {row["doc_id"]: row["text"] for row in repeated_spans.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[2] == rows[2][1] and found[3] == rows[3][1]
+    assert sentence in found[0] and sentence not in found[1]
+
+
 def test_mixing_reaches_targets(docs):
     rates = mixtures.mixing_rates(docs, docs.select("doc_id", "text", F.col("lang").alias("domain")), {"aa": 0.5, "bb": 0.5})
     sums = rates.where("doc_id < 80").select(*[F.sum(F.col("rate") * F.col("n_words") * F.coalesce(F.col("domains")[d], F.lit(0.0))) for d in ("aa", "bb")])
