@@ -20,9 +20,19 @@ def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, the one with the least id stays."""
-    kept = shingle_join.near_duplicates(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Of rows whose texts are nearly the same, one with the least id stays.
+
+    Every row counts by itself: of rows that repeat an id and text one stays, and those that repeat an
+    id with another text are judged by their own.  A row with a null id stays unless its group has
+    another one, those with an id first.  Texts without a word have no copies.
+    """
+    # Stored, since row numbers may differ when they are computed again.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = shingle_join.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "class_id").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.groupBy("class_id").agg(first.alias("first")).select(F.col("first._row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

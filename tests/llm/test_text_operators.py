@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadenza.llm import byte_tokens, components, fingerprints, languages, mixtures, neighbours, repeated_spans, shingle_join, site_quality, token_files, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -170,6 +171,16 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found[60]["class_id"] == 2 and found[61]["class_id"] == 3 and found[5]["class_id"] == 5
 
 
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(21)
+    a, b, c, d = (prose(rng, "aa", 60) for _ in range(4))
+    rows = [(7, a), (7, a), (7, b), (3, b), (None, c), (None, d), (None, d), (None, a)]
+    docs = spark.createDataFrame([(i, text, "aa", "s", 0) for i, text in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((row["doc_id"] or 0, row["text"]) for row in kept.collect()) == sorted([(7, a), (3, b), (0, c), (0, d)])
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 101), (7, 7)]
     found = {row["node"]: row["root"] for row in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
