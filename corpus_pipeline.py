@@ -14,9 +14,12 @@ from cadenza.llm.texts import read_table, stored
 
 
 def label_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set each document's language from its text; texts without any language go."""
-    labelled = docs.withColumn("lang", languages.language_of("text", languages.fit_languages(docs)))
-    return labelled.where(F.col("lang") != languages.UNDETERMINED)
+    """Set each document's language from its text; null texts and those without letters go.
+
+    Without any labelled text no language can be learned, and ``lang`` stays as it is.
+    """
+    lettered, model = docs.where(F.col("text").rlike(r"\p{L}")), languages.fit_languages(docs)
+    return lettered.withColumn("lang", languages.language_of("text", model)) if model.languages else lettered
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

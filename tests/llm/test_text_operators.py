@@ -110,6 +110,13 @@ def test_languages(docs):
     assert [span["lang"] for span in languages.identify_languages(mixed, model).first()["spans"]] == ["aa", "bb"]
 
 
+def test_texts_stay_if_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.label_languages(spark, unlabelled, "")
+    assert {row["doc_id"] for row in kept.collect()} == {row["doc_id"] for row in docs.collect()} - {80, 81, 82}
+    assert kept.where("lang is not null").count() == 0
+
+
 def test_best_paths_match_brute_force():
     import itertools
 
