@@ -267,11 +267,10 @@ def test_neighbours_against_brute_force(spark):
 
 def test_neighbours_of_vectors_that_differ_in_length(spark):
     rng = np.random.default_rng(8)
-    # More vectors than the sample that every query is compared with.
     values = rng.normal(size=(12_000, 16)) * np.exp(0.3 * rng.normal(size=(12_000, 1)))
     values[77] *= 10
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, vector array<double>").cache()
-    found = neighbours.nearest_vectors(table, table.where("vec_id % 200 = 0"), k=10).toPandas()
+    found = neighbours.nearest_vectors(table, table.where("vec_id % 200 = 0"), k=10, sample_rows=100).toPandas()
     hits = 0
     for query in range(0, 12_000, 200):
         scores = values @ values[query]
@@ -280,6 +279,32 @@ def test_neighbours_of_vectors_that_differ_in_length(spark):
     assert hits >= 0.95 * 600
 
 
+def test_larger_tables_are_searched_by_smaller_shares(spark):
+    rng, shares = np.random.default_rng(2), []
+    for size in (3_000, 60_000):
+        values = rng.normal(size=(size, 16))
+        table = spark.createDataFrame(pa.table({"vec_id": np.arange(size), "vector": pa.array(list(values), pa.list_(pa.float64()))}))
+        index = neighbours.fit_index(table, 10, sample_rows=500)
+        queries, products = values[:50], values[:50] @ values.T
+        last = np.sort(products, axis=1)[:, -10]
+        seen = np.zeros((50, size), bool)
+        for number in range(neighbours.TABLES):
+            rows, regions, cells = neighbours._places(values, index, number)
+            for row, region, visited in neighbours._visits(queries, last, last, index, number):
+                for query, own, bits in zip(row, region, visited):
+                    seen[query, rows[(regions == own) & (bits >> cells & 1 == 1)]] = True
+        assert seen[products >= last[:, None]].mean() > 0.9
+        shares.append(seen.mean())
+    assert shares[1] < shares[0] / 2
+
+
+def test_repeated_vectors_leave_room_for_others(spark):
+    rows = [(1, [1.0, 0.0])] * 50 + [(i, [0.5, i / 100]) for i in range(2, 12)] + [(3, [0.9, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>").repartition(4)
+    found = neighbours.nearest_vectors(table, table.where("vec_id = 1"), k=5).orderBy("rank").collect()
+    assert [(row["vec_id"], round(row["score"], 6)) for row in found] == [(3, 0.9), (2, 0.5), (4, 0.5), (5, 0.5), (6, 0.5)]
+
+
 def test_site_quality(spark):
     rng = random.Random(9)
     rows = [(i, prose(rng, "aa", 50) if i % 4 else prose(rng, "aa", 50).upper().replace(" ", "!! "), "good" if i % 4 else "bad", None) for i in range(200)]
