@@ -37,6 +37,12 @@ def _least(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def _merged(*places: np.ndarray) -> np.ndarray:
+    """All places in ascending order, each once."""
+    joined = np.sort(np.concatenate(places), kind="stable")
+    return joined[np.diff(joined, prepend=-1) > 0]
+
+
 class Sentences:
     """Sentences, or pieces of them, of a slice of texts: ``cuts`` bounds them in the bytes ``raw``, ``first`` in each row.
 
@@ -52,7 +58,7 @@ class Sentences:
         blanks, stops = np.flatnonzero(blank), np.flatnonzero(stop)
         after = blanks[np.searchsorted(blanks, stops)]
         closed = np.searchsorted(words.starts, stops) == np.searchsorted(words.starts, after)
-        cuts = np.union1d(self.bounds, np.concatenate([after[closed], np.flatnonzero(self.raw == 10) + 1]))
+        cuts = _merged(self.bounds, after[closed] + 1, np.flatnonzero(self.raw == 10) + 1)
         # The weight of the place before each word and after the last: 0 at the end of a sentence.
         size = len(words.hashes)
         weight = np.zeros(size + 1, np.uint64)
@@ -65,7 +71,7 @@ class Sentences:
         # A place is a cut if it has the least weight of any REACH places around it.
         least = _least(np.concatenate([beyond[1:REACH], weight, beyond[1:REACH]]))
         chosen = weight == ~_least(~least)
-        self.cuts = np.union1d(cuts, words.starts[np.flatnonzero(chosen[:-1] & (weight[:-1] > 0))])
+        self.cuts = _merged(cuts, words.starts[np.flatnonzero(chosen[:-1] & (weight[:-1] > 0))])
         word = np.searchsorted(words.starts, self.cuts)
         self.first = np.searchsorted(self.cuts, self.bounds)
         n = len(self.cuts) - 1
@@ -91,23 +97,24 @@ class Sentences:
         onward, backward = end <= high, start >= low
         end = np.searchsorted(word, end[onward])
         start = np.searchsorted(word, start[backward], side="right") - 1
-        runs = np.union1d(at[onward] * (n + 1) + end, start * (n + 1) + at[backward] + 1)
+        runs = _merged(at[onward] * (n + 1) + end, start * (n + 1) + at[backward] + 1)
         self.start, self.end = runs // (n + 1), runs % (n + 1)
         self.hashes = range_hashes(words.hashes, word[self.start], word[self.end])
 
 
 def _runs(docs: DataFrame) -> DataFrame:
-    """``hash``, ``doc_id``, first sentence and sentence after the last of every run."""
+    """``hash``, ``doc_id``, a hash of the whole text, first sentence and sentence after the last of every run."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = Sentences(batch["text"])
             row = found.row[found.start]
-            ids = batch["doc_id"].cast(pa.int64()).take(pa.array(row))
+            own = batch.select(["doc_id", "whole"]).take(pa.array(row))
             places = [pa.array((at - found.first[row]).astype(np.int32)) for at in (found.start, found.end)]
-            yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), ids, *places], ["hash", "doc_id", "start", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array(found.hashes.view(np.int64)), *own.columns, *places], ["hash", "doc_id", "whole", "start", "end"])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(run, "hash long, doc_id long, start int, end int")
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("whole"), "text")
+    return texts.mapInArrow(run, "hash long, doc_id long, whole long, start int, end int")
 
 
 def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
@@ -134,18 +141,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     First is the least ``doc_id``, then the earliest sentence.  A text of repeats only becomes
     empty; a null text stays null.  Rows with a null id stay as they are and hold no first
-    occurrence; rows that repeat an id with the same text keep the same sentences.  All other
-    columns pass through.
+    occurrence.  Rows that repeat an id with the same text keep the same sentences, those that repeat it
+    with another text are judged by their own.  All other columns pass through.
     """
     runs = _runs(docs)
     # Most runs occur once: the count takes their hashes only, and places are compared for the rest.
-    repeated = runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # Both aggregates are stored before they are joined, so that Spark can split a hash that is everywhere.
+    repeated = stored(runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "repeated-hashes")
     again = stored(runs.join(repeated, "hash", "left_semi"), "repeated-runs")
-    place = F.struct("doc_id", "start")
-    later = again.join(again.groupBy("hash").agg(F.min(place).alias("first")), "hash").where(place > F.col("first"))
+    place = F.struct("doc_id", "whole", "start")
+    first = stored(again.groupBy("hash").agg(F.min(place).alias("first")), "first-runs")
+    later = again.join(first, "hash").where(place > F.col("first"))
     # At most two entries for each of the document's sentences.
-    repeats = later.groupBy(F.col("doc_id").alias("_repeats_of")).agg(F.collect_list(F.struct("start", "end")).alias("_repeats"))
-    joined = docs.join(repeats, F.col("doc_id") == F.col("_repeats_of"), "left")
+    repeats = later.groupBy(F.col("doc_id").alias("_id"), F.col("whole").alias("_whole")).agg(F.collect_set(F.struct("start", "end")).alias("_repeats"))
+    joined = docs.join(repeats, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_whole")), "left")
     text = F.when(F.col("_repeats").isNotNull(), F.arrow_udf(_without, "string")("text", "_repeats")).otherwise(F.col("text"))
     return joined.select(*[text.alias("text") if name == "text" else F.col(name) for name in docs.columns])
 
