@@ -24,6 +24,9 @@ PART_CHARS = 1 << 16
 
 # No match of the pattern holds white space after another character, so each one ends here.
 _SAFE_CUT = re.compile(r"(?<=[^\s\x1c-\x1f\x85])(?=[ \n])")
+# The pattern takes all of such a run as one match, but for the last blank before another character.  The
+# library can't match runs of a million blanks itself.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 def rank_file(path: str | None = None) -> str:
@@ -32,13 +35,13 @@ def rank_file(path: str | None = None) -> str:
 
 
 @functools.lru_cache(maxsize=4)
-def encoding(path: str):
+def encoding(path: str, pattern: str = SPLIT_PATTERN):
     """The encoding of a rank file; each worker process reads it once."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -57,7 +60,13 @@ def encode(text: str, path: str) -> list[int]:
     encoder = encoding(path)
     if len(text) <= PART_CHARS:
         return encoder.encode_ordinary(text)
-    return [token for part in parts(text) for token in encoder.encode_ordinary(part)]
+    ids, start = [], 0
+    for blanks in _LONG_BLANKS.finditer(text):
+        end = blanks.end() - (blanks.end() < len(text))
+        ids += [token for part in parts(text[start : blanks.start()]) for token in encoder.encode_ordinary(part)]
+        ids += encoding(path, r"(?s).+").encode_ordinary(text[blanks.start() : end])
+        start = end
+    return ids + [token for part in parts(text[start:]) for token in encoder.encode_ordinary(part)]
 
 
 def decode(ids: list[int], path: str) -> bytes:
