@@ -69,8 +69,9 @@ class WordEncoder:
         normal = self.tokenizer.normalizer
         plain = plain and normal is not None and normal.normalize_str("A bC") == "a bc"
         self.split = _ascii_splitter(steps[0]["pattern"]["Regex"]) if plain else None
+        # Names of added tokens are left to the library, in any case: it may look for them in the lower-cased text.
         # Without added tokens, a pattern that no word matches.
-        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)").search
+        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE).search
 
     def _learn_plain(self, words: list[str]) -> None:
         """Remember the ids of words that hold no character beyond ASCII; each step serves all words."""
