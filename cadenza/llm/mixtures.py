@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.llm.texts import read_table, stored
 
-# The classifier learns from at most this many labelled documents and keeps this many words.
+# The classifier learns from at most this many labelled documents and keeps this many words of each domain.
 MAX_LABELLED = 20_000
 VOCABULARY = 2000
 # A document's words together weigh as much as this many, so that mixed texts keep soft memberships.
@@ -31,8 +31,9 @@ def _words(docs: DataFrame, *keep: str | Column) -> DataFrame:
 def fit_domains(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[list[str], DataFrame]:
     """The domains in ``labelled`` (doc_id, text, domain), and log-likelihoods of common words.
 
-    The words' table has at most ``VOCABULARY`` rows, with one column ``w0``, ``w1``, ... per domain.
-    Which documents are used follows a hash of their ids.
+    The words' table has at most ``VOCABULARY`` rows for each domain's commonest words, with one column ``w0``,
+    ``w1``, ... per domain.  Words without a letter tell nothing.  A word that a domain lacks is as likely in it
+    as in any other that lacks it, however small either is.  Which documents are used follows a hash of their ids.
     """
     known = labelled.where("domain is not null and text is not null and doc_id is not null")
     chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -43,8 +44,11 @@ def fit_domains(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> tuple[
     totals = {row["domain"]: row["n"] for row in counts.groupBy("domain").agg(F.sum("n").alias("n")).collect()}
     domains = sorted(totals)
     per_domain = [F.sum(F.when(F.col("domain") == d, F.col("n")).otherwise(0)).alias(f"n{k}") for k, d in enumerate(domains)]
-    table = counts.groupBy("word").agg(F.sum("n").alias("n"), *per_domain).orderBy(F.desc("n"), "word").limit(VOCABULARY)
-    weights = [F.log((F.col(f"n{k}") + 0.5) / totals[d]).alias(f"w{k}") for k, d in enumerate(domains)]
+    place = F.row_number().over(Window.partitionBy("domain").orderBy(F.desc("n"), "word"))
+    common = counts.where(F.col("word").rlike(r"\p{L}")).withColumn("place", place).where(F.col("place") <= VOCABULARY)
+    table = counts.join(common.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("n").alias("n"), *per_domain)
+    unseen = 0.5 / max(totals.values(), default=1)
+    weights = [F.log(F.col(f"n{k}") / totals[d] + unseen).alias(f"w{k}") for k, d in enumerate(domains)]
     return domains, table.select(F.col("word").alias("known_word"), *weights)
 
 
@@ -70,8 +74,11 @@ def smoothed_targets(totals: list[float], power: float = SMOOTHING) -> list[floa
     return [most * (total / most) ** power if total else 0.0 for total in totals]
 
 
-def fit_rates(posteriors: DataFrame, n_domains: int, weights: list[float] | None = None, total_words: float | None = None, least: float = 0.0) -> tuple[Column, list[float]]:
-    """The rate of a document as an expression over its posteriors, and the words reached per domain.
+def fit_rates(posteriors: DataFrame, n_domains: int, weights: list[float] | None = None, total_words: float | None = None, least: float = 0.0) -> tuple[Column, float]:
+    """The rate of a document as an expression over its posteriors, and the largest miss of a target.
+
+    A miss is relative to the words that the domain has now.  It stays above ``TOLERANCE`` where no rates meet
+    the targets, or none did after ``MAX_STEPS``.
 
     ``weights`` are the wanted shares of the domains, of ``total_words`` (as many as now) in all;
     without them the targets are smoothed.  Least squares weigh each domain's miss by its size, for
@@ -91,30 +98,31 @@ def fit_rates(posteriors: DataFrame, n_domains: int, weights: list[float] | None
         targets = [size * w / sum(weights) for w in weights]
     else:
         targets = smoothed_targets(totals)
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS + 1):
         misses = [(a - b) / t if t else 0.0 for a, b, t in zip(now, targets, totals)]
-        if max(map(abs, misses)) <= TOLERANCE:
+        if max(map(abs, misses)) <= TOLERANCE or step == MAX_STEPS:
             break
         rate = F.greatest(F.lit(least), rate - reduce(Column.__add__, [share * F.lit(miss) for share, miss in zip(p, misses)]))
         now = reached(rate)
-    return rate, now
+    return rate, max(map(abs, misses))
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] | None = None, least: float = 0.0) -> DataFrame:
     """``doc_id``, ``n_words``, ``domains`` (probability by name) and ``rate`` of every document with an id.
 
     ``labelled`` has ``doc_id``, ``text`` and ``domain``.  ``weights`` gives the wanted share of each
-    domain; one that it lacks gets nothing.  No rate is under ``least``: with 1, no document is dropped.  Without any labelled text every rate is one.  Rows that
-    repeat an id count as one document.
+    domain; one that it lacks gets nothing.  No rate is under ``least``: with 1, no document is dropped.
+    ``missed`` is the largest miss of a target, by the words that its domain had before, the same in all rows.
+    Without any labelled text every rate is one.  Rows that repeat an id count as one document.
     """
     domains, vocabulary = fit_domains(labelled)
     if not domains:
         empty = F.lit(None).cast("map<string,double>").alias("domains")
-        return _words(docs.where("doc_id is not null"), "doc_id").groupBy("doc_id").agg(F.count(F.when(F.col("word") != "", 1)).alias("n_words")).select("doc_id", "n_words", empty, F.lit(1.0).alias("rate"))
+        return _words(docs.where("doc_id is not null"), "doc_id").groupBy("doc_id").agg(F.count(F.when(F.col("word") != "", 1)).alias("n_words")).select("doc_id", "n_words", empty, F.lit(1.0).alias("rate"), F.lit(0.0).alias("missed"))
     posteriors = stored(domain_posteriors(docs, domains, stored(vocabulary, "vocabulary")), "domain-posteriors")
-    rate, _ = fit_rates(posteriors, len(domains), [weights.get(d, 0.0) for d in domains] if weights else None, least=least)
+    rate, missed = fit_rates(posteriors, len(domains), [weights.get(d, 0.0) for d in domains] if weights else None, least=least)
     named = F.map_from_arrays(F.lit(domains), F.array(*[f"p{k}" for k in range(len(domains))]))
-    return posteriors.select("doc_id", "n_words", named.alias("domains"), rate.alias("rate"))
+    return posteriors.select("doc_id", "n_words", named.alias("domains"), rate.alias("rate"), F.lit(missed).alias("missed"))
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
