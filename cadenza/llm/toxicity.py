@@ -85,7 +85,7 @@ def _features(docs: DataFrame, sample: DataFrame) -> pa.Table:
             )
 
     # The sample has at most MAX_LABELLED rows of two numbers.
-    texts = docs.where("text is not null").join(F.broadcast(sample), "doc_id").select("text", "toxic")
+    texts = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "toxic")
     return texts.mapInArrow(run, "toxic int, bucket array<int>, share array<float>").toArrow()
 
 

@@ -61,6 +61,15 @@ def test_long_texts_are_cut_between_matches():
     assert byte_tokens.encode(text, byte_tokens.rank_file()) == encoder.encode_ordinary(text)
 
 
+def test_long_runs_of_blanks_are_single_matches():
+    path, encoder = byte_tokens.rank_file(), byte_tokens.encoding(byte_tokens.rank_file())
+    for run in (" " * 70_000, "\n \t\x85\u3000" * 15_000):
+        for text in (run, f"a{run}b", f"{run}'s", f"it's{run}\x1c{run}\n", f"x {run}12{run}"):
+            assert byte_tokens.encode(text, path) == encoder.encode_ordinary(text)
+    ids = byte_tokens.encode("a" + " " * 2_000_000 + "b", path)
+    assert byte_tokens.decode(ids, path) == b"a" + b" " * 2_000_000 + b"b"
+
+
 def test_token_store_keeps_order_and_ids(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
@@ -248,6 +257,19 @@ def test_mixing_reaches_targets(docs):
     assert kept.select("doc_id").distinct().count() == docs.count() and kept.columns == docs.columns
 
 
+def test_a_rare_domain_reaches_its_target(spark):
+    # Made-up documents; signs occur in the common domain only, and one document in a hundred is of the rare one.
+    rng = random.Random(12)
+    rows = [(i, prose(rng, "bb", 60) if i % 100 == 0 else prose(rng, "aa", 50) + " |" * 10, "bb" if i % 100 == 0 else "aa") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string").repartition(4)
+    rates = mixtures.mixing_rates(docs, docs, {"aa": 0.9, "bb": 0.1})
+    words = {row["domain"]: row["n"] for row in rates.join(docs, "doc_id").groupBy("domain").agg(F.sum(F.col("rate") * F.col("n_words")).alias("n")).collect()}
+    assert words["bb"] / sum(words.values()) == pytest.approx(0.1, rel=0.05)
+    assert rates.first()["missed"] <= mixtures.TOLERANCE
+    # No document may be dropped, so the common domain can't become rare.
+    assert mixtures.mixing_rates(docs, docs, {"aa": 0.1, "bb": 0.9}, least=1.0).first()["missed"] > 0.5
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(4)
     values = rng.normal(size=(600, 16)).astype(np.float32)
