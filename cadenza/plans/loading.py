@@ -162,10 +162,13 @@ def load_json_folders(
     song_dir: str,
     warehouse_dir: str,
     starttime: dt.datetime | None = None,
-    glob: str = "*.json",
+    glob: str = "*",
 ) -> DataFrame:
     """Load every log and song file below two folders, at any depth, into staging tables, rejects and
-    the star; returns the stored fact.  A rerun replaces all of them."""
+    the star; returns the stored fact.  A rerun replaces all of them.
+
+    Files count whatever their name, unless ``glob`` says otherwise; Spark leaves out hidden ones, whose
+    names start with a dot or an underscore."""
     load_and_build_star(read_log_files(spark, log_dir, glob), read_song_documents(spark, song_dir, glob), warehouse_dir, starttime)
     return read_star(spark, warehouse_dir)["fact_songplays"]
 

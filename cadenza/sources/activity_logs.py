@@ -73,7 +73,7 @@ def text_lines(reader, root: str) -> DataFrame:
     )
 
 
-def read_log_files(spark: SparkSession, root: str, glob: str = "*.json", relative: bool = False) -> DataFrame:
+def read_log_files(spark: SparkSession, root: str, glob: str = "*", relative: bool = False) -> DataFrame:
     """(file_path, line_no, line) for every line of every matching file under ``root``, at any
     depth; with ``relative`` the paths are relative to ``root``."""
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)

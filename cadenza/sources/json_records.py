@@ -74,6 +74,9 @@ def convert(text: Column, col: Col) -> Column:
     blank = text.isNull() | (text == "")
     if isinstance(t, (T.IntegerType, T.LongType, T.ShortType)):
         value = _whole_number(text, t)
+    elif isinstance(t, T.DecimalType) and not t.scale:
+        # Times keep their whole milliseconds.
+        value = F.floor(text.try_cast(T.DecimalType(38, 10))).try_cast(t)
     else:
         value = text.try_cast(t)
     if isinstance(t, T.DoubleType):
@@ -201,6 +204,8 @@ def _sql_convert(v: str, col: Col) -> str:
     if isinstance(t, (T.IntegerType, T.LongType)):
         d = f"TRY_CAST({v} AS DECIMAL(38,10))"
         value = f"TRY_CAST(CASE WHEN {d} = floor({d}) THEN {d} END AS {_sql_type(t)})"
+    elif isinstance(t, T.DecimalType) and not t.scale:
+        value = f"TRY_CAST(floor(TRY_CAST({v} AS DECIMAL(38,10))) AS {_sql_type(t)})"
     else:
         value = f"TRY_CAST({v} AS {_sql_type(t)})"
     return f"CASE WHEN {v} IS NULL OR {v} = '' THEN NULL WHEN regexp_full_match({v}, '{NUMBER}') THEN {value} END"

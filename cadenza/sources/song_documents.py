@@ -31,7 +31,7 @@ def stage_song_documents(docs: DataFrame, starttime: dt.datetime | None = None)
     return split_records(parsed, STAGING_SONGS, ["file_path"], "file_path", starttime or dt.datetime.now())
 
 
-def read_song_documents(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
+def read_song_documents(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """(file_path, body) for every matching file under ``root``, each file read whole."""
     return (
         spark.read.option("recursiveFileLookup", "true")

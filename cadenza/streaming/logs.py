@@ -39,7 +39,7 @@ def log_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     return reader.parquet(landing_dir)
 
 
-def log_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, glob: str = "*.json") -> DataFrame:
+def log_text_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, glob: str = "*") -> DataFrame:
     """Raw lines of log text files arriving anywhere under ``landing_dir``."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
     if max_files_per_trigger:
