@@ -170,7 +170,7 @@ def audit_foreign_keys_job(spark: SparkSession, source_dir: str, warehouse_dir:
     return audit_foreign_keys(_stored_star(spark, source_dir, warehouse_dir))
 
 
-def _loose(c: Column) -> Column:
+def loosened(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
@@ -180,9 +180,9 @@ def unmatched_plays(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = star.song_plays(play_log).groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
     exact = catalog.select(F.col("title").alias("song"), F.col("artist_name").alias("artist")).distinct()
     unmatched = pairs.join(exact, (pairs["song"] == exact["song"]) & (pairs["artist"] == exact["artist"]), "left_anti")
-    loose = catalog.select(_loose(F.col("title")).alias("_ls"), _loose(F.col("artist_name")).alias("_la")).distinct()
+    loose = catalog.select(loosened(F.col("title")).alias("_ls"), loosened(F.col("artist_name")).alias("_la")).distinct()
     flagged = unmatched.join(
-        loose, (_loose(unmatched["song"]) == loose["_ls"]) & (_loose(unmatched["artist"]) == loose["_la"]), "left"
+        loose, (loosened(unmatched["song"]) == loose["_ls"]) & (loosened(unmatched["artist"]) == loose["_la"]), "left"
     )
     return flagged.select("song", "artist", "plays", F.col("_ls").isNotNull().alias("near_match"))
 

@@ -72,6 +72,7 @@ LOADER_CASES = [
     ({"ts": 1730791869250}, {"user_id": None}),
     ({"registration": 1730000000123.0}, {"registration": 1730000000123}),
     ({"registration": 1.5e12}, {"registration": 1500000000000}),
+    ({"ts": 1500000000000.7}, {"ts": 1500000000000}),
     ({"sessionId": "12", "itemInSession": 3}, {"session_id": 12, "item_in_session": 3}),
     ({"lastName": "Ünïcødé ", "gender": "F", "extraKey": 1}, {"last_name": "Ünïcødé ", "gender": "F"}),
 ]
