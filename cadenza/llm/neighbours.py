@@ -272,7 +272,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, sample_
         return run
 
     placed = stored(vectors.mapInArrow(place, f"table int, region long, cells long, vec_id long, vector {kind}"), "vector-regions")
-    sizes = placed.groupBy("region").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).where("chunks > 1")
+    # Stored, so that Spark sees how few large regions there are and needn't bring each region together for the join.
+    sizes = stored(placed.groupBy("region").agg(F.ceil(F.count("*") / CHUNK).alias("chunks")).where("chunks > 1"), "large-regions")
 
     def search(found: DataFrame, tables: range) -> DataFrame:
         """The best of what was found and what the tables add."""
