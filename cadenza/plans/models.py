@@ -102,7 +102,11 @@ def _split(df: DataFrame) -> DataFrame:
 
 
 def listener_churn_model(play_log: DataFrame) -> DataFrame:
-    """Churn risk per listener at the cutoff: user_id, label, split ('train' or 'test'), churn_probability."""
+    """Churn risk per listener at the cutoff: user_id, label, split ('train' or 'test'), churn_probability.
+
+    Compare ``churn_auc`` with that of single features before relying on it: on the one small log measured, 97
+    held-out listeners, the number of sessions alone told churners better (0.82) than the model does (0.76).
+    """
     data = checkpointed(_split(churn_features(play_log, churn_cutoff(play_log))))
     train = data.filter(F.col("split") == "train")
     counts = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
