@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.plans import star
 from cadenza.plans.warehouse import quarantine_path
-from cadenza.storage import path_exists, table_path
+from cadenza.storage import path_exists, table_path, write_parquet
 
 PERSONAL_TABLES = ("staging_events", "fact_songplays", "dim_users", "user_snapshot")
 CANCELLED = "Cancellation Confirmation"
@@ -23,44 +25,49 @@ def _complete(spark: SparkSession, path: str) -> bool:
 
 
 def _remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder whose whole content this run has written."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def _erase(spark: SparkSession, path: str, copy: str, listeners: DataFrame) -> tuple[int, int]:
+def _erase(spark: SparkSession, path: str, copy: str, listeners: DataFrame, resume: str | None) -> tuple[int, int]:
     """Rewrite a table without the listeners' rows; how many were removed and kept.
 
-    The rows that stay are first written to ``copy``, and the table is replaced only when that is complete.  A
-    run that stops in between leaves one of the two whole; the next run takes the copy if the table isn't.
+    The rows that stay are first written to ``copy``, and the table is replaced only when that is complete.
     """
     if not _complete(spark, path):
-        if not _complete(spark, copy):
-            raise ValueError(f"no complete table at {path}")
-        spark.read.parquet(copy).write.mode("overwrite").parquet(path)
+        if not resume or not _complete(spark, resume):
+            raise ValueError(f"no complete table at {path}; if an erasure was interrupted, resume from its copies")
+        write_parquet(spark.read.parquet(resume), path)
     table = spark.read.parquet(path)
     rows = table.count()
-    table.join(listeners, "user_id", "left_anti").select(*table.columns).write.mode("overwrite").parquet(copy)
-    kept = spark.read.schema(table.schema).parquet(copy).count()
+    kept = write_parquet(table.join(listeners, "user_id", "left_anti").select(*table.columns), copy).count()
     if kept != rows:
-        spark.read.schema(table.schema).parquet(copy).write.mode("overwrite").parquet(path)
-    _remove(spark, copy)
+        write_parquet(spark.read.schema(table.schema).parquet(copy), path)
     return rows - kept, kept
 
 
-def erase_listeners(spark: SparkSession, warehouse_dir: str, listeners: DataFrame) -> DataFrame:
+def erase_listeners(spark: SparkSession, warehouse_dir: str, listeners: DataFrame, resume: str | None = None) -> DataFrame:
     """Remove all rows of ``listeners`` (user_id) from the stored tables and their quarantined rows.
 
     Returns (table_name, removed, kept) of every table in ``PERSONAL_TABLES``.  Rows without a user stay.  No
     file of these tables holds a removed row afterwards.  Run again with the same listeners, it removes nothing.
+
+    Copies of the rows that stay lie in a new folder ``erasing-...`` of the warehouse until the run ends.  An
+    interrupted run leaves it: give its path as ``resume`` to restore a table that was being replaced, and remove
+    it afterwards.
     """
     ids = listeners.where("user_id IS NOT NULL").select("user_id").distinct()
-    copies = table_path(warehouse_dir, "erasing")
-    counts = [(name, *_erase(spark, table_path(warehouse_dir, name), table_path(copies, name), ids)) for name in PERSONAL_TABLES]
+    copies = table_path(warehouse_dir, f"erasing-{uuid.uuid4().hex[:12]}")
+
+    def erase(path: str, name: str) -> tuple[int, int]:
+        return _erase(spark, path, table_path(copies, name), ids, resume and table_path(resume, name))
+
+    counts = [(name, *erase(table_path(warehouse_dir, name), name)) for name in PERSONAL_TABLES]
     for name in PERSONAL_TABLES:
-        path = quarantine_path(warehouse_dir, name)
-        if path_exists(spark, path) or _complete(spark, table_path(copies, f"quarantine-{name}")):
-            _erase(spark, path, table_path(copies, f"quarantine-{name}"), ids)
+        if path_exists(spark, quarantine_path(warehouse_dir, name)):
+            erase(quarantine_path(warehouse_dir, name), f"quarantine-{name}")
+    # This run made the folder.
+    _remove(spark, copies)
     return spark.createDataFrame(counts, "table_name string, removed long, kept long")
 
 

@@ -4,6 +4,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from cadenza.plans import privacy, warehouse
 from cadenza.storage import read_source, table_path, write_parquet
@@ -26,8 +27,12 @@ def test_erased_listeners_are_in_no_file(spark, source_dir):
             assert not names & set(pq.read_table(path, columns=["user_id"])["user_id"].to_pylist())
     again = privacy.erase_listeners(spark, base, gone).collect()
     assert all(row["removed"] == 0 for row in again) and [row["kept"] for row in again] == [row["kept"] for row in found]
+    assert not glob.glob(os.path.join(base, "erasing-*"))
     # A run that stopped while it replaced the table: only the copy is whole.
-    write_parquet(spark.read.parquet(os.path.join(base, "dim_users")), os.path.join(base, "erasing", "dim_users"))
+    copies = os.path.join(base, "erasing-stopped")
+    write_parquet(spark.read.parquet(os.path.join(base, "dim_users")), os.path.join(copies, "dim_users"))
     shutil.move(os.path.join(base, "dim_users", "_SUCCESS"), os.path.join(base, "stopped"))
-    assert privacy.erase_listeners(spark, base, gone).collect() == again
-    assert not os.listdir(os.path.join(base, "erasing"))
+    with pytest.raises(ValueError):
+        privacy.erase_listeners(spark, base, gone)
+    assert privacy.erase_listeners(spark, base, gone, resume=copies).collect() == again
+    assert os.path.exists(copies)
