@@ -60,6 +60,11 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.option("basePath", path).parquet(path)
 
 
+def last_batch(spark: SparkSession, checkpoint_dir: str) -> int:
+    """Number of the last finished batch of a job that keeps state."""
+    return spark.read.format("state-metadata").load(checkpoint_dir).agg(F.max("maxBatchId")).first()[0]
+
+
 # ---------------------------------------------------------------- hourly plays
 
 

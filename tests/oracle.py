@@ -37,6 +37,8 @@ def _norm(v):
         return ("num", float(v))
     if isinstance(v, dt.datetime):
         return ("ts", v.replace(tzinfo=None))
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     return v

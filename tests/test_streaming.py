@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadenza.schemas import SOURCE_SCHEMAS
 from cadenza.sources.activity_logs import read_log_files, stage_log_lines
-from cadenza.streaming import logs, plays
+from cadenza.streaming import late_songs, logs, plays, sessions
 
 HOUR = 3_600_000
 DAY = 24 * HOUR
@@ -136,3 +136,68 @@ def test_interrupted_user_merge_leaves_the_table_before_it(spark):
     _land(_play_rows(spark, second), landing, "b")
     plays.run_user_upsert(spark, landing, out, ckpt)
     assert sorted((r.user_id, r.level) for r in plays.current_users(spark, out).collect()) == [(1, "paid"), (2, "paid"), (3, "free"), (4, "free"), (5, "free")]
+
+
+def _land(df, folder, number):
+    df.coalesce(1).write.parquet(os.path.join(folder, str(number)))
+
+
+def _log_file(day):
+    return f"log_data/2026/03/2026-03-{day:02d}-events-00.json"
+
+
+def test_sessions_merge_late_records_and_survive_restarts(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-sessions-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    gap = sessions.GAP_MS
+    # Made-up records: one arrives three days late and joins two sessions; another listener pauses for exactly the gap, then longer.
+    first = [{"user_id": 1, "ts": T0}, {"user_id": 1, "ts": T0 + 2 * gap, "page": "Home"}, {"user_id": 2, "ts": T0}, {"user_id": 2, "ts": T0 + gap}, {"user_id": 2, "ts": T0 + 2 * gap + 1}]
+    later = [{"user_id": 1, "ts": T0 + gap}, {"user_id": 3, "ts": T0 + 3 * DAY + 23 * HOUR}, {"user_id": 3, "ts": T0 + 3 * DAY + 23 * HOUR}, {"user_id": None, "ts": T0}, {"user_id": 4, "ts": None}]
+    for number, (day, rows) in enumerate([(2, first), (5, later), (12, [{"user_id": 5, "ts": T0 + 10 * DAY}])]):
+        _land(_play_rows(spark, [{"log_file": _log_file(day), **row} for row in rows]), landing, number)
+        sessions.run_sessions(spark, landing, out, ckpt)
+        sessions.run_sessions(spark, landing, out, ckpt)
+    found = sessions.read_sessions(spark, out, ckpt).select("user_id", F.unix_millis(F.col("session_start").cast("timestamp")), F.unix_millis(F.col("session_end").cast("timestamp")), "actions", "plays")
+    late = T0 + 3 * DAY + 23 * HOUR
+    assert sorted(map(tuple, found.collect())) == [
+        (1, T0, T0 + 2 * gap, 3, 2), (2, T0, T0 + gap, 2, 2), (2, T0 + 2 * gap + 1, T0 + 2 * gap + 1, 1, 1), (3, late, late, 2, 2), (5, T0 + 10 * DAY, T0 + 10 * DAY, 1, 1),
+    ]
+    # Complete sessions have left the state.
+    assert spark.read.format("statestore").load(ckpt).count() == 1
+
+
+def test_songs_delivered_after_their_plays(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-songs-")
+    landing, songs, out, ckpt = (os.path.join(base, x) for x in ("landing", "songs", "out", "ckpt"))
+    catalog = SOURCE_SCHEMAS["song_catalog"]
+
+    def deliver(number, day, *titles):
+        """Made-up songs by one artist, delivered in March."""
+        named = {"title": F.col("title"), "artist_name": F.lit("band"), "song_id": F.concat(F.lit("S-"), "title"), "artist_id": F.lit("A")}
+        rows = spark.createDataFrame([(title,) for title in titles], "title string")
+        columns = [named.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in catalog.fields]
+        _land(rows.select(*columns, F.to_date(F.lit(f"2026-03-{day:02d}")).alias("delivered_on")), songs, number)
+
+    def play(number, day, *titles):
+        _land(_play_rows(spark, [{"log_file": _log_file(day), "user_id": 1, "ts": T0 + day, "song": title, "artist": "band"} for title in titles]), landing, number)
+
+    def run():
+        late_songs.run_late_songs(spark, landing, songs, out, ckpt, wait_days=7)
+
+    def outcome(**options):
+        return sorted((row["song"] or "", row["song_id"], row["status"]) for row in late_songs.read_late_songs(spark, out, ckpt, **options).collect())
+
+    deliver(0, 1, "known", "known")
+    play(0, 2, "known", "soon", "never", None)
+    run()
+    known = [("known", "S-known", "matched")] * 2
+    assert outcome() == [("", None, "waiting"), *known, ("never", None, "waiting"), ("soon", None, "waiting")]
+    deliver(1, 9, "soon")
+    play(1, 9, "known")
+    run()
+    play(2, 20, "unheard of")
+    run()
+    run()
+    matched = [("", None, "expired"), *known, *known, ("never", None, "expired"), ("soon", "S-soon", "matched")]
+    assert outcome() == [*matched, ("unheard of", None, "waiting")]
+    assert outcome(ended=True) == [*matched, ("unheard of", None, "expired")]
