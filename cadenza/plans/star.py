@@ -102,11 +102,12 @@ def fact_split(
     return split_by_rules(_once(fact_candidates(play_log, catalog, tolerance), materialize), FACT_SONGPLAYS)
 
 
-def fact_candidates_from(plays: DataFrame, catalog: DataFrame, tolerance: float | None) -> DataFrame:
+def fact_candidates_from(plays: DataFrame, catalog: DataFrame, tolerance: float | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Fact columns of every match of ``plays`` (with ``start_time``), and the columns ``also`` of the play."""
     p = plays.alias("p")
     c = catalog.alias("c")
     return p.join(c, _match(p, c, tolerance), "inner").select(
-        *[F.col(f"p.{x}") if x in PLAY_SIDE else F.col(f"c.{x}") for x in FACT_COLUMNS]
+        *[F.col(f"p.{x}") if x in PLAY_SIDE else F.col(f"c.{x}") for x in FACT_COLUMNS], *[F.col(f"p.{x}") for x in also]
     )
 
 
@@ -176,9 +177,9 @@ def dim_artists(catalog: DataFrame, materialize: Callable[[DataFrame], DataFrame
     return split_by_rules(_once(rows, materialize), DIM_ARTISTS)
 
 
-def event_times(play_log: DataFrame) -> DataFrame:
-    """Distinct event times of all activity rows with a ts, any page."""
-    return play_log.filter(F.col("ts").isNotNull()).select(epoch_ms_to_timestamp("ts").alias("start_time")).distinct()
+def event_times(play_log: DataFrame, *by: str) -> DataFrame:
+    """Distinct event times of all activity rows with a ts, any page; with ``by``, for each value of these columns."""
+    return play_log.filter(F.col("ts").isNotNull()).select(epoch_ms_to_timestamp("ts").alias("start_time"), *by).distinct()
 
 
 def time_candidates(play_log: DataFrame) -> DataFrame:
