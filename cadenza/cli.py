@@ -13,13 +13,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from cadenza.plans import activity, audience, flows, listening, loading, matching, models, quality, reports, warehouse
+from cadenza.plans import activity, audience, flows, listening, loading, matching, models, quality, recaps, reports, warehouse
 from cadenza.session import build_session
 
 
 def _jobs() -> dict:
     jobs = {}
-    for module in (reports, warehouse, loading, quality, activity, audience, flows, listening, matching, models):
+    for module in (reports, warehouse, loading, quality, activity, audience, flows, listening, matching, models, recaps):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.endswith("_job") and fn.__module__ == module.__name__:
                 jobs[name[: -len("_job")]] = fn

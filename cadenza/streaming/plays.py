@@ -27,7 +27,7 @@ from cadenza.functions.time import epoch_ms_to_timestamp, file_date
 from cadenza.operators.latest import latest_per_key
 from cadenza.plans import star
 from cadenza.schemas import DIM_USERS, NEXT_SONG, PLAY_LOG_COLUMNS, SOURCE_SCHEMAS
-from cadenza.storage import checkpointed, path_exists, read_version, table_path, write_version
+from cadenza.storage import checkpointed, path_exists, table_path, version_path, versions, write_version
 
 BATCH_COL = "batch_id"
 
@@ -200,6 +200,8 @@ def read_deduplicated(spark: SparkSession, output_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- user dimension
 
 
+# A version of the user table with all listeners comes after so many batches.
+MERGE_EVERY = 16
 USER_STATE_COLUMNS = ["user_id", "ts", "level", "first_name", "last_name", "gender"]
 
 
@@ -216,16 +218,17 @@ def run_user_upsert(
     """Merge the plays of every batch into the user table at ``users_dir``.
 
     The table holds each listener's winning play (the greatest ts first, then the tie rules), so a
-    late record never replaces a newer one.  Batch ``n`` writes version ``n`` from the version before
-    it: a replayed batch gives the same table, and readers always find a complete one.  Users whose row breaks
-    the table's rules are also written to ``quarantine_dir``, in versions of the same numbers.
-    A table and its checkpoint folder belong together."""
+    late record never replaces a newer one.  Batch ``n`` writes version ``n`` with the listeners who
+    played in it, every ``MERGE_EVERY``-th one with all listeners, so a batch costs what it brings and
+    readers merge few versions.  A replayed batch gives the same version, and readers only see complete ones.
+    Rows that break the table's rules are also written to ``quarantine_dir``, in versions of the same
+    numbers and for the same listeners.  A table and its checkpoint folder belong together."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         plays = star.song_plays(batch).select(*USER_STATE_COLUMNS)
-        stored = read_version(batch.sparkSession, users_dir, before=batch_id)
-        if stored is not None:
-            plays = plays.unionByName(stored)
+        if batch_id % MERGE_EVERY == 0:
+            stored = _merged_users(batch.sparkSession, users_dir, before=batch_id)
+            plays = plays if stored is None else plays.unionByName(stored)
         merged = write_version(best_user_rows(plays), users_dir, batch_id)
         if quarantine_dir:
             write_version(users_from_state(merged).quarantined, quarantine_dir, batch_id)
@@ -240,9 +243,18 @@ def run_user_upsert(
     _run(query)
 
 
+def _merged_users(spark: SparkSession, users_dir: str, before: int | None = None) -> DataFrame | None:
+    """Each listener's winning play from the last version with all listeners and those after it."""
+    found = [v for v in versions(spark, users_dir) if before is None or v < before]
+    if not found:
+        return None
+    whole = found[-1] - found[-1] % MERGE_EVERY
+    return best_user_rows(spark.read.parquet(*[version_path(users_dir, v) for v in found if v >= whole]))
+
+
 def current_users(spark: SparkSession, users_dir: str) -> DataFrame:
-    """The newest complete version of the user table: each listener's winning play."""
-    stored = read_version(spark, users_dir)
+    """The user table as of the newest complete version: each listener's winning play."""
+    stored = _merged_users(spark, users_dir)
     if stored is None:
         raise ValueError(f"no user table has been written yet: {users_dir}")
     return stored

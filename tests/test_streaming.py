@@ -142,6 +142,17 @@ def _land(df, folder, number):
     df.coalesce(1).write.parquet(os.path.join(folder, str(number)))
 
 
+def test_user_versions_hold_what_batches_bring_and_all_users_at_times(spark, monkeypatch):
+    monkeypatch.setattr(plays, "MERGE_EVERY", 3)
+    base = tempfile.mkdtemp(prefix="cadenza-stream-parts-")
+    landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
+    for number, users in enumerate([(1, 2), (2, 3), (4,), (1,), (5,)]):
+        _land(_play_rows(spark, [{"user_id": u, "ts": T0 + number, "level": "free", "log_file": _log_file(2 + number)} for u in users]), landing, number)
+        plays.run_user_upsert(spark, landing, out, ckpt)
+    assert [spark.read.parquet(f"{out}/version={n}").count() for n in range(5)] == [2, 2, 1, 4, 1]
+    assert sorted((r.user_id, r.ts - T0) for r in plays.current_users(spark, out).collect()) == [(1, 3), (2, 1), (3, 1), (4, 2), (5, 4)]
+
+
 def _log_file(day):
     return f"log_data/2026/03/2026-03-{day:02d}-events-00.json"
 
