@@ -138,5 +138,7 @@ def take_in_log_files(play_log: DataFrame, files: DataFrame, catalog: DataFrame,
             write_parquet(split.quarantined, quarantine_path(warehouse_dir, name))
             write_parquet(split.kept, at(name))
     write_parquet(dates.coalesce(1), table_path(at("deliveries"), own))
-    counts = [(name, read_table(spark, warehouse_dir, name).count()) for name in TABLES]
+    # A delivery without any file leaves everything as it was, be it nothing.
+    tables = {name: read_table(spark, warehouse_dir, name) for name in TABLES}
+    counts = [(name, 0 if df is None else df.count()) for name, df in tables.items()]
     return changes.join(spark.createDataFrame(counts, "table_name string, row_count long"), "table_name")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import redeliveries, star
 from cadenza.storage import read_source
+from tables import data_dir
 
 
 def _rows(df, without=None):
@@ -34,3 +35,10 @@ def test_tables_follow_the_newest_version_of_every_file(spark, source_dir):
         if generated:
             assert found.select(generated).distinct().count() == df.count()
     assert first["staging_events"]["removed"] == plays.count() - newest.count() and first["staging_events"]["added"] == 0
+
+
+def test_a_delivery_without_files_changes_nothing(spark):
+    source = data_dir("odd")
+    none, songs = read_source(spark, source, "play_log").limit(0), read_source(spark, source, "song_catalog")
+    found = redeliveries.take_in_log_files(none, none.select("log_file"), songs, tempfile.mkdtemp(prefix="cadenza-redeliveries-"), 1)
+    assert sorted(map(tuple, found.collect())) == [(name, 0, 0, 0) for name in sorted(redeliveries.TABLES)]
