@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.rules import Rule, rules_of
 from cadenza.functions.time import epoch_ms_to_timestamp, file_date
+from cadenza.operators.copies import distinct_rows
 from cadenza.plans import star
 from cadenza.plans.warehouse import read_star, store_star
 from cadenza.schemas import (
@@ -203,7 +204,7 @@ def duplicate_log_records_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def dedupe_play_log(play_log: DataFrame, path: str) -> DataFrame:
     """Store each distinct activity record once; return the stored table."""
-    return write_parquet(play_log.distinct(), path)
+    return write_parquet(distinct_rows(play_log), path)
 
 
 def dedupe_play_log_job(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
