@@ -77,8 +77,20 @@ def number_rows(
     if not distinct:
         ranged = ranged.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col(_LEN))).alias("_k"))
     placed = ranged.select(*cols, F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_POS))
-    rows = checkpointed(placed.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33)))
+    return _with_ids(checkpointed(placed), cols, id_col, start)
 
+
+def number_stored(df: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Add ``id_col`` numbering the rows of a checkpointed ``df`` from ``start`` as they lie, without a shuffle.
+
+    ``df`` may select from the checkpointed rows, nothing more: their places must not change between reads."""
+    placed = df.select("*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_POS))
+    return _with_ids(placed, df.columns, id_col, start)
+
+
+def _with_ids(placed: DataFrame, cols: Sequence[str], id_col: str, start: int) -> DataFrame:
+    """Ids from each row's partition and its place there."""
+    rows = placed.withColumn(_POS, F.col(_POS) - F.shiftleft(F.col(_PID).cast("long"), 33))
     totals = rows.groupBy(_PID).agg(F.count(F.lit(1)).alias(_LEN))
     w = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(_PID, (F.coalesce(F.sum(_LEN).over(w), F.lit(0)) + F.lit(int(start))).alias(_OFF))

@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 
 from cadenza.functions.time import calendar_parts, file_date
 from cadenza.operators.latest import latest_per_key
-from cadenza.operators.numbering import number_rows
+from cadenza.operators.numbering import number_rows, number_stored
 from cadenza.plans import star
 from cadenza.plans.warehouse import quarantine_path
 from cadenza.schemas import DIM_USERS, FACT_SONGPLAYS, PLAY_LOG_COLUMNS, SOURCE_SCHEMAS
-from cadenza.storage import checkpointed, path_exists, table_path, write_parquet
+from cadenza.storage import checkpointed, path_exists, session_setting, table_path, write_parquet
 
 DELIVERY = "delivery"
 DATE = "log_date"
@@ -27,6 +27,8 @@ DATE = "log_date"
 UNDATED = "1970-01-01"
 TABLES = {"staging_events": None, "fact_songplays": "songplay_id", "dim_users": None, "dim_times": "time_id"}
 WHOLE = ("dim_users", "dim_times")
+# A task writes the files of so many dates side by side; with more, it sorts its rows by date first.
+OPEN_FILES = 400
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -43,7 +45,8 @@ def _deliveries(spark: SparkSession, warehouse_dir: str, before: int | None) ->
 def _store(df: DataFrame, path: str, delivery: int) -> DataFrame:
     """Write what a delivery brings to a table by date, in place of what an interrupted attempt left."""
     target = table_path(path, f"{DELIVERY}={delivery}")
-    df.hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE).parquet(target)
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        df.write.mode("overwrite").partitionBy(DATE).parquet(target)
     # Without rows there is no folder for any date, so the schema is given.
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
@@ -54,7 +57,7 @@ def _current(spark: SparkSession, schema: T.StructType, path: str, warehouse_dir
         return spark.createDataFrame([], schema)
     newest = _deliveries(spark, warehouse_dir, before).groupBy(DATE).agg(F.max(DELIVERY).alias(DELIVERY))
     stored = spark.read.schema(T.StructType([*schema.fields, T.StructField(DELIVERY, T.IntegerType())])).parquet(path)
-    return stored.join(newest, [DATE, DELIVERY], "left_semi").select(*schema.names)
+    return stored.join(F.broadcast(newest), [DATE, DELIVERY], "left_semi").select(*schema.names)
 
 
 def read_table(spark: SparkSession, warehouse_dir: str, name: str, before: int | None = None) -> DataFrame | None:
@@ -73,10 +76,14 @@ def read_table(spark: SparkSession, warehouse_dir: str, name: str, before: int |
 
 
 def _changes(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """How many rows a table lost and gained, repeats counted and generated ids left out."""
+    """How many rows a table lost and gained, repeats counted and generated ids left out.
+
+    Rows are compared by 128 bits of hashes, which also cover where nulls stand, so wide rows aren't shuffled."""
     columns = [c for c in new.columns if c != TABLES[name]]
-    both = new.select(*columns, F.lit(1).alias("_change")).unionByName(old.select(*columns, F.lit(-1).alias("_change")))
-    change = both.groupBy(*columns).agg(F.sum("_change").alias("change"))
+    values = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    both = new.select(*hashes, F.lit(1).alias("_change")).unionAll(old.select(*hashes, F.lit(-1).alias("_change")))
+    change = both.groupBy("_hash1", "_hash2").agg(F.sum("_change").alias("change"))
     lost, gained = F.sum(F.greatest(-F.col("change"), F.lit(0))), F.sum(F.greatest("change", F.lit(0)))
     return change.agg(F.coalesce(lost, F.lit(0)).alias("removed"), F.coalesce(gained, F.lit(0)).alias("added")).select(F.lit(name).alias("table_name"), "removed", "added")
 
@@ -92,7 +99,8 @@ def take_in_log_files(play_log: DataFrame, files: DataFrame, catalog: DataFrame,
     spark = play_log.sparkSession
     at = lambda name: table_path(warehouse_dir, name)
     files = checkpointed(_dated(files.select("log_file").distinct()))
-    dates = files.select(DATE).distinct()
+    # Few rows each; sent to every task, they spare the large tables a shuffle.
+    files, dates = F.broadcast(files), F.broadcast(files.select(DATE).distinct())
 
     def before(name: str, rows: DataFrame) -> DataFrame:
         """What a table stored by date held ahead of this delivery."""
@@ -106,10 +114,9 @@ def take_in_log_files(play_log: DataFrame, files: DataFrame, catalog: DataFrame,
     matched = checkpointed(star.fact_candidates_from(star.play_rows(records), catalog, also=[DATE]))
     fact = star.split_by_rules(matched, FACT_SONGPLAYS)
     _store(fact.quarantined, quarantine_path(warehouse_dir, "fact_songplays"), delivery)
-    order = [*star.FACT_ORDER, DATE]
     earlier = read_table(spark, warehouse_dir, "fact_songplays", delivery)
     top = earlier.agg(F.max("songplay_id")).first()[0] if earlier is not None else None
-    numbered = number_rows(fact.kept.select(*order), order, "songplay_id", start=0 if top is None else top + 1)
+    numbered = number_stored(fact.kept, "songplay_id", start=0 if top is None else top + 1)
     new_fact = _store(numbered.select(*FACT_SONGPLAYS.names, DATE), at("fact_songplays"), delivery)
     old_fact = before("fact_songplays", new_fact).join(dates, DATE, "left_semi")
 

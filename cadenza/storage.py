@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return reader.parquet(os.path.join(source_dir, f"{name}.parquet"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Run the enclosed writes with one session setting changed."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as parquet and return the stored table read back."""
     df.write.mode(mode).parquet(path)

@@ -86,3 +86,12 @@ def test_inverted_strings_reverse_code_point_order(spark):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     got = [r.w for r in df.orderBy(inverted(F.col("w"), T.StringType()).desc()).collect()]
     assert got == sorted(words)
+
+
+def test_stored_rows_are_numbered_as_they_lie(spark):
+    from cadenza.operators.numbering import number_stored
+    from cadenza.storage import checkpointed
+
+    rows = checkpointed(spark.range(0, 100, 1, 7)).where("id % 3 = 0")
+    found = [tuple(row) for row in number_stored(rows, "n", start=5).orderBy("n").collect()]
+    assert found == [(5 + i, 3 * i) for i in range(34)]

@@ -42,3 +42,11 @@ def test_a_delivery_without_files_changes_nothing(spark):
     none, songs = read_source(spark, source, "play_log").limit(0), read_source(spark, source, "song_catalog")
     found = redeliveries.take_in_log_files(none, none.select("log_file"), songs, tempfile.mkdtemp(prefix="cadenza-redeliveries-"), 1)
     assert sorted(map(tuple, found.collect())) == [(name, 0, 0, 0) for name in sorted(redeliveries.TABLES)]
+
+
+def test_changes_tell_columns_with_nulls_apart_without_shuffling_rows(spark):
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "b"), (3, "c", "c")], "songplay_id int, x string, y string")
+    new = spark.createDataFrame([(7, None, "a"), (8, "b", "b"), (9, "b", "b")], old.schema)
+    changes = redeliveries._changes("fact_songplays", old, new)
+    assert tuple(changes.first()) == ("fact_songplays", 2, 2)
+    assert "hashpartitioning(x" not in changes._jdf.queryExecution().executedPlan().toString()
