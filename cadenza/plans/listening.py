@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.time import epoch_ms_to_timestamp
+from cadenza.operators.copies import distinct_rows
 from cadenza.operators.runs import HOUR_MS
 from cadenza.plans.quality import DEDUPE_PLAY_LOG_SQL
 from cadenza.schemas import NEXT_SONG, PLAY_LOG_COLUMNS
@@ -32,7 +33,8 @@ def song_feedback(play_log: DataFrame, stretch_items: int = STRETCH_ITEMS) -> Da
     play, or on a play without a song, is left out.
     """
     kinds = list(FEEDBACK_PAGES)
-    rows = _records(play_log).filter(F.col("user_id").isNotNull() & F.col("page").isin(NEXT_SONG, *FEEDBACK_PAGES.values()))
+    rows = play_log.select(*PLAY_LOG_COLUMNS).filter(F.col("user_id").isNotNull() & F.col("page").isin(NEXT_SONG, *FEEDBACK_PAGES.values()))
+    rows = distinct_rows(rows).select("user_id", "session_id", "item_in_session", "page", "song", "artist")
     is_play = F.col("page") == NEXT_SONG
     # Nulls sort last: each value stands behind a flag that tells whether it is missing.
     song = F.struct(F.col("song").isNull(), "song", F.col("artist").isNull(), "artist")
