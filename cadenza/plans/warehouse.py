@@ -28,7 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.functions.time import epoch_ms_to_timestamp
 from cadenza.plans import star
 from cadenza.plans.star import Split
-from cadenza.storage import checkpointed, fresh_dir, read_source, read_version, table_path, write_counted, write_parquet, write_version
+from cadenza.storage import checkpointed, fresh_dir, read_source, read_version, session_setting, table_path, write_counted, write_parquet, write_version
 
 STAR_NAMES = ("fact_songplays", "dim_users", "dim_songs", "dim_artists", "dim_times")
 
@@ -210,11 +210,13 @@ def write_songs_bucketed_job(spark: SparkSession, source_dir: str, warehouse_dir
 def write_balanced(df: DataFrame, path: str, rows_per_file: int = 1_000_000, min_files: int | None = None) -> DataFrame:
     """Store rows round-robin in files of near-equal row counts: at most ``rows_per_file`` rows a
     file, and at least ``min_files`` files (default: the cluster's default parallelism, so a later
-    scan keeps every core busy), never more files than rows."""
+    scan keeps every core busy), never more files than rows.  Rows are dealt out as they come, not sorted
+    first, so they keep their order and large tables don't spill."""
     rows = df.count()
     floor = df.sparkSession.sparkContext.defaultParallelism if min_files is None else min_files
     n = max(1, min(rows, max(math.ceil(rows / rows_per_file), floor)))
-    return write_parquet(df.repartition(n), path)
+    with session_setting(df.sparkSession, "spark.sql.execution.sortBeforeRepartition", "false"):
+        return write_parquet(df.repartition(n), path)
 
 
 def write_staging_balanced_job(

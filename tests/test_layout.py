@@ -59,6 +59,13 @@ def test_staging_balanced_files_have_near_equal_rows(spark):
     assert len(counts) == 5 and max(counts) - min(counts) <= 1 and spread.count() == pl.count()
 
 
+def test_balanced_files_keep_the_order_of_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="cadenza-balanced-"), "rows")
+    warehouse.write_balanced(spark.range(0, 1000, 1, 1), path, min_files=4)
+    files = [pq.read_table(f)["id"].to_pylist() for f in _files(path)]
+    assert len(files) == 4 and all(ids == sorted(ids) for ids in files)
+
+
 def test_build_star_twice_gives_same_tables(spark):
     d = data_dir("sf0.001")
     base = tempfile.mkdtemp(prefix="cadenza-star-")
