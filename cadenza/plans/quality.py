@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions.rules import Rule, rules_of
 from cadenza.functions.time import epoch_ms_to_timestamp, file_date
-from cadenza.operators.copies import distinct_rows
+from cadenza.operators.copies import distinct_rows, part_copies
 from cadenza.plans import star
 from cadenza.plans.warehouse import read_star, store_star
 from cadenza.schemas import (
@@ -195,7 +195,8 @@ def unmatched_plays_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_log_records(play_log: DataFrame) -> DataFrame:
     """Distinct activity records (all columns equal, nulls equal) that occur more than once."""
     cols = [F.col(c) for c in play_log.columns]
-    return play_log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    _, repeated, _ = part_copies(play_log)
+    return repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def duplicate_log_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
