@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.time import epoch_ms_to_timestamp
+from cadenza.operators.copies import distinct_rows
 from cadenza.plans import star
 from cadenza.plans.quality import DEDUPE_PLAY_LOG_SQL
 from cadenza.schemas import PLAY_LOG_COLUMNS
@@ -19,7 +20,7 @@ TOP_SONGS = 5
 
 
 def _plays(play_log: DataFrame) -> DataFrame:
-    return star.song_plays(play_log.select(*PLAY_LOG_COLUMNS).distinct())
+    return distinct_rows(star.song_plays(play_log.select(*PLAY_LOG_COLUMNS)))
 
 
 # ---------------------------------------------------------------- listener reviews
