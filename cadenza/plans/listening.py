@@ -21,10 +21,6 @@ FEEDBACK_PAGES = {"thumbs_up": "Thumbs Up", "thumbs_down": "Thumbs Down", "playl
 STRETCH_ITEMS = 10_000
 
 
-def _records(play_log: DataFrame) -> DataFrame:
-    return play_log.select(*PLAY_LOG_COLUMNS).distinct()
-
-
 def song_feedback(play_log: DataFrame, stretch_items: int = STRETCH_ITEMS) -> DataFrame:
     """Per song and artist its plays, thumbs up, thumbs down and playlist additions.
 
@@ -69,7 +65,7 @@ def peak_concurrent_plays(play_log: DataFrame) -> DataFrame:
     """
     start = F.col("ts").cast("long")
     end = start + F.floor("length") * 1000
-    plays = _records(play_log).filter(F.col("page") == NEXT_SONG).select(start.alias("start"), end.alias("end")).filter("start < end")
+    plays = distinct_rows(play_log.select(*PLAY_LOG_COLUMNS).filter(F.col("page") == NEXT_SONG)).select(start.alias("start"), end.alias("end")).filter("start < end")
     # A play counts anew in every hour that it touches, so each hour is swept on its own.
     hour_of = lambda ms: F.floor(ms / HOUR_MS)
     parts = plays.withColumn("hour", F.explode(F.sequence(hour_of(F.col("start")), hour_of(F.col("end") - 1))))
