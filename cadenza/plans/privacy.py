@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import star
 from cadenza.plans.warehouse import quarantine_path
-from cadenza.storage import path_exists, table_path, write_parquet
+from cadenza.storage import checkpointed, path_exists, table_path, write_parquet
 
 PERSONAL_TABLES = ("staging_events", "fact_songplays", "dim_users", "user_snapshot")
 CANCELLED = "Cancellation Confirmation"
+MOST_SENT = 2_000_000
 
 
 def cancelled_listeners(play_log: DataFrame) -> DataFrame:
@@ -29,6 +30,12 @@ def _remove(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def _ids(listeners: DataFrame) -> DataFrame:
+    """Each listener once.  Up to ``MOST_SENT`` are sent to every task, which spares the tables a shuffle."""
+    ids = checkpointed(listeners.where("user_id IS NOT NULL").select("user_id").distinct())
+    return F.broadcast(ids) if ids.count() <= MOST_SENT else ids
+
+
 def _erase(spark: SparkSession, path: str, copy: str, listeners: DataFrame, resume: str | None) -> tuple[int, int]:
     """Rewrite a table without the listeners' rows; how many were removed and kept.
 
@@ -56,7 +63,7 @@ def erase_listeners(spark: SparkSession, warehouse_dir: str, listeners: DataFram
     interrupted run leaves it: give its path as ``resume`` to restore a table that was being replaced, and remove
     it afterwards.
     """
-    ids = listeners.where("user_id IS NOT NULL").select("user_id").distinct()
+    ids = _ids(listeners)
     copies = table_path(warehouse_dir, f"erasing-{uuid.uuid4().hex[:12]}")
 
     def erase(path: str, name: str) -> tuple[int, int]:

@@ -36,3 +36,15 @@ def test_erased_listeners_are_in_no_file(spark, source_dir):
         privacy.erase_listeners(spark, base, gone)
     assert privacy.erase_listeners(spark, base, gone, resume=copies).collect() == again
     assert os.path.exists(copies)
+
+
+def test_tables_are_not_shuffled_to_find_the_erased(spark):
+    table = spark.range(100).withColumnRenamed("id", "user_id")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = table.join(privacy._ids(table.where("user_id < 9")), "user_id", "left_anti")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan
