@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.copies import distinct_rows
 from cadenza.plans import star
 from cadenza.schemas import PLAY_LOG_COLUMNS
 from cadenza.storage import checkpointed, read_source
@@ -17,7 +18,7 @@ ITEMS = 1000
 
 def artist_plays(play_log: DataFrame) -> DataFrame:
     """Plays of known listeners and artists, each delivered record once."""
-    return star.song_plays(play_log.select(*PLAY_LOG_COLUMNS).distinct()).where("artist IS NOT NULL").select("user_id", "session_id", "item_in_session", "artist")
+    return distinct_rows(star.song_plays(play_log.select(*PLAY_LOG_COLUMNS)).where("artist IS NOT NULL")).select("user_id", "session_id", "item_in_session", "artist")
 
 
 def artist_links(plays: DataFrame) -> DataFrame:
