@@ -17,20 +17,17 @@ MOST_HASHES = 2_000_000
 _HASH = "_row_hash"
 
 
-def part_copies(df: DataFrame, known: DataFrame | None = None, most_hashes: int = MOST_HASHES) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Rows of ``df`` without any copy in ``df`` or ``known``, its other rows, and the rows of ``known`` to compare these with."""
-    hashed = lambda rows: rows.select("*", F.xxhash64(*df.columns).alias(_HASH))
-    hashes = hashed(df).select(_HASH)
-    if known is not None:
-        hashes = hashes.unionAll(hashed(known).select(_HASH))
-    repeated = checkpointed(hashes.groupBy(_HASH).agg(F.count("*").alias("n")).where("n > 1").select(_HASH))
+def part_copies(df: DataFrame, most_hashes: int = MOST_HASHES) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` that certainly have no copy in it, and its other rows."""
+    hashed = df.select("*", F.xxhash64(*df.columns).alias(_HASH))
+    repeated = checkpointed(hashed.groupBy(_HASH).agg(F.count("*").alias("n")).where("n > 1").select(_HASH))
     if repeated.count() > most_hashes:
-        return df.limit(0), df, known
-    pick = lambda rows, how: hashed(rows).join(F.broadcast(repeated), _HASH, how).drop(_HASH)
-    return pick(df, "left_anti"), pick(df, "left_semi"), None if known is None else pick(known, "left_semi")
+        return df.limit(0), df
+    pick = lambda how: hashed.join(F.broadcast(repeated), _HASH, how).drop(_HASH)
+    return pick("left_anti"), pick("left_semi")
 
 
 def distinct_rows(df: DataFrame, most_hashes: int = MOST_HASHES) -> DataFrame:
     """Each distinct row of ``df`` once, nulls equal to nulls."""
-    single, others, _ = part_copies(df, most_hashes=most_hashes)
+    single, others = part_copies(df, most_hashes)
     return single.unionAll(others.distinct())

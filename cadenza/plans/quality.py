@@ -195,7 +195,7 @@ def unmatched_plays_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_log_records(play_log: DataFrame) -> DataFrame:
     """Distinct activity records (all columns equal, nulls equal) that occur more than once."""
     cols = [F.col(c) for c in play_log.columns]
-    _, repeated, _ = part_copies(play_log)
+    _, repeated = part_copies(play_log)
     return repeated.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 

@@ -13,7 +13,7 @@ def test_each_distinct_row_comes_once(spark, most_hashes):
 
 def test_rows_without_a_copy_are_not_shuffled(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "x int, y string")
-    single, others, known = part_copies(rows, rows.where("x = 3"))
-    assert [row.x for row in single.collect()] == [2] and known.count() == 1
-    assert sorted(row.x for row in others.collect()) == [1, 1, 3]
+    single, others = part_copies(rows)
+    assert sorted(row.x for row in single.collect()) == [2, 3]
+    assert sorted(row.x for row in others.collect()) == [1, 1]
     assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
