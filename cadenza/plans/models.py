@@ -11,14 +11,17 @@ and scores everyone; the held-out 20% measure it.
 Recommendations: implicit-feedback ALS on matched play counts per
 (listener, song id).  Ids are mapped to dense integers with the library's
 distributed numbering (no driver-side index).  Each listener gets the k best
-songs they have not played: as many candidates are requested as the listener
-has played songs, and k more, so no listener's list is cut short.
+songs they have not played.  Scores are products of factors, so songs with
+large factors win for nearly everybody: those are scored first, and all songs
+only for listeners to whom another song could still mean more.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -55,6 +58,9 @@ FEATURE_PAGES = [
 ]
 DAY_MS = 86_400_000
 TEST_SHARE_BUCKETS = 5
+# Songs that one task holds and scores at a time, and listeners that it takes for them.
+SCORED_SONGS = 50_000
+SCORED_LISTENERS = 20_000
 
 
 def churn_cutoff(play_log: DataFrame, observed_share: float = 0.5) -> int:
@@ -149,6 +155,75 @@ def play_counts(play_log: DataFrame, catalog: DataFrame) -> DataFrame:
     return star.fact_counts(play_log, catalog, play_keys=["user_id"], catalog_keys=["song_id"], count_col="plays")
 
 
+def _best_unplayed(listeners: pd.DataFrame, songs: np.ndarray, factors: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each listener's ``k`` best of ``songs`` (ascending ids) that they have not played, best first: u, ids, scores."""
+    for start in range(0, len(listeners), 256):
+        some = listeners.iloc[start : start + 256]
+        for u, played, scores in zip(some["u"], some["played"], np.stack(some["features"]).astype("float32") @ factors.T):
+            place = np.minimum(np.searchsorted(songs, played), len(songs) - 1)
+            scores[place[songs[place] == played]] = -np.inf
+            least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+            found = np.flatnonzero((scores >= least) & (scores > -np.inf))
+            found = found[np.argsort(-scores[found], kind="stable")[:k]]
+            yield u, songs[found], scores[found]
+
+
+def best_unplayed(listeners: DataFrame, songs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` songs with the highest scores that each listener has not played: u, s, score, rank.
+
+    ``listeners`` holds u, features and the played songs, ``songs`` holds id and features, none negative.  The
+    songs with the largest factors are scored for everybody.  No other song scores higher than the greatest
+    value of every factor among them would; where that could change the list, all songs are scored.
+    """
+    size = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    songs = songs.withColumn("size", size)
+    head = songs.orderBy(F.desc("size"), "id").limit(SCORED_SONGS).toPandas()
+    if head.empty:
+        return listeners.sparkSession.createDataFrame([], "u int, s int, score float, rank int")
+    last = head.iloc[-1]
+    others = songs.where((F.col("size") < float(last["size"])) | ((F.col("size") == float(last["size"])) & (F.col("id") > int(last["id"]))))
+    rank = len(last["features"])
+    most = others.agg(F.count("*"), *[F.max(F.col("features")[i]) for i in range(rank)]).first()
+    bound = np.array(most[1:], dtype="float64") if most[0] else None
+    head = head.sort_values("id")
+    ids, factors = head["id"].to_numpy(), np.stack(head["features"]).astype("float32")
+
+    def score_head(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for features, (u, found, scores) in zip(batch["features"], _best_unplayed(batch, ids, factors, k)):
+                # The margin covers rounding.
+                final = bound is None or (len(found) == k and float(np.dot(features, bound)) * 1.0001 < scores[-1])
+                rows.append((u, found, scores, final))
+            yield pd.DataFrame(rows, columns=["u", "s", "score", "final"])
+
+    first = checkpointed(listeners.mapInPandas(score_head, "u int, s array<int>, score array<float>, final boolean"))
+    best = first.where("final").select("u", F.posexplode(F.arrays_zip("s", "score")).alias("place", "r"))
+    best = best.select("u", "r.s", "r.score", (F.col("place") + 1).alias("rank"))
+    open_listeners = first.where("NOT final").select("u")
+    left = open_listeners.count()
+    if not left:
+        return best
+
+    def score_block(some: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        if len(some) and len(block):
+            block = block.sort_values("id")
+            for u, found, scores in _best_unplayed(some, block["id"].to_numpy(), np.stack(block["features"]).astype("float32"), k):
+                rows.extend((u, s, score) for s, score in zip(found, scores))
+        return pd.DataFrame(rows, columns=["u", "s", "score"])
+
+    # Every group of listeners meets every block of songs in a task of its own.
+    parts, blocks = -(-left // SCORED_LISTENERS), -(-(len(head) + most[0]) // SCORED_SONGS)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+    some = listeners.join(open_listeners, "u", "left_semi").select("*", dealt("u", parts).alias("part"), every(blocks).alias("block"))
+    block = songs.select("id", "features", dealt("id", blocks).alias("block"), every(parts).alias("part"))
+    scored = some.groupBy("part", "block").cogroup(block.groupBy("part", "block")).applyInPandas(score_block, "u int, s int, score float")
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy(F.desc("score"), "s")))
+    return best.unionByName(ranked.where(F.col("rank") <= k))
+
+
 def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, rank: int = 10, seed: int = 7) -> DataFrame:
     """Top-k unplayed songs per listener: user_id, rank, song_id, score."""
     counts = checkpointed(play_counts(play_log, catalog))
@@ -164,24 +239,11 @@ def song_recommendations(play_log: DataFrame, catalog: DataFrame, k: int = 10, r
         alpha=1.0, seed=seed, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(ratings)
-    n_songs = songs.count()
-    played = ratings.select("u", "s")
-    # Whoever played n songs finds k others among the best n + k.  Listeners are served in groups of
-    # like need, each group's request at most four times what its listeners need.
-    first = k + 20
-    need = ratings.groupBy("u").agg((F.count(F.lit(1)) + k).alias("need"))
-    step = F.greatest(F.ceil(F.log(F.col("need") / first) / math.log(4)), F.lit(0))
-    need = checkpointed(need.select("u", F.least(F.lit(first) * F.pow(F.lit(4), step), F.lit(n_songs)).cast("int").alias("width")))
-    done = None
-    for row in need.select("width").distinct().orderBy("width").collect():
-        recs = model.recommendForUserSubset(need.filter(F.col("width") == row.width).select("u"), row.width)
-        flat = recs.select("u", F.explode("recommendations").alias("r")).select("u", F.col("r.s").alias("s"), F.col("r.rating").alias("score"))
-        fresh = flat.join(played, ["u", "s"], "left_anti")
-        ranked = fresh.withColumn("rank", F.row_number().over(Window.partitionBy("u").orderBy(F.desc("score"), F.asc("s"))))
-        ranked = ranked.filter(F.col("rank") <= k)
-        done = ranked if done is None else done.unionByName(ranked)
+    played = ratings.groupBy("u").agg(F.collect_list("s").alias("played"))
+    listeners = checkpointed(model.userFactors.withColumnRenamed("id", "u").join(played, "u"))
     return (
-        done.join(users.select(F.col("u").cast("int").alias("u"), "user_id"), "u")
+        best_unplayed(listeners, model.itemFactors, k)
+        .join(users.select(F.col("u").cast("int").alias("u"), "user_id"), "u")
         .join(songs.select(F.col("s").cast("int").alias("s"), "song_id"), "s")
         .select("user_id", F.col("rank").cast("int").alias("rank"), "song_id", F.col("score").cast("double").alias("score"))
     )

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +78,23 @@ def test_recommendations_are_unplayed_and_complete(spark, sf01):
     )
     assert len(by_user) >= 0.9 * listeners[0][0]
     assert all(len(v) == 10 for v in by_user.values())
+
+
+@pytest.mark.parametrize("at_once", [7, 1000])
+def test_best_unplayed_songs_equal_those_among_all_scores(spark, monkeypatch, at_once):
+    """Few songs are scored for everybody; whoever may like another one better is compared with all."""
+    monkeypatch.setattr(models, "SCORED_SONGS", at_once)
+    monkeypatch.setattr(models, "SCORED_LISTENERS", 10)
+    rng = np.random.default_rng(3)
+    songs, listeners = rng.integers(0, 9, (60, 3)) * rng.integers(0, 5, (60, 1)), rng.integers(0, 4, (40, 3))
+    # Listener 0 has played all songs but two.
+    played = [list(range(2, 60)), *[rng.choice(60, rng.integers(1, 20), replace=False).tolist() for _ in range(39)]]
+    factors = lambda rows: [[float(x) for x in row] for row in rows]
+    given = spark.createDataFrame(list(zip(range(40), factors(listeners), played)), "u int, features array<float>, played array<int>")
+    known = spark.createDataFrame(list(zip(range(60), factors(songs))), "id int, features array<float>")
+    found = {(r["u"], r["rank"]): (r["s"], r["score"]) for r in models.best_unplayed(given, known, 4).collect()}
+    expected = {}
+    for u, heard in enumerate(played):
+        scores = sorted((-int(songs[s] @ listeners[u]), s) for s in set(range(60)) - set(heard))
+        expected |= {(u, place): (s, -score) for place, (score, s) in enumerate(scores[:4], 1)}
+    assert found == expected
