@@ -7,6 +7,8 @@ different rows share a hash.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,11 @@ MOST_HASHES = 2_000_000
 _HASH = "_row_hash"
 
 
-def part_copies(df: DataFrame, most_hashes: int = MOST_HASHES) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``df`` that certainly have no copy in it, and its other rows."""
-    hashed = df.select("*", F.xxhash64(*df.columns).alias(_HASH))
+def part_copies(df: DataFrame, most_hashes: int = MOST_HASHES, columns: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` that certainly have no copy in it, and its other rows.
+
+    Copies are equal in ``columns``, by default in all."""
+    hashed = df.select("*", F.xxhash64(*(columns or df.columns)).alias(_HASH))
     repeated = checkpointed(hashed.groupBy(_HASH).agg(F.count("*").alias("n")).where("n > 1").select(_HASH))
     if repeated.count() > most_hashes:
         return df.limit(0), df

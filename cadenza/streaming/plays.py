@@ -14,9 +14,6 @@ trigger) for continuous operation.
 
 from __future__ import annotations
 
-import functools
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions.rules import broken_rules, passes, rules_of
 from cadenza.functions.time import epoch_ms_to_timestamp, file_date
+from cadenza.operators.copies import part_copies
 from cadenza.operators.latest import latest_per_key
 from cadenza.plans import star
 from cadenza.schemas import DIM_USERS, NEXT_SONG, PLAY_LOG_COLUMNS, SOURCE_SCHEMAS
@@ -152,10 +150,13 @@ ARRIVAL_COL = "arrival_date"
 
 
 def unseen_records(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct records of ``batch`` that ``stored`` does not hold; nulls count as equal."""
-    new, old = batch.distinct().alias("new"), stored.alias("old")
-    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in PLAY_LOG_COLUMNS]
-    return new.join(old, functools.reduce(operator.and_, same), "left_anti")
+    """The distinct records of ``batch`` that ``stored`` does not hold; nulls count as equal.
+
+    Only records that may have a copy in either are shuffled."""
+    records = [df.select(*PLAY_LOG_COLUMNS, F.lit(old).alias("_old")) for df, old in ((batch, False), (stored, True))]
+    single, others = part_copies(records[0].unionAll(records[1]), columns=PLAY_LOG_COLUMNS)
+    once = others.groupBy(*PLAY_LOG_COLUMNS).agg(F.bool_or("_old").alias("_old"))
+    return single.unionAll(once).where("NOT _old").drop("_old")
 
 
 def _stored_records(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -93,6 +93,16 @@ def test_stream_dedupe_drops_copies_across_batches(spark):
     assert got == [rec["log_file"], other_file["log_file"]]
 
 
+def test_unseen_records_without_a_copy_are_not_shuffled(spark):
+    record = lambda user: {"user_id": user, "ts": T0, "level": "free", "log_file": _log_file(2)}
+    batch, stored = _play_rows(spark, [record(1), record(2), record(2), record(3)]), _play_rows(spark, [record(3), record(4)])
+    found = plays.unseen_records(batch, stored)
+    assert sorted(r.user_id for r in found.collect()) == [1, 2]
+    # Records without a copy go past the only shuffle of whole records, that of possible copies.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "LeftAnti" in plan and "LeftSemi" in plan
+
+
 def test_stream_dedupe_keeps_files_that_arrive_late(spark):
     base = tempfile.mkdtemp(prefix="cadenza-stream-late-")
     landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
