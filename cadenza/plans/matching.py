@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.numbering import number_rows
 from cadenza.plans import star
 from cadenza.plans.quality import UNMATCHED_PLAYS_SQL, loosened, unmatched_plays
-from cadenza.storage import checkpointed, read_source
+from cadenza.storage import checkpointed, read_source, session_setting
 
 MAX_EDITS = 2
 # Distinct songs of a session that are paired in one task with as many others.
 BLOCK_SONGS = 512
+# Pairs of songs that one task counts.
+TASK_PAIRS = 2_000_000
 
 
 # ---------------------------------------------------------------- misspelt songs
@@ -93,25 +98,39 @@ def related_songs(play_log: DataFrame, k: int = 10, least_shared: int = 3) -> Da
     session = ["user_id", "session_id"]
     held = star.song_plays(play_log).where("song IS NOT NULL AND artist IS NOT NULL").select(*session, "song", "artist").distinct()
     held = checkpointed(held)
-    # Songs of too few sessions have no partner.  Once stored, the others keep their numbers.
+    # Songs of too few sessions have no partner.  The others are numbered in the order that decides ties.
     songs = held.groupBy("song", "artist").agg(F.count("*").alias("sessions")).where(F.col("sessions") >= least_shared)
-    songs = checkpointed(songs.withColumn("id", F.monotonically_increasing_id()))
+    songs = checkpointed(number_rows(songs, ["song", "artist"], "id", distinct=True))
     held = checkpointed(held.join(songs, ["song", "artist"]).select(*session, "id"))
+    shared = _shared_sessions(held, session, least_shared)
+    # Names are long, and a popular song has most others as partners: only the best pairs get theirs.
+    both = shared.unionByName(shared.select(F.col("two").alias("one"), F.col("one").alias("two"), "shared_sessions"))
+    counts = lambda key, count: songs.select(F.col("id").alias(key), F.col("sessions").alias(count))
+    alike = both.join(counts("two", "n2"), "two").join(counts("one", "n1"), "one").withColumn("likeness", F.expr("shared_sessions / (n1 + n2 - shared_sessions)"))
+    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("likeness"), "two"))
+    best = alike.withColumn("rank", rank).where(F.col("rank") <= k).select("one", "two", "rank", "shared_sessions", "likeness")
+    own = songs.select(F.col("id").alias("one"), "song", "artist")
+    other = songs.select(F.col("id").alias("two"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"))
+    return best.join(own, "one").join(other, "two").select("song", "artist", "rank", "other_song", "other_artist", "shared_sessions", "likeness")
+
+
+def _shared_sessions(held: DataFrame, session: list[str], least_shared: int) -> DataFrame:
+    """Pairs of songs, ``one < two``, with the number of sessions that hold both, from ``least_shared`` on."""
     # A session's songs fall into blocks, and every two blocks meet by themselves, so that a huge session
     # spreads over many tasks.
-    large = held.groupBy(*session).agg(F.ceil(F.count("*") / BLOCK_SONGS).cast("int").alias("blocks")).where("blocks > 1")
+    sizes = held.groupBy(*session).agg(F.count("*").alias("n"))
+    large = sizes.select(*session, F.ceil(F.col("n") / BLOCK_SONGS).cast("int").alias("blocks")).where("blocks > 1")
     dealt = held.join(large, session, "left").withColumns({"blocks": F.coalesce("blocks", F.lit(1)), "block": F.expr("pmod(xxhash64(id), coalesce(blocks, 1))")})
     first = dealt.select(*session, F.col("id").alias("one"), F.col("block").alias("i"), F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("j"))
     second = dealt.select(*session, F.col("id").alias("two"), F.explode(F.expr("sequence(0L, blocks - 1L)")).alias("i"), F.col("block").alias("j"))
-    pairs = first.join(second, [*session, "i", "j"]).where("one < two")
-    shared = pairs.groupBy("one", "two").agg(F.count("*").alias("shared_sessions")).where(F.col("shared_sessions") >= least_shared)
-    both = checkpointed(shared)
-    both = both.unionByName(both.select(F.col("two").alias("one"), F.col("one").alias("two"), "shared_sessions"))
-    own = songs.select(F.col("id").alias("one"), "song", "artist", F.col("sessions").alias("n1"))
-    other = songs.select(F.col("id").alias("two"), F.col("song").alias("other_song"), F.col("artist").alias("other_artist"), F.col("sessions").alias("n2"))
-    named = both.join(other, "two").join(own, "one").withColumn("likeness", F.expr("shared_sessions / (n1 + n2 - shared_sessions)"))
-    rank = F.row_number().over(Window.partitionBy("one").orderBy(F.desc("likeness"), "other_song", "other_artist"))
-    return named.withColumn("rank", rank).where(F.col("rank") <= k).select("song", "artist", "rank", "other_song", "other_artist", "shared_sessions", "likeness")
+    # Few songs make many pairs, so the number of tasks follows the pairs.
+    pairs = sizes.agg(F.sum(F.col("n").cast("double") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(pairs / TASK_PAIRS))
+    unit = [*session, "i", "j"]
+    pairs = first.repartition(tasks, *unit).join(second.repartition(tasks, *unit), unit).where("one < two")
+    spark = held.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(tasks)), session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        return checkpointed(pairs.groupBy("one", "two").agg(F.count("*").alias("shared_sessions")).where(F.col("shared_sessions") >= least_shared))
 
 
 def related_songs_job(spark: SparkSession, source_dir: str) -> DataFrame:

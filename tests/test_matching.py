@@ -42,3 +42,12 @@ def test_suggestions_for_random_edits_of_short_names(spark):
 def test_related_songs_match_sql(spark, source_dir, block, monkeypatch):
     monkeypatch.setattr(matching, "BLOCK_SONGS", block)
     assert_same_rows(matching.related_songs_job(spark, source_dir), source_dir, matching.RELATED_SONGS_SQL)
+
+
+def test_related_songs_deals_pairs_over_as_many_tasks_as_they_need(spark, monkeypatch):
+    """Three sessions of 40 songs have 2340 pairs; no task gets many more than its share."""
+    monkeypatch.setattr(matching, "TASK_PAIRS", 100)
+    held = spark.range(120).selectExpr("id div 40 AS user_id", "1 AS session_id", "id % 40 AS id")
+    shared = matching._shared_sessions(held, ["user_id", "session_id"], 3)
+    assert shared.rdd.getNumPartitions() == 24
+    assert {(r["one"], r["two"], r["shared_sessions"]) for r in shared.collect()} == {(a, b, 3) for b in range(40) for a in range(b)}
