@@ -222,3 +222,25 @@ def test_songs_delivered_after_their_plays(spark):
     matched = [("", None, "expired"), *known, *known, ("never", None, "expired"), ("soon", "S-soon", "matched")]
     assert outcome() == [*matched, ("unheard of", None, "waiting")]
     assert outcome(ended=True) == [*matched, ("unheard of", None, "expired")]
+
+
+def test_lagging_songs_and_plays_are_kept_once(spark):
+    base = tempfile.mkdtemp(prefix="cadenza-stream-lagging-")
+    landing, songs, out, ckpt = (os.path.join(base, x) for x in ("landing", "songs", "out", "ckpt"))
+    fields = SOURCE_SCHEMAS["song_catalog"].fields
+
+    def run(number, delivered, title, *plays):
+        """A made-up song and made-up plays, each with its day in March."""
+        named = {"title": title, "artist_name": "band", "song_id": f"S-{title}", "artist_id": "A"}
+        columns = [F.lit(named.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
+        _land(spark.range(1).select(*columns, F.to_date(F.lit(f"2026-03-{delivered:02d}")).alias("delivered_on")), songs, number)
+        _land(_play_rows(spark, [{"log_file": _log_file(day), "user_id": 1, "ts": T0, "song": song, "artist": "band"} for day, song in plays]), landing, number)
+        late_songs.run_late_songs(spark, landing, songs, out, ckpt, wait_days=7)
+
+    run(0, 2, "first", (20, "first"), (20, "second"))
+    # Both arrive more than a week behind what was processed before.
+    run(1, 12, "second", (4, "unknown"), (4, "first"), (21, "second"))
+    found = [(row["song"], row["song_id"], row["status"]) for row in late_songs.read_late_songs(spark, out, ckpt).collect()]
+    assert sorted(found, key=str) == [("first", "S-first", "matched")] * 2 + [("second", "S-second", "matched")] * 2 + [("unknown", None, "expired")]
+    # Seven arrivals are kept as seven rows.
+    assert spark.read.parquet(os.path.join(ckpt, "kept")).count() == 7
