@@ -16,12 +16,10 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +37,7 @@ SHARE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 CACHED_WORDS = 1_000_000
 # Texts whose words are looked up together.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 16 << 20
 
 _HEADER = struct.Struct("<4sIIII")
 
@@ -52,75 +50,98 @@ def tokenizer_file(path: str | None = None) -> str:
 class WordEncoder:
     """Token ids of texts for a tokenizer that never joins characters across white space.
 
-    Every distinct run of characters between blanks is encoded once and remembered, up to
-    ``CACHED_WORDS`` of them.  If the tokenizer only splits by a pattern, plain ASCII words are split
-    here and go straight to the library's model, which saves half of the time.
+    Every distinct run of characters between blanks is encoded once per slice of texts.  If the tokenizer
+    only splits by a pattern, words of simple characters are split here, all at once, and only pieces not
+    seen before go to the library's model.  Up to ``CACHED_WORDS`` pieces, and as many other words, are remembered.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.kind = id_type(self.tokenizer.get_vocab_size())
+        self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.other = self.pattern = None
         steps = (json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {}).get("pretokenizers", [])
         plain = [step["type"] for step in steps] == ["Split", "ByteLevel"] and steps[0]["invert"] and not steps[1]["use_regex"]
         normal = self.tokenizer.normalizer
-        plain = plain and normal is not None and normal.normalize_str("A bC") == "a bc"
-        self.split = _ascii_splitter(steps[0]["pattern"]["Regex"]) if plain else None
-        # Names of added tokens are left to the library, in any case: it may look for them in the lower-cased text.
-        # Without added tokens, a pattern that no word matches.
-        self.special = re.compile("|".join(re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE).search
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """Remember the ids of words that hold no character beyond ASCII; each step serves all words."""
-        split = [self.split(word.lower()) for word in words]
-        pieces = list({piece for own in split for piece in own if piece not in self.pieces})
-        for piece, found in zip(pieces, map(self.tokenizer.model.tokenize, pieces)):
-            self.pieces[piece] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
-        for word, own in zip(words, split):
-            self.known[word] = b"".join([self.pieces[piece] for piece in own])
-
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of all ``words``."""
-        missing = [word for word in words if word not in self.known]
-        if len(self.known) + len(missing) > CACHED_WORDS:
-            self.known.clear()
-            self.pieces.clear()
-            missing = words
-        if self.split:
-            plain = [word.isascii() and word.isprintable() and not self.special(word) for word in missing]
-            self._learn_plain(list(compress(missing, plain)))
-            missing = [word for word, done in zip(missing, plain) if not done]
-        for start in range(0, len(missing), 10_000):
-            part = missing[start : start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = struct.pack(f"<{len(ids := found.ids)}I", *ids)
+        plain = plain and "Regex" in steps[0]["pattern"] and normal is not None and normal.normalize_str("A bC") == "a bc"
+        # Tokens that end a piece have a suffix, so the ids of many pieces can be told apart in one run.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if plain and suffix and all(byte + end in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet() for end in ("", suffix)):
+            self.pattern = steps[0]["pattern"]["Regex"]
+            simple = self._simple_characters()
+            if simple and len(self._cut(pa.array([suffix]))[0]) > 2:
+                # Names of added tokens are left to the library, in any case: it may look for them in the lower-cased text.
+                special = [f"(?i:{re.escape(token.content)})" for token in self.tokenizer.get_added_tokens_decoder().values()]
+                self.other = "|".join([f"[^{re.escape(simple)}]", *special])
+            self.model = Tokenizer(self.tokenizer.model)
+            self.model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+            self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.last[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _cut(self, words: pa.Array) -> pa.Array:
+        """The pieces of each word in lower case, and an empty one at the end."""
+        return pc.split_pattern(pc.replace_substring_regex(pc.utf8_lower(words), self.pattern, r"\0 "), " ")
+
+    def _simple_characters(self) -> str:
+        """The characters that the tokenizer only lower-cases and that are a piece on their own.
+
+        Below U+0300 no character combines with another.
+        """
+        chars = [char for char in map(chr, range(0x21, 0x300)) if char.isprintable()]
+        try:
+            cut = self._cut(pa.array(chars)).to_pylist()
+        except pa.ArrowInvalid:  # The pattern has parts that Arrow does not know.
+            return ""
+        return "".join(char for char, pieces in zip(chars, cut) if pieces == [self.tokenizer.normalizer.normalize_str(char), ""] and max(pieces[0]) < "\u0300")
+
+    def _recalled(self, known: dict[str, bytes], names: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of ``names`` as ``known``; those not seen before are encoded and remembered."""
+        texts = names.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(known.get, texts))
+        missing = [text for text, ids in zip(texts, found) if ids is None]
+        if len(known) + len(missing) > CACHED_WORDS:
+            known.clear()
+        new = [ids for start in range(0, len(missing), 10_000) for ids in encode(missing[start : start + 10_000])]
+        known.update(zip(missing, new, strict=True))
+        fresh = iter(new)
+        return pa.array([next(fresh) if ids is None else ids for ids in found], pa.large_binary())
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        ids = np.array(self.model.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, self.kind)
+        return runs(ids, np.concatenate([[0], np.flatnonzero(self.last[ids]) + 1])).to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [np.array(found.ids, self.kind).tobytes() for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _simple_words(self, words: pa.Array) -> pa.Array:
+        """The ids of words of simple characters."""
+        cut = self._cut(words)
+        pieces = cut.flatten().dictionary_encode()
+        self.pieces[""] = b""
+        return joined(self._recalled(self.pieces, pieces.dictionary, self._encode_pieces).take(pieces.indices), np.cumsum(pc.list_value_length(cut).to_numpy()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, ``end_id`` after each, as one array; and the bounds of each text in it."""
         split = pc.split_pattern(pc.replace_substring(filled(texts), "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn(distinct)
-        found = [self.known[word] for word in distinct]
-        tokens = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        word = words.indices.to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[word])])
-        # Each id's place among the distinct words' ids: its word's start there, and on from that.
-        ids = tokens[np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])]
-        per_text = pc.list_value_length(split).to_numpy()
-        last = ends[np.cumsum(per_text)]
-        return np.insert(ids, last, end_id), np.concatenate([[0], last + np.arange(1, len(last) + 1)])
-
-
-def _ascii_splitter(pattern: str) -> Callable[[str], list[str]]:
-    """Finds the matches of a tokenizer's split pattern in lower-case ASCII words."""
-    # Within brackets the letters and digits of ASCII can stand for those of Unicode.
-    ascii_only = re.sub(r"\[[^\]]*\]", lambda group: group[0].replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), pattern)
-    return re.compile(ascii_only).findall if r"\p" not in ascii_only else regex.compile(pattern).findall
+        distinct = words.dictionary
+        other = pc.match_substring_regex(distinct, self.other) if self.other else pa.array(np.ones(len(distinct), bool))
+        found = [self._recalled(self.words, distinct.filter(other), self._encode_words), pa.array([np.array([end_id], self.kind).tobytes()], pa.large_binary())]
+        if self.other:
+            found.insert(0, self._simple_words(distinct.filter(pc.invert(other))))
+        place = np.empty(len(distinct), np.int32)
+        place[np.argsort(other.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(distinct))
+        # The end id follows each text's last word like one more word.
+        last = np.cumsum(pc.list_value_length(split).to_numpy())
+        ids = pa.concat_arrays(found).take(pa.array(np.insert(place[words.indices.to_numpy()], last, len(distinct))))
+        _, places, data = joined(ids, last + np.arange(1, len(last) + 1)).buffers()
+        bounds = np.frombuffer(places, np.int64) // np.dtype(self.kind).itemsize
+        return np.frombuffer(data, self.kind, bounds[-1]), bounds
 
 
 @functools.lru_cache(maxsize=2)
@@ -133,26 +154,45 @@ def vocabulary_size(path: str) -> int:
 
 
 def encode_texts(docs: DataFrame, path: str | None = None, end_id: int = END_ID) -> DataFrame:
-    """``doc_id`` and ``ids`` (packed as unsigned 16-bit integers if all fit, else 32-bit)."""
+    """``doc_id`` and ``ids`` (packed as unsigned 16-bit integers if all fit, else 32-bit) of every text.
+
+    Further rows, without ``ids``, hold in ``counts`` how often each token id occurred in a part of the texts.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file(path))
-        kind = id_type(encoder.tokenizer.get_vocab_size())
+        size = encoder.tokenizer.get_vocab_size()
+        counts = np.zeros(size, np.int64)
+        names = ["doc_id", "ids", "counts"]
         for batch in slices(batches, size=ENCODED_BYTES):
             ids, bounds = encoder.encode(batch["text"], end_id)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), packed(ids.astype(kind), bounds)], ["doc_id", "ids"])
+            counts += np.bincount(ids, minlength=size)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), packed(ids, bounds), pa.nulls(batch.num_rows, pa.binary())], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, counts binary")
 
 
 def id_type(vocabulary: int) -> str:
     return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
+def runs(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One large binary value per run of ids: their bytes."""
+    places = pa.py_buffer((ids.itemsize * bounds).astype(np.int64))
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, places, pa.py_buffer(np.ascontiguousarray(ids))])
+
+
+def joined(values: pa.Array, ends: np.ndarray) -> pa.Array:
+    """Large binary values joined to longer ones; ``ends`` are the places after the last value of each."""
+    _, places, data = values.buffers()
+    own = np.frombuffer(places, np.int64)[np.concatenate([[0], ends])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(own), data])
+
+
 def packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per text: the bytes of its ids."""
-    places = pa.py_buffer((ids.itemsize * bounds).astype(np.int64).tobytes())
-    return pc.cast(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, places, pa.py_buffer(ids.tobytes())]), pa.binary())
+    return pc.cast(runs(ids, bounds), pa.binary())
 
 
 class Shares:
@@ -161,7 +201,7 @@ class Shares:
     def __init__(self, shares: np.ndarray):
         self.share = shares.astype(np.uint64)
         self.start = np.concatenate([[0], np.cumsum(shares)[:-1]]).astype(np.uint64)
-        self.owner = np.repeat(np.arange(len(shares), dtype=np.uint32), shares)
+        self.owner = np.repeat(np.arange(len(shares), dtype=id_type(len(shares))), shares)
         self.filler = int(shares.argmax())
 
     @classmethod
@@ -193,7 +233,7 @@ def encode_block(ids: np.ndarray, shares: Shares) -> bytes:
     for t in range(steps - 1, -1, -1):
         full = state >= limit[t]
         words[t] = state[full].astype(np.uint32)
-        state = np.where(full, state >> np.uint64(32), state)
+        state = state >> (full.astype(np.uint64) << np.uint64(5))
         whole = state // share[t]
         state = (whole << np.uint64(SHARE_BITS)) + (state - whole * share[t]) + start[t]
         if t % SEGMENT_STEPS == 0:
@@ -213,7 +253,7 @@ def decode_block(data: bytes, shares: Shares) -> np.ndarray:
     place = np.frombuffer(data, "<u4", segments, at + 8 * state.size).astype(np.int64)
     words = np.frombuffer(data, "<u4", offset=at + 8 * state.size + 4 * segments)
     steps = -(-n // lanes)
-    found = np.zeros((segments, SEGMENT_STEPS, lanes), np.uint32)
+    found = np.zeros((segments, SEGMENT_STEPS, lanes), shares.owner.dtype)
     last = steps - (segments - 1) * SEGMENT_STEPS
     for k in range(min(SEGMENT_STEPS, steps)):
         live = segments if k < last else segments - 1
@@ -222,10 +262,14 @@ def decode_block(data: bytes, shares: Shares) -> np.ndarray:
         token = shares.owner[slot]
         found[:live, k] = token
         own = shares.share[token] * (own >> np.uint64(SHARE_BITS)) + slot - shares.start[token]
-        short = own < LOWEST
-        taken = np.cumsum(short, axis=1)
-        own[short] = (own[short] << np.uint64(32)) | words[np.minimum((place[:live, None] + taken - 1)[short], len(words) - 1)]
-        place[:live] += taken[:, -1]
+        # Each segment's lanes that ran low take its next words, in order.
+        short = np.flatnonzero(own < LOWEST)
+        ends = np.searchsorted(short, lanes * np.arange(1, live + 1))
+        taken = np.diff(ends, prepend=0)
+        word = np.repeat(place[:live] - ends + taken, taken) + np.arange(len(short))
+        flat = own.reshape(-1)
+        flat[short] = (flat[short] << np.uint64(32)) | words[np.minimum(word, len(words) - 1)]
+        place[:live] += taken
         state[:live] = own
     ids = found.reshape(-1)[:n]
     if zlib.crc32(ids.astype("<u4").tobytes()) != checksum:
@@ -244,17 +288,18 @@ def write_token_store(docs: DataFrame, folder: str, path: str | None = None, end
     kind = id_type(size)
     staged = f"{fresh_dir(spark, 'token-ids')}/ids"
     encode_texts(docs, path, end_id).write.option("compression", "zstd").parquet(staged)
-    tokens = spark.read.parquet(staged)
+    written = spark.read.parquet(staged)
+    tokens = written.where("ids is not null").select("doc_id", "ids")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for part in slices(iter([batch]), "ids", 8 << 20):
-                total += np.bincount(np.frombuffer(b"".join(part["ids"].to_pylist()), kind), minlength=size)
+            for counts in batch["counts"]:
+                total += np.frombuffer(counts.as_py(), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size), pa.int32()), pa.array(total)], ["id", "n"])
 
     # One row per token id of the vocabulary.
-    counted = tokens.select("ids").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counted = written.where("counts is not null").select("counts").mapInArrow(count, "id int, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size, np.int64)
     counts[counted["id"]] = counted["n"]
     shares = Shares.of_counts(counts)

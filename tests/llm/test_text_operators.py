@@ -1,8 +1,10 @@
 """Tests of the text corpus operators on rows made up for them."""
 
 import hashlib
+import json
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -98,6 +100,32 @@ def test_word_encoder_matches_the_library_on_odd_texts():
     assert ids.tolist() == [] and bounds.tolist() == [0]
 
 
+def test_word_encoder_matches_the_library_on_every_latin_character():
+    # Made up for the test: every character below U+0400 on its own, within a word and beside marks.
+    texts = [f"{char} a{char}B {char}'s, x{char}{char}1." for char in map(chr, range(0x400))] + ["a</w>b </W>"]
+    encoder = token_files.WordEncoder(token_files.tokenizer_file())
+    ids, bounds = encoder.encode(pa.array(texts), 2)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [encoder.tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+
+
+def test_word_encoder_leaves_other_normalizers_to_the_library(tmp_path):
+    settings = json.loads(Path(token_files.tokenizer_file()).read_text())
+    settings["normalizer"] = {"type": "NFKC"}
+    (tmp_path / "tokenizer.json").write_text(json.dumps(settings))
+    encoder = token_files.WordEncoder(str(tmp_path / "tokenizer.json"))
+    ids, bounds = encoder.encode(pa.array(["The ½ DOG, it's"]), 2)
+    assert ids.tolist() == encoder.tokenizer.encode("The ½ DOG, it's", add_special_tokens=False).ids + [2]
+
+
+def test_word_encoder_asks_the_library_only_for_new_pieces():
+    encoder = token_files.WordEncoder(token_files.tokenizer_file())
+    ids, _ = encoder.encode(pa.array(["größe , été"]), 2)
+    # New words of known pieces need neither the tokenizer nor its model.
+    encoder.tokenizer = encoder.model = None
+    again, _ = encoder.encode(pa.array(["Größe,été", "", "größe,Été"]), 2)
+    assert again.tolist() == [*ids.tolist(), 2, *ids.tolist()]
+
+
 def test_block_codec():
     rng = np.random.default_rng(1)
     for n in (1, 63, 70_000, 300_000):
